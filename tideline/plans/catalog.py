@@ -6,6 +6,8 @@ tables, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from tideline.plans import behavior, carts, courses, orders, roster, values, words
 
 QUERIES = {
@@ -68,3 +70,19 @@ QUERIES = {
     "filtered_word_count": words.filtered_word_count,
     "counted_text_write": words.counted_text_write,
 }
+
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating the result of each query that SQL can state.
+
+    The SQL reads the tables as views under their own names.
+    """
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out
