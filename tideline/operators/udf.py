@@ -25,3 +25,171 @@ def window_apply(df: DataFrame, time_col: str, size: str, keys: list[str], field
         F.collect_list(F.struct(*fields)).alias("_rows"))
     return grouped.select(*keys, F.col("_w.start").alias("window_start"),
                           F.col("_w.end").alias("window_end"), *fn(F.col("_rows")))
+
+
+# ------------------------------------------------------------- scalar maps
+
+def map_column(df: DataFrame, fn, out: str, return_type: str | None = None,
+               inputs: list[str] | None = None) -> DataFrame:
+    """Add ``out`` computed by a caller function of one row's columns.
+
+    ``fn`` is either a function of Columns returning a Column (stays in the
+    JVM), or, with ``return_type``, a pandas function of Series returning a
+    Series, run as an Arrow-batched ``pandas_udf``.
+    """
+    inputs = inputs or []
+    if return_type is None:
+        return df.withColumn(out, fn(*[F.col(c) for c in inputs]))
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumn(out, udf(*[F.col(c) for c in inputs]))
+
+
+def filter_by(df: DataFrame, predicate, inputs: list[str] | None = None,
+              vectorized: bool = False) -> DataFrame:
+    """Keep rows for which a caller predicate is true (Column or pandas form)."""
+    inputs = inputs or []
+    if not vectorized:
+        return df.filter(predicate(*[F.col(c) for c in inputs]))
+    udf = F.pandas_udf(predicate, "boolean")
+    return df.filter(udf(*[F.col(c) for c in inputs]))
+
+
+def key_by(df: DataFrame, extractor, inputs: list[str], out: str = "key",
+           return_type: str | None = None) -> DataFrame:
+    """Tag rows with a key computed by a caller function, ready for ``groupBy``."""
+    return map_column(df, extractor, out, return_type, inputs)
+
+
+# ------------------------------------------------------------- flat maps
+
+def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Turn each row into zero or more rows with a pandas function.
+
+    ``fn`` receives an Arrow batch of rows as a pandas DataFrame and returns
+    the output rows for the batch; it must not depend on how rows are
+    batched.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield fn(batch)
+
+    return df.mapInPandas(run, schema)
+
+
+def map_with_setup(df: DataFrame, setup: Callable[[], object],
+                   fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: str) -> DataFrame:
+    """A batch map whose ``setup`` runs once per task, before its first batch.
+
+    Typical setup loads a small lookup file from shared storage; its result
+    is passed to ``fn`` with every batch of the task.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        resource = None
+        for batch in batches:
+            if resource is None:
+                resource = setup()
+            yield fn(batch, resource)
+
+    return df.mapInPandas(run, schema)
+
+
+# ------------------------------------------------------------- reduce / aggregate
+
+def reduce_values(df: DataFrame, keys: list[str], value: str,
+                  fn: Callable[[Column, Column], Column], out: str = "reduced") -> DataFrame:
+    """Combine each key's values with a caller function of two values.
+
+    ``fn`` must be associative and commutative.  Values are first reduced
+    per key and input partition, then the partial results of a key are
+    reduced; a key with a large share of the rows is thus reduced by as many
+    tasks as there are input partitions holding it.  Null values are
+    skipped; a key with only nulls gives null.
+    """
+    def fold(items: Column) -> Column:
+        return F.aggregate(F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0))),
+                           F.get(items, 0), fn)
+
+    part = F.spark_partition_id().alias("_part")
+    partial = df.groupBy(*keys, part).agg(fold(F.collect_list(value)).alias("_partial"))
+    return partial.groupBy(*keys).agg(fold(F.collect_list("_partial")).alias(out))
+
+
+def aggregate_values(df: DataFrame, keys: list[str], row: Column, zero: Column,
+                     add: Callable[[Column, Column], Column],
+                     merge: Callable[[Column, Column], Column],
+                     result: Callable[[Column], Column], out: str = "result") -> DataFrame:
+    """Aggregate with caller create (``zero``), add, merge and result steps.
+
+    The rows of each key and input partition are added to a fresh
+    accumulator; the accumulators of a key are then merged and finished with
+    ``result``.  No group is larger than one input partition's share of a
+    key, however large the key is overall.
+    """
+    part = F.spark_partition_id().alias("_part")
+    partial = df.groupBy(*keys, part).agg(
+        F.aggregate(F.collect_list(row), zero, add).alias("_acc"))
+    return partial.groupBy(*keys).agg(
+        F.aggregate(F.collect_list("_acc"), zero, merge, result).alias(out))
+
+
+# ------------------------------------------------------------- keyed process
+
+def keyed_process(df: DataFrame, keys: list[str], order: list[str],
+                  process: Callable, output_schema: str) -> DataFrame:
+    """Run caller per-key logic over each key's rows in order, with state.
+
+    ``process(key, rows, state)`` is called with consecutive chunks of one
+    key's rows (a pandas DataFrame in ``order``) and the state returned by
+    the previous call for that key (``None`` first); it returns
+    ``(output rows, new state)``.  Rows are hash partitioned by key and
+    sorted inside each partition, and the function sees them as a stream of
+    Arrow batches, so memory holds one batch and the state, never a whole
+    key.  The streaming form of the same contract is ``applyInPandasWithState``.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for batch in batches:
+            if batch.empty:
+                continue
+            key_frame = batch[keys]
+            boundaries = (key_frame != key_frame.shift()).any(axis=1).to_numpy().nonzero()[0]
+            starts = list(boundaries) + [len(batch)]
+            for a, b in zip(starts[:-1], starts[1:]):
+                chunk = batch.iloc[a:b]
+                key = tuple(chunk.iloc[0][k] for k in keys)
+                if key != current:
+                    current, state = key, None
+                out, state = process(key, chunk.reset_index(drop=True), state)
+                if out is not None and len(out):
+                    yield out
+
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInPandas(run, output_schema)
+
+
+# ------------------------------------------------------------- custom sink
+
+def deliver_batches(sink: Callable[[DataFrame, int], None], ledger: str):
+    """Wrap a caller sink for ``foreachBatch`` so each batch is delivered once.
+
+    After ``sink(batch, batch_id)`` succeeds, an empty marker file
+    ``<ledger>/batch_id=<id>`` records it; a batch replayed after a restart
+    finds its marker and is skipped.  The sink itself should still be
+    idempotent per ``batch_id`` for a failure between its write and the
+    marker.
+    """
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marker = f"{ledger}/batch_id={batch_id}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(marker)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            return
+        sink(batch, batch_id)
+        fs.create(path, False).close()
+
+    return deliver

@@ -86,3 +86,22 @@ def reference_sql() -> dict[str, str]:
             with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
                 out[name[:-4]] = fh.read()
     return out
+
+
+def _add_function_queries() -> None:
+    from tideline.plans import functions
+
+    QUERIES.update({
+        "udf_map": functions.udf_map,
+        "udtf_flat_map": functions.udtf_flat_map,
+        "map_with_setup": functions.map_with_setup,
+        "custom_reduce": functions.custom_reduce,
+        "custom_aggregate": functions.custom_aggregate,
+        "window_apply": functions.window_apply,
+        "keyed_process": functions.keyed_process,
+        "processing_time_window": functions.processing_time_window,
+        "custom_sink": functions.custom_sink,
+    })
+
+
+_add_function_queries()
