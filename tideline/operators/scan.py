@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 1 << 20
+MIN_ROWS_PER_BLOCK = 1 << 12
 BLOCK = "_blk"
 
 
@@ -36,13 +37,21 @@ class Bounds:
 
 
 def block_bounds(df: DataFrame, block_on: Column, rows_per_block: int = ROWS_PER_BLOCK) -> Bounds:
-    """Choose the block width from the range and count of ``block_on``."""
+    """Choose the block width from the range and count of ``block_on``.
+
+    Blocks hold ``rows_per_block`` rows at most, and fewer on small inputs so
+    that there are at least two blocks per core.
+    """
     row = df.agg(F.min(block_on).alias("lo"), F.max(block_on).alias("hi"),
                  F.count(block_on).alias("n")).first()
     if row is None or not row["n"]:
         return Bounds(0, 1)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    width = max(1, -(-((hi - lo + 1) * rows_per_block) // n))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = min(rows_per_block, max(MIN_ROWS_PER_BLOCK, n // (2 * cores)))
+    if rows_per_block < MIN_ROWS_PER_BLOCK:
+        target = rows_per_block
+    width = max(1, -(-((hi - lo + 1) * target) // n))
     return Bounds(lo, width)
 
 

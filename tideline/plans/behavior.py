@@ -239,11 +239,15 @@ def hot_products_late_aware(accepted: DataFrame, n: int = HOT_N) -> DataFrame:
 
 
 def hot_products_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hot products with the 10 s watermark applied line by line."""
+    """Hot products with the 10 s watermark applied line by line.
+
+    The lines are ingested once (typed rows and quarantine written), and the
+    ranking reads the typed table.
+    """
     prepare(spark)
-    lines = table(spark, folder, "behavior_lines")
-    accepted = accepted_rows(parsed_behavior_lines(lines), ["line_id", *BEHAVIOR_COLUMNS])
-    return hot_products_late_aware(accepted)
+    path = scratch_path(spark, "hot_products_stream")
+    write_ingested(parsed_behavior_lines(table(spark, folder, "behavior_lines")), path)
+    return hot_products_late_aware(read_ingested(spark, path, "accepted"))
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
