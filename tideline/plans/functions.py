@@ -38,6 +38,7 @@ def udf_map(spark: SparkSession, folder: str) -> DataFrame:
     The key extractor and the map are vectorized pandas functions; the
     predicate is a Column function.
     """
+    prepare(spark)
     lines = table(spark, folder, "word_lines")
     keyed = udf.key_by(lines, _first_token, ["value"], "key", return_type="string")
     counted = udf.map_column(keyed, _token_count, "tokens", return_type="long", inputs=["value"])
@@ -59,6 +60,7 @@ def _tokens_with_length(batch: pd.DataFrame) -> pd.DataFrame:
 
 def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
     """Every word line turned into zero or more (token, length) rows by a pandas function."""
+    prepare(spark)
     lines = table(spark, folder, "word_lines").select("seq", "value")
     return udf.flat_map(lines, _tokens_with_length,
                         "seq long, position int, token string, length int")
@@ -72,6 +74,7 @@ def map_with_setup(spark: SparkSession, folder: str,
     before its first batch.  The roster's row count is checked first, since
     every task holds it whole; a larger roster is joined instead.
     """
+    prepare(spark)
     roster = latest_students(spark, folder).select("student_id", "name")
     scores = table(spark, folder, "scores")
     if roster.count() > max_lookup_rows:
@@ -98,6 +101,7 @@ def map_with_setup(spark: SparkSession, folder: str,
 
 def custom_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the values combined with a caller function of two values (here a sum)."""
+    prepare(spark)
     values = table(spark, folder, "keyed_values").filter(F.col("value").isNotNull())
     return udf.reduce_values(values, ["key"], "value", lambda a, b: a + b, "total")
 
@@ -160,6 +164,7 @@ def _count_window_process(size: int):
 
 def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     """Per-key stateful logic over ordered rows: the mean of every three values."""
+    prepare(spark)
     values = table(spark, folder, "keyed_values").filter(F.col("value").isNotNull())
     return udf.keyed_process(values, ["key"], ["seq"], _count_window_process(3),
                              "key long, group_no long, avg double")
@@ -185,6 +190,7 @@ def custom_sink(spark: SparkSession, folder: str) -> DataFrame:
     The table is read as a stream; the second run resumes from the
     checkpoint, and a replayed batch is skipped by the delivery ledger.
     """
+    prepare(spark)
     root = scratch_path(spark, "custom_sink")
     delivered = os.path.join(root, "delivered")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -42,14 +43,41 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that may be changed on a running session."""
+    """Apply the runtime settings that may be changed on a running session.
+
+    Also ships this package to the executors once per session, so that the
+    Python functions of the pandas-based operators can be loaded there.
+    """
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled"):
         if spark.conf.get(key, None) != SESSION_CONF[key]:
             spark.conf.set(key, SESSION_CONF[key])
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the session's Python files, once."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    # addPyFile reads the archive on the driver and serves it to executors,
+    # so it is built on the driver's file system: in the shared folder when
+    # that is local, else in a folder of the driver.
+    shared = shared_dir(spark)
+    local = shared.removeprefix("file:") if shared.startswith(("/", "file:")) else None
+    folder = os.path.join(local, "tideline") if local else tempfile.mkdtemp(prefix="tideline-code-")
+    target = os.path.join(folder, f"code-{uuid.uuid4().hex[:12]}")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))

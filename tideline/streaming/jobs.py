@@ -30,6 +30,7 @@ KEYED_VALUES = "seq long, key long, value long"
 def read_stream(spark: SparkSession, path: str, schema: str,
                 max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files under ``path`` (a folder or glob)."""
+    prepare(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
