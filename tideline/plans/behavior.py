@@ -20,10 +20,8 @@ from tideline.session import prepare, scratch_path, table
 from tideline.sources.lines import read_lines, write_lines
 from tideline.sources.ingest import (
     BEHAVIOR,
-    accepted_rows,
     parse_lines,
     read_ingested,
-    rejected_rows,
     write_ingested,
 )
 
@@ -153,25 +151,36 @@ def dedup_behavior(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the raw lines; the quarantine is written beside them."""
-    path = scratch_path(spark, "ingest_behavior")
-    write_ingested(parsed_behavior_lines(table(spark, folder, "behavior_lines")), path)
+    path = ingest_lines(spark, folder, "ingest_behavior")
     return read_ingested(spark, path, "accepted").select("line_id", *BEHAVIOR_COLUMNS)
 
 
+def ingest_lines(spark: SparkSession, folder: str, name: str) -> str:
+    """Ingest the raw behaviour lines once; returns the written location.
+
+    Later steps read the typed rows or the quarantine from there: a filter on
+    the parse outcome over the raw lines would repeat the whole parse inside
+    the filter.
+    """
+    path = scratch_path(spark, name)
+    write_ingested(parsed_behavior_lines(table(spark, folder, "behavior_lines")), path)
+    return path
+
+
 def behavior_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines ingestion rejects, each with its reason."""
-    return rejected_rows(parsed_behavior_lines(table(spark, folder, "behavior_lines")),
-                         ["line_id", "file_name", "value"])
+    path = ingest_lines(spark, folder, "behavior_rejects")
+    return read_ingested(spark, path, "rejected").select("line_id", "file_name", "value",
+                                                         "reason")
 
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
     """The typed log and the accepted raw lines as one feed, duplicates kept."""
     log = table(spark, folder, "user_behavior").select(
         F.lit("log").alias("source"), F.col("seq").alias("id"), *BEHAVIOR_COLUMNS)
-    lines = accepted_rows(parsed_behavior_lines(table(spark, folder, "behavior_lines")),
-                          ["line_id", *BEHAVIOR_COLUMNS])
-    lines = lines.select(F.lit("lines").alias("source"), F.col("line_id").alias("id"),
-                         *BEHAVIOR_COLUMNS)
+    accepted = read_ingested(spark, ingest_lines(spark, folder, "union_all"), "accepted")
+    lines = accepted.select(F.lit("lines").alias("source"), F.col("line_id").alias("id"),
+                            *BEHAVIOR_COLUMNS)
     return log.unionByName(lines)
 
 
@@ -245,8 +254,7 @@ def hot_products_stream(spark: SparkSession, folder: str) -> DataFrame:
     ranking reads the typed table.
     """
     prepare(spark)
-    path = scratch_path(spark, "hot_products_stream")
-    write_ingested(parsed_behavior_lines(table(spark, folder, "behavior_lines")), path)
+    path = ingest_lines(spark, folder, "hot_products_stream")
     return hot_products_late_aware(read_ingested(spark, path, "accepted"))
 
 

@@ -12,7 +12,6 @@ from tideline.session import scratch_path, table
 from tideline.sources.ingest import (
     ORDER_DELIVERY,
     ORDER_ITEM,
-    accepted_rows,
     parse_lines,
     read_ingested,
     write_ingested,
@@ -91,11 +90,20 @@ def order_pairing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out["pairs"])
 
 
+def ingest_feeds(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Ingest both feeds once (quarantines written) and read the typed rows."""
+    root = scratch_path(spark, name)
+    write_ingested(parsed_items(table(spark, folder, "item_lines")), os.path.join(root, "items"))
+    write_ingested(parsed_deliveries(table(spark, folder, "delivery_lines")),
+                   os.path.join(root, "deliveries"))
+    return (read_ingested(spark, os.path.join(root, "items"), "accepted").select(*ITEM_COLUMNS),
+            read_ingested(spark, os.path.join(root, "deliveries"), "accepted")
+            .select(*DELIVERY_COLUMNS))
+
+
 def unmatched_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per order, the item or delivery row still waiting after all input."""
-    items = accepted_rows(parsed_items(table(spark, folder, "item_lines")), ITEM_COLUMNS)
-    deliveries = accepted_rows(parsed_deliveries(table(spark, folder, "delivery_lines")),
-                               DELIVERY_COLUMNS)
+    items, deliveries = ingest_feeds(spark, folder, "unmatched_order_rows")
     tagged = tagged_feeds(items, deliveries).withColumn("_seq", F.col("seq"))
     waiting = waiting_rows(tagged, ["order_id"], "seq", "side", "_seq")
     return waiting.select("order_id", "side", F.col("_seq").alias("seq"))

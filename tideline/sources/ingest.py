@@ -83,34 +83,38 @@ def parse_lines(df: DataFrame, schema: LineSchema, value_col: str = "value",
 
     ``keep`` lists input columns carried to the output (the raw value is
     always kept).  Typed fields are null on rejected rows.
+
+    The line is split once into its own column and the fields are taken from
+    it in a later projection; Catalyst keeps a projected value that later
+    expressions use several times instead of repeating it, so the split runs
+    once per line.
     """
     keep = list(keep or [])
-    parts = split_fields(F.col(value_col))
-    n_parts = F.size(parts)
+    line = F.col(value_col)
+    split = df.select(*keep, line.alias("_line"), split_fields(line).alias("_parts"))
+    fields = split.select(
+        *keep, "_line", F.size("_parts").alias("_n"),
+        *[F.get("_parts", f.position - 1).alias(f"_f_{f.name}") for f in schema.fields])
     typed, checks = [], []
     for field in schema.fields:
-        text = F.get(parts, field.position - 1)
-        value, check = _typed(text, field.kind)
-        typed.append((field.name, value))
+        value, check = _typed(F.col(f"_f_{field.name}"), field.kind)
+        typed.append(value.alias(f"_t_{field.name}"))
         if check is not None:
             checks.append(check)
     numbers_ok = F.lit(True)
     for check in checks:
         numbers_ok = numbers_ok & check
     reason = (
-        F.when(F.col(value_col) == "", F.lit(BLANK))
-        .when(n_parts < schema.min_fields, F.lit(TOO_FEW_FIELDS))
+        F.when(F.col("_line") == "", F.lit(BLANK))
+        .when(F.col("_n") < schema.min_fields, F.lit(TOO_FEW_FIELDS))
         .when(~numbers_ok, F.lit(BAD_NUMBER))
     )
-    # The reason is computed once; a second projection nulls the typed values
-    # of rejected rows.
-    parsed = df.select(*keep, F.col(value_col).alias("_line"), reason.alias("reason"),
-                       *[v.alias(n) for n, v in typed])
+    checked = fields.select(*keep, "_line", reason.alias("reason"), *typed)
     accepted = F.col("reason").isNull()
-    return parsed.select(
+    return checked.select(
         *keep,
         F.col("_line").alias(value_col),
-        *[F.when(accepted, F.col(n)).alias(n) for n in schema.names],
+        *[F.when(accepted, F.col(f"_t_{n}")).alias(n) for n in schema.names],
         "reason",
         F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
     )
