@@ -103,3 +103,23 @@ def test_lookup_and_latest_by_key(spark):
                                    "line long, id int, name string")
     latest = sorted(tuple(r) for r in latest_by_key(roster, "id", "line", ["name"]).collect())
     assert latest == [(1, "A"), (2, "C")]
+
+
+def test_sessions_match_a_model_across_block_sizes(spark):
+    import random
+    rnd = random.Random(7)
+    rows = [(rnd.randint(1, 3), rnd.randint(0, 200)) for _ in range(150)]
+    df = spark.createDataFrame(rows, "u long, t long")
+    want = set()
+    for u in {r[0] for r in rows}:
+        times = sorted(t for uu, t in rows if uu == u)
+        start, last, n = times[0], times[0], 0
+        for t in times:
+            if t - last > 5:
+                want.add((u, start, last, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.add((u, start, last, n))
+    for block in (1, 7, 1000):
+        got = {tuple(r) for r in sessions(df, ["u"], "t", 5, rows_per_block=block).collect()}
+        assert got == want

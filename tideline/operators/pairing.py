@@ -15,25 +15,64 @@ run starts come from ordered scans, so a hot key stays parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import ROWS_PER_BLOCK, block_bounds, ordered_scan
+from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds
 
 
 def _with_offsets(tagged: DataFrame, keys: list[str], order: str, side: str, payload: str,
                   rows_per_block: int) -> DataFrame:
+    """Add ``_pos`` (position in the key), ``_offset`` (from the run start) and ``_prev``.
+
+    A *reset* is a row whose side repeats the previous row's side (or the
+    key's first row); a run starts at each reset.  One pass of windows over
+    ``(key, block)`` gives positions, previous rows and the latest reset
+    inside the block; a summary per block, combined over the key's earlier
+    blocks, gives what the block's first rows need from before it.
+    """
     bounds = block_bounds(tagged, F.col(order), rows_per_block)
-    first = ordered_scan(tagged, keys, [F.col(order)], F.col(order), count="_pos",
-                         previous={"_prev_side": F.col(side), "_prev": F.col(payload)},
-                         bounds=bounds).drop("_blk")
-    marked = first.withColumn(
-        "_run_mark",
-        F.when(F.col("_prev_side").isNull() | (F.col(side) == F.col("_prev_side")),
-               F.col("_pos")))
-    second = ordered_scan(marked, keys, [F.col(order)], F.col(order),
-                          maxes={"_run_start": F.col("_run_mark")}, bounds=bounds).drop("_blk")
-    return second.withColumn("_offset", F.col("_pos") - F.col("_run_start"))
+    base = tagged.withColumn(
+        BLOCK, F.floor((F.col(order) - F.lit(bounds.low)) / F.lit(bounds.width)).cast("long"))
+    w = Window.partitionBy(*keys, BLOCK).orderBy(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stepped = base.select("*", F.row_number().over(w).alias("_l_n"),
+                          F.lag(side).over(w).alias("_l_prev_side"),
+                          F.lag(payload).over(w).alias("_l_prev"))
+    rows = stepped.withColumn(
+        "_l_reset", F.max(F.when(F.col("_l_prev_side") == F.col(side), F.col("_l_n"))).over(upto))
+
+    summary = rows.groupBy(*keys, BLOCK).agg(
+        F.count(F.lit(1)).alias("_b_n"),
+        F.min_by(side, order).alias("_b_first"),
+        F.max_by(side, order).alias("_b_last"),
+        F.max_by(payload, order).alias("_b_last_payload"),
+        F.max("_l_reset").alias("_b_reset"))
+    wb = Window.partitionBy(*keys).orderBy(BLOCK)
+    earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select(
+        *keys, BLOCK, "_b_first", "_b_reset",
+        F.coalesce(F.sum("_b_n").over(earlier), F.lit(0)).alias("_p_n"),
+        F.lag("_b_last").over(wb).alias("_p_last_side"),
+        F.lag("_b_last_payload").over(wb).alias("_p_last"))
+    first_resets = F.col("_p_last_side").isNull() | (F.col("_b_first") == F.col("_p_last_side"))
+    block_reset = F.greatest(F.col("_p_n") + F.col("_b_reset"),
+                             F.when(first_resets, F.col("_p_n") + 1))
+    prefix = before.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_k_blk"),
+        "_p_n", "_p_last_side", "_p_last", first_resets.alias("_p_first_resets"),
+        F.max(block_reset).over(earlier).alias("_p_run"))
+
+    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(BLOCK) == F.col("_k_blk")]
+    joined = rows.join(prefix, cond, "inner")
+    first = F.col("_l_n") == 1
+    pos = F.col("_p_n") + F.col("_l_n")
+    run_start = F.greatest(F.col("_p_run"),
+                           F.when(F.col("_p_first_resets"), F.col("_p_n") + 1),
+                           F.col("_p_n") + F.col("_l_reset"))
+    return joined.select(
+        *tagged.columns, pos.alias("_pos"), (pos - run_start).alias("_offset"),
+        F.when(first, F.col("_p_last")).otherwise(F.col("_l_prev")).alias("_prev"))
 
 
 def pair_in_order(tagged: DataFrame, keys: list[str], order: str, side: str, payload: str,

@@ -9,23 +9,48 @@ key is still split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import ROWS_PER_BLOCK, block_bounds, ordered_scan
+from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds
 
 
 def session_starts(points: DataFrame, keys: list[str], t: str, gap: int,
                    rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Add ``session_start`` to rows of ``keys, t`` (``t`` a long time)."""
+    """Add ``session_start`` to rows of ``keys, t`` (``t`` a long time).
+
+    Times are cut into blocks of consecutive values.  Inside a block, a
+    window finds the starts whose previous time is in the block; the first
+    time of a block looks at the latest time of the key's earlier blocks,
+    taken with the latest start before the block from a small per-block
+    summary.
+    """
     bounds = block_bounds(points, F.col(t), rows_per_block)
-    prev = ordered_scan(points, keys, [F.col(t)], F.col(t), previous={"_prev": F.col(t)},
-                        bounds=bounds).drop("_blk")
-    flagged = prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col(t) - F.col("_prev") > gap), F.col(t)))
-    started = ordered_scan(flagged, keys, [F.col(t)], F.col(t),
-                           maxes={"session_start": F.col("_start")}, bounds=bounds)
-    return started.select(*points.columns, "session_start")
+    base = points.withColumn(
+        BLOCK, F.floor((F.col(t) - F.lit(bounds.low)) / F.lit(bounds.width)).cast("long"))
+    w = Window.partitionBy(*keys, BLOCK).orderBy(t)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stepped = base.withColumn("_l_prev", F.lag(t).over(w))
+    rows = stepped.withColumn(
+        "_l_start", F.max(F.when(F.col(t) - F.col("_l_prev") > gap, F.col(t))).over(upto))
+
+    summary = rows.groupBy(*keys, BLOCK).agg(
+        F.min(t).alias("_b_first"), F.max(t).alias("_b_last"), F.max("_l_start").alias("_b_start"))
+    wb = Window.partitionBy(*keys).orderBy(BLOCK)
+    earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select(*keys, BLOCK, "_b_first", "_b_start",
+                            F.max("_b_last").over(earlier).alias("_p_last"))
+    first_starts = F.col("_p_last").isNull() | (F.col("_b_first") - F.col("_p_last") > gap)
+    block_start = F.greatest(F.col("_b_start"), F.when(first_starts, F.col("_b_first")))
+    prefix = before.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_k_blk"),
+        F.when(first_starts, F.col("_b_first")).alias("_p_first_start"),
+        F.max(block_start).over(earlier).alias("_p_run"))
+
+    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(BLOCK) == F.col("_k_blk")]
+    joined = rows.join(prefix, cond, "inner")
+    start = F.greatest(F.col("_p_run"), F.col("_p_first_start"), F.col("_l_start"))
+    return joined.select(*points.columns, start.alias("session_start"))
 
 
 def sessions(df: DataFrame, keys: list[str], t: str, gap: int,
