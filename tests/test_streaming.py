@@ -117,3 +117,37 @@ def test_hot_products_stream_emits_closed_windows(spark, tmp_path):
     assert [(r.rank, r.product_id, r.views) for r in first_window] == [(1, 7, 2), (2, 8, 1)]
     assert ranked.select("window_end").distinct().count() == 12
     assert spark.read.parquet(root + "/out/quarantine").count() == 1
+
+
+def test_filtered_word_count_stream_sends_stages_to_their_sinks(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "seq long, feed string, value string"
+    _write_increment(spark, [(1, "feed_a", "hadoop,spark"), (2, "feed_a", "hive")], schema,
+                     root + "/a", 0)
+    _write_increment(spark, [(3, "feed_b", "spark,hadoop"), (4, "feed_b", "had,\r")], schema,
+                     root + "/b", 0)
+    rows = jobs.run_filtered_word_count(spark, [root + "/a/*", root + "/b/*"], root + "/out",
+                                        root + "/ckpt")
+    assert rows["merged"] == 4 and rows["filtered"] == 2
+    assert spark.read.parquet(root + "/out/merged").count() == 4
+    assert spark.read.parquet(root + "/out/filtered").count() == 2
+    counts = sorted(tuple(r) for r in jobs.latest_values(spark, root + "/out/counts", ["word"])
+                    .collect())
+    assert counts == [("hadoop", 2), ("spark", 2)]
+
+
+def test_late_data_report_counts_dropped_rows(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "seq long, timestamp long"
+    batches = [[(1, 1)], [(2, 100)], [(3, 2)], [(4, 3)], [(5, 1000)]]
+    dropped = 0
+    for i, rows in enumerate(batches):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        dropped += jobs.run_late_data_report(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    kept = sorted((int(r.window_start.timestamp()), r.kept)
+                  for r in spark.read.parquet(root + "/out").collect())
+    # Rows at times 2 and 3 arrive after the watermark passed their window;
+    # the window at 1000 is still open, so its row is neither kept nor dropped.
+    assert kept == [(0, 1), (100, 1)]
+    assert dropped == 2
+    assert sum(n for _, n in kept) + dropped + 1 == sum(len(b) for b in batches)

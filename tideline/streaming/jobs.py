@@ -293,3 +293,88 @@ def run_hot_products(spark: SparkSession, lines_path: str, output_dir: str, chec
 
     _run(counts.writeStream.outputMode("append").foreachBatch(rank_closed),
          os.path.join(checkpoint, "rankings"))
+
+
+# ------------------------------------------------------------- multi-sink word count
+
+def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_dir: str,
+                            checkpoint: str, pattern: str = ".*had.*") -> dict:
+    """Merge the feeds into one stream, keep matching lines and count their words.
+
+    The merged and filtered stages of each micro-batch go to their own
+    folders (one partition per batch, so a replayed batch replaces its own
+    rows); the word counts are kept in the state store and written as
+    per-batch updates.  Row counts of every stage are observed as a side
+    result and returned per stage, summed over the micro-batches of this run.
+    """
+    from tideline.functions.text import full_match
+    from tideline.operators.text import count_words, keep_matching, tokenize
+
+    feeds = [read_stream(spark, p, WORD_LINES) for p in feed_paths]
+    merged = feeds[0]
+    for feed in feeds[1:]:
+        merged = merged.unionByName(feed)
+    merged = merged.observe("merged", F.count(F.lit(1)).alias("rows"))
+    filtered = keep_matching(merged, pattern).observe("filtered", F.count(F.lit(1)).alias("rows"))
+    stage_rows = {"merged": 0, "filtered": 0, "counts": 0}
+
+    def stages(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch_partition_writer(os.path.join(output_dir, "merged"))(
+                batch.drop("_kept"), batch_id)
+            batch_partition_writer(os.path.join(output_dir, "filtered"))(
+                batch.filter("_kept").drop("_kept"), batch_id)
+        finally:
+            batch.unpersist()
+
+    tagged = merged.withColumn("_kept", full_match(F.col("value"), pattern))
+    query = (tagged.writeStream.foreachBatch(stages)
+             .option("checkpointLocation", os.path.join(checkpoint, "stages"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics
+        if "merged" in metrics:
+            stage_rows["merged"] += metrics["merged"]["rows"]
+
+    counts = count_words(tokenize(filtered))
+    updates = (counts.writeStream.outputMode("update")
+               .foreachBatch(batch_partition_writer(os.path.join(output_dir, "counts")))
+               .option("checkpointLocation", os.path.join(checkpoint, "counts"))
+               .trigger(availableNow=True).start())
+    updates.awaitTermination()
+    for progress in updates.recentProgress:
+        metrics = progress.observedMetrics
+        if "filtered" in metrics:
+            stage_rows["filtered"] += metrics["filtered"]["rows"]
+        stage_rows["counts"] += progress.sink.numOutputRows if progress.sink else 0
+    return stage_rows
+
+
+# ------------------------------------------------------------- late data
+
+def run_late_data_report(spark: SparkSession, input_path: str, output_path: str,
+                         checkpoint: str, size: str = "10 seconds",
+                         delay: str = "10 seconds") -> int:
+    """Count behaviour rows per tumbling window under an event-time watermark.
+
+    Windows are written once the watermark passes them (append mode).
+    Returns the number of rows the watermark dropped in this run, as Spark
+    reports it for the aggregation.
+    """
+    rows = (read_stream(spark, input_path, "seq long, timestamp long")
+            .filter(F.col("timestamp").isNotNull())
+            .select(F.timestamp_seconds("timestamp").alias("event_time"))
+            .withWatermark("event_time", delay))
+    counts = rows.groupBy(F.window("event_time", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("kept")).select(F.col("w.start").alias("window_start"), "kept")
+    query = (counts.writeStream.format("parquet").outputMode("append")
+             .option("path", output_path).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    dropped = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators:
+            dropped += op.numRowsDroppedByWatermark
+    return dropped
