@@ -273,3 +273,23 @@ def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "behavior_text")
     write_lines(table(spark, folder, "behavior_lines"), path, group="file_name")
     return read_lines(spark, path, group="file_name").select("file_name", "value")
+
+
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and calendar hour: views, carts, favourites, buys and buys per view.
+
+    Behaviours are matched exactly (``PV`` is not a view); rows without a
+    product or time are left out, and replayed rows count each time.  One
+    combinable aggregate computes all four counts in a single pass.
+    """
+    prepare(spark)
+    rows = (table(spark, folder, "user_behavior")
+            .filter(F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()
+                    & F.col("behavior").isin("pv", "cart", "fav", "buy"))
+            .select("product_id", "behavior", F.timestamp_seconds("timestamp").alias("ts")))
+    counts = tumbling(rows, "ts", "1 hour", ["product_id"], [
+        F.count_if(F.col("behavior") == b).alias(name)
+        for b, name in (("pv", "views"), ("cart", "carts"), ("fav", "favs"), ("buy", "buys"))])
+    return counts.select("product_id", "window_start", "views", "carts", "favs", "buys",
+                         F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
+                         .alias("buys_per_view"))

@@ -108,3 +108,16 @@ def pair_join(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "product_id",
         F.when(is_buy_later, F.col("earlier")).otherwise(F.col("later")).alias("cart_seq"),
         F.when(is_buy_later, F.col("later")).otherwise(F.col("earlier")).alias("buy_seq"))
+
+
+def pair_join_waiting(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and product, the cart or buy still waiting after all input of the pair join."""
+    from tideline.operators.pairing import waiting_rows
+
+    prepare(spark)
+    rows = (table(spark, folder, "user_behavior")
+            .filter(F.col("behavior").isin("cart", "buy") & F.col("product_id").isNotNull())
+            .select("user_id", "product_id", "seq", "behavior", F.col("seq").alias("_payload")))
+    waiting = waiting_rows(rows, ["user_id", "product_id"], "seq", "behavior", "_payload")
+    return waiting.select("user_id", "product_id", F.col("behavior").alias("side"),
+                          F.col("_payload").alias("seq"))

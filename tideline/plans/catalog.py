@@ -27,6 +27,7 @@ QUERIES = {
     "late_data_drop": behavior.late_data_drop,
     "session_count": behavior.session_count,
     "text_scan": behavior.text_scan,
+    "conversion_funnel": behavior.conversion_funnel,
     # carts and buys
     "tumbling_join": carts.tumbling_join,
     "sliding_join": carts.sliding_join,
@@ -35,6 +36,7 @@ QUERIES = {
     "window_left_join": carts.window_left_join,
     "window_cogroup": carts.window_cogroup_query,
     "pair_join": carts.pair_join,
+    "pair_join_waiting": carts.pair_join_waiting,
     # orders
     "ingest_order_items": orders.ingest_order_items,
     "ingest_order_deliveries": orders.ingest_order_deliveries,
