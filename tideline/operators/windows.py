@@ -59,6 +59,14 @@ def pane_sums(df: DataFrame, time_micros: Column, keys: list[str], values: dict[
                        *[v.alias(n) for n, v in values.items()])
              .groupBy(*keys, "_pane", "_skip")
              .agg(*[F.sum(n).alias(n) for n in values]))
+    if keys:
+        # A key's panes are at most one per slide of the time span, however
+        # many rows it has, so hashing the panes by key is safe from skew; the
+        # per-window sums below then need no shuffle of the fanned-out rows.
+        # The count is explicit so that adaptive execution does not merge these
+        # small partitions and leave the fan-out to a few tasks.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        panes = panes.repartition(parts, *keys)
     # A pane p lies in the windows ending at (p + 1 + i) * slide, i = 0..per-1;
     # the window that closes first is i = 0, so skipping s windows keeps i >= s.
     fanned = panes.filter(F.col("_skip") < per).select(
