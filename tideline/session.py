@@ -61,8 +61,9 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Add a zip of this package to the session's Python files, once."""
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    sc = _context(spark)
+    session_id = sc.applicationId if sc is not None else str(id(spark))
+    if session_id in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     # addPyFile reads the archive on the driver and serves it to executors,
@@ -74,8 +75,11 @@ def ship_package(spark: SparkSession) -> None:
     target = os.path.join(folder, f"code-{uuid.uuid4().hex[:12]}")
     archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir),
                                   os.path.basename(package_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(session_id)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,7 +98,9 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -105,6 +111,14 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), "tideline", f"{name}-{uuid.uuid4().hex[:12]}")
