@@ -151,3 +151,43 @@ def test_late_data_report_counts_dropped_rows(spark, tmp_path):
     assert kept == [(0, 1), (100, 1)]
     assert dropped == 2
     assert sum(n for _, n in kept) + dropped + 1 == sum(len(b) for b in batches)
+
+
+def _behavior_batches():
+    # Made-up behaviour rows: (seq, user, product, category, behavior, time).
+    return [
+        [(1, 1, 10, 1, "cart", 1), (2, 1, 11, 1, "buy", 4), (3, 2, 12, 1, "cart", 2)],
+        [(4, 1, 13, 1, "buy", 7), (5, 1, 14, 1, "cart", 12), (6, 3, 15, 1, "buy", 13)],
+        [(7, 1, 16, 1, "buy", 18), (8, 2, 17, 1, "cart", 25)],
+        [(9, 9, 1, 1, "pv", 500)],
+        [(10, 9, 1, 1, "cart", 501), (11, 9, 1, 1, "buy", 502)],
+    ]
+
+
+def test_stream_window_and_interval_joins_equal_batch(spark, tmp_path):
+    from tideline.operators.joins import interval_pairs, window_pairs
+
+    root = str(tmp_path)
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, " \
+             "timestamp long"
+    for i, rows in enumerate(_behavior_batches()):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        jobs.run_window_join(spark, root + "/in/*", root + "/left", root + "/ck_left", how="left")
+        jobs.run_interval_join(spark, root + "/in/*", root + "/interval", root + "/ck_interval")
+    everything = spark.createDataFrame([r for b in _behavior_batches() for r in b], schema)
+    carts = everything.filter("behavior = 'cart'").select("user_id", "seq", "product_id",
+                                                          F.col("timestamp").alias("t"))
+    buys = everything.filter("behavior = 'buy'").select("user_id", "seq", "product_id",
+                                                        F.col("timestamp").alias("t"))
+    # The last window (time 500) is still open, so only earlier windows are final.
+    want_left = sorted((r.l_seq, r.r_seq) for r in
+                       window_pairs(carts, buys, "user_id", "t", 10, how="left").collect()
+                       if r.window_start < 500)
+    got_left = sorted((r.cart_seq, r.buy_seq) for r in spark.read.parquet(root + "/left")
+                      .filter(F.unix_seconds("window_start") < 500).collect())
+    assert got_left == want_left == [(1, 2), (1, 4), (3, None), (5, 7), (8, None)]
+    want_interval = sorted((r.l_seq, r.r_seq) for r in
+                           interval_pairs(carts, buys, "user_id", "t", -5, 5).collect())
+    got_interval = sorted((r.cart_seq, r.buy_seq)
+                          for r in spark.read.parquet(root + "/interval").collect())
+    assert got_interval == want_interval

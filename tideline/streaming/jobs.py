@@ -378,3 +378,62 @@ def run_late_data_report(spark: SparkSession, input_path: str, output_path: str,
         for op in progress.stateOperators:
             dropped += op.numRowsDroppedByWatermark
     return dropped
+
+
+# ------------------------------------------------------------- stream-stream joins
+
+BEHAVIOR_ROWS = ("seq long, user_id long, product_id long, category_id long, "
+                 "behavior string, timestamp long")
+
+
+def _behavior_side(spark: SparkSession, path: str, behavior: str, prefix: str,
+                   delay: str) -> DataFrame:
+    rows = (read_stream(spark, path, BEHAVIOR_ROWS)
+            .filter((F.col("behavior") == behavior) & F.col("timestamp").isNotNull())
+            .select(F.col("user_id").alias(f"{prefix}user_id"), F.col("seq").alias(f"{prefix}seq"),
+                    F.col("product_id").alias(f"{prefix}product_id"),
+                    F.timestamp_seconds("timestamp").alias(f"{prefix}time")))
+    return rows.withWatermark(f"{prefix}time", delay)
+
+
+def run_window_join(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                    size: str = "10 seconds", how: str = "inner",
+                    delay: str = "10 seconds") -> None:
+    """Join carts and buys of a user in the same tumbling window, as a stream.
+
+    Both sides carry a watermark, so Spark drops join state once a window
+    is closed; with ``how="left"`` a cart with no buy in its window is
+    written, with null buy fields, once the watermark passes the window.
+    """
+    carts = _behavior_side(spark, input_path, "cart", "cart_", delay)
+    buys = _behavior_side(spark, input_path, "buy", "buy_", delay)
+    carts = carts.withColumn("cart_window", F.window("cart_time", size))
+    buys = buys.withColumn("buy_window", F.window("buy_time", size))
+    cond = [carts["cart_user_id"] == buys["buy_user_id"],
+            carts["cart_window"] == buys["buy_window"]]
+    joined = carts.join(buys, cond, "leftOuter" if how == "left" else "inner")
+    out = joined.select(F.col("cart_user_id").alias("user_id"), "cart_seq", "buy_seq",
+                        "cart_product_id", "buy_product_id",
+                        F.col("cart_window.start").alias("window_start"))
+    _run(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+         checkpoint)
+
+
+def run_interval_join(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                      lower_seconds: int = -5, upper_seconds: int = 5,
+                      delay: str = "10 seconds") -> None:
+    """Pair carts and buys of a user at most a few seconds apart, as a stream.
+
+    The time-range condition and the watermarks bound the join state.
+    """
+    carts = _behavior_side(spark, input_path, "cart", "cart_", delay)
+    buys = _behavior_side(spark, input_path, "buy", "buy_", delay)
+    cond = [carts["cart_user_id"] == buys["buy_user_id"],
+            buys["buy_time"] >= carts["cart_time"] + F.make_dt_interval(secs=F.lit(lower_seconds)),
+            buys["buy_time"] <= carts["cart_time"] + F.make_dt_interval(secs=F.lit(upper_seconds))]
+    out = carts.join(buys, cond, "inner").select(
+        F.col("cart_user_id").alias("user_id"), "cart_seq", "buy_seq", "cart_product_id",
+        "buy_product_id", F.unix_seconds("cart_time").alias("cart_time"),
+        F.unix_seconds("buy_time").alias("buy_time"))
+    _run(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+         checkpoint)
