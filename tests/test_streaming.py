@@ -191,3 +191,30 @@ def test_stream_window_and_interval_joins_equal_batch(spark, tmp_path):
     got_interval = sorted((r.cart_seq, r.buy_seq)
                           for r in spark.read.parquet(root + "/interval").collect())
     assert got_interval == want_interval
+
+
+def test_hot_products_stream_equals_per_line_batch(spark, tmp_path):
+    from tideline.plans.behavior import hot_products_late_aware
+    from tideline.sources.ingest import BEHAVIOR, accepted_rows, parse_lines
+
+    root = str(tmp_path)
+    schema = "line_id long, file_name string, value string"
+    base = 1_800_000_000 - 1_800_000_000 % 3600
+    # Made-up lines; the fourth arrives after later events moved the watermark
+    # past some of its windows, and the last one closes every earlier window.
+    times = [100, 200, 900, 150, 4000, 30, 90_000]
+    products = [7, 8, 7, 8, 9, 8, 1]
+    lines = [(i, "f", f"1,{p},1,pv,{base + t}") for i, (p, t) in enumerate(zip(products, times))]
+    for i, line in enumerate(lines):
+        _write_increment(spark, [line], schema, root + "/in", i)
+        jobs.run_hot_products(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    got = sorted((r.window_end, r.rank, r.product_id, r.views)
+                 for r in spark.read.parquet(root + "/out/rankings").collect())
+    parsed = parse_lines(spark.createDataFrame(lines, schema), BEHAVIOR, keep=["line_id"])
+    accepted = accepted_rows(parsed, ["line_id", "user_id", "product_id", "category_id",
+                                      "behavior", "timestamp"])
+    closed_before = (base + 90_000 - 10) * 1000
+    want = sorted((r.window_end, r.rank, r.product_id, r.views)
+                  for r in hot_products_late_aware(accepted).collect()
+                  if r.window_end <= closed_before)
+    assert got == want
