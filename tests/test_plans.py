@@ -35,6 +35,5 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
 
 def test_top_n_limits_each_task_before_the_shuffle(spark, data_root):
     df = QUERIES["window_top_n"](spark, os.path.join(data_root, "sf0.001"))
-    df.explain()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
