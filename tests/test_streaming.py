@@ -218,3 +218,81 @@ def test_hot_products_stream_equals_per_line_batch(spark, tmp_path):
                   for r in hot_products_late_aware(accepted).collect()
                   if r.window_end <= closed_before)
     assert got == want
+
+
+def test_more_keyed_folds_resume_from_state(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "seq long, key long, value long"
+    _write_increment(spark, [(1, 1, 3), (2, 1, 5)], schema, root + "/in", 0)
+    jobs.run_running_concat(spark, root + "/in/*", root + "/concat", root + "/ck_concat")
+    _write_increment(spark, [(3, 1, 7), (4, 2, -4)], schema, root + "/in", 1)
+    jobs.run_running_concat(spark, root + "/in/*", root + "/concat", root + "/ck_concat")
+    got = sorted((r.seq, r.contains) for r in spark.read.parquet(root + "/concat").collect())
+    assert got == [(1, "Contains：3"), (2, "Contains：3 and 5"), (3, "Contains：3 and 5 and 7"),
+                   (4, "Contains：-4")]
+
+    words = "seq long, feed string, value string"
+    _write_increment(spark, [(1, "feed_a", "w,w"), (2, "feed_a", "w,x")], words, root + "/w", 0)
+    jobs.run_count_trigger(spark, root + "/w/*", root + "/trig", root + "/ck_trig")
+    _write_increment(spark, [(3, "feed_b", "w,w,w,w")], words, root + "/w", 1)
+    jobs.run_count_trigger(spark, root + "/w/*", root + "/trig", root + "/ck_trig")
+    got = sorted(tuple(r) for r in spark.read.parquet(root + "/trig").collect())
+    assert got == [("w", 3), ("w", 6)]
+
+
+def test_pair_join_stream_equals_batch(spark, tmp_path):
+    from tideline.operators.pairing import pair_in_order
+
+    root = str(tmp_path)
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, " \
+             "timestamp long"
+    # Made-up carts and buys of one user and product: C0 C1 B2 | B3 C4 B5.
+    rows = [(0, 1, 5, 1, "cart", 0), (1, 1, 5, 1, "cart", 1), (2, 1, 5, 1, "buy", 2),
+            (3, 1, 5, 1, "buy", 3), (4, 1, 5, 1, "cart", 4), (5, 1, 5, 1, "buy", 5),
+            (6, 2, 5, 1, "buy", 6), (7, 2, None, 1, "cart", 7)]
+    _write_increment(spark, rows[:3], schema, root + "/in", 0)
+    jobs.run_pair_join(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    _write_increment(spark, rows[3:], schema, root + "/in", 1)
+    jobs.run_pair_join(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    got = sorted((r.cart_seq, r.buy_seq) for r in spark.read.parquet(root + "/out").collect())
+    assert got == [(1, 2), (4, 3)]
+    df = spark.createDataFrame(rows, schema).filter("product_id IS NOT NULL") \
+        .withColumn("p", F.col("seq"))
+    batch = sorted((r.earlier, r.later) for r in
+                   pair_in_order(df, ["user_id", "product_id"], "seq", "behavior", "p").collect())
+    assert batch == [(1, 2), (3, 4)]
+
+
+def _count_until_quiet(key, chunks, state):
+    """Count a key's rows; emit the count once event time is 10 s past its last row."""
+    import pandas as pd
+
+    if state.hasTimedOut:
+        count = state.get[0]
+        state.remove()
+        yield pd.DataFrame({"key": [key[0]], "rows": [count]})
+        return
+    count, last = state.get if state.exists else (0, 0)
+    for chunk in chunks:
+        count += len(chunk)
+        last = max(last, int(chunk["ts"].max().timestamp() * 1000))
+    state.update((count, last))
+    state.setTimeoutTimestamp(last + 10_000)
+
+
+def test_keyed_process_stream_fires_event_time_timers(spark, tmp_path):
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    root = str(tmp_path)
+    schema = "key string, t long"
+    batches = [[("a", 1), ("a", 2)], [("b", 100)], [("c", 200)]]
+    for i, rows in enumerate(batches):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        stream = (jobs.read_stream(spark, root + "/in/*", schema)
+                  .withColumn("ts", F.timestamp_seconds("t")).withWatermark("ts", "5 seconds"))
+        out = jobs.keyed_process_stream(stream, ["key"], _count_until_quiet, "key string, rows long",
+                                        "rows long, last long", GroupStateTimeout.EventTimeTimeout)
+        jobs.run_available(out.writeStream.format("parquet").outputMode("append")
+                  .option("path", root + "/out"), root + "/ckpt")
+    got = sorted(tuple(r) for r in spark.read.parquet(root + "/out").collect())
+    assert got == [("a", 2), ("b", 1)]

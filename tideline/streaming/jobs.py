@@ -37,7 +37,8 @@ def read_stream(spark: SparkSession, path: str, schema: str,
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Start ``writer`` with ``checkpoint``, process all available input, and wait."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -69,7 +70,7 @@ def run_line_stream(spark: SparkSession, input_path: str, output_path: str,
                     checkpoint: str, max_files: int | None = None) -> None:
     """Copy word lines from arriving files into a table, each line exactly once."""
     lines = read_stream(spark, input_path, WORD_LINES, max_files)
-    _run(lines.writeStream.format("parquet").option("path", output_path), checkpoint)
+    run_available(lines.writeStream.format("parquet").option("path", output_path), checkpoint)
 
 
 # ------------------------------------------------------------- upserting totals
@@ -83,7 +84,7 @@ def run_upserted_aggregate(stream: DataFrame, keys: list[str], aggs: list,
     :func:`latest_values` reads the current value per key.
     """
     updates = stream.groupBy(*keys).agg(*aggs)
-    _run(updates.writeStream.outputMode("update")
+    run_available(updates.writeStream.outputMode("update")
          .foreachBatch(batch_partition_writer(output_path)), checkpoint)
 
 
@@ -160,7 +161,7 @@ def run_roster_upsert(spark: SparkSession, input_path: str, table_path: str,
                       checkpoint: str) -> None:
     """Merge arriving roster lines into the stored student table."""
     lines = read_stream(spark, input_path, STUDENTS)
-    _run(lines.writeStream.foreachBatch(merge_roster_batch(table_path)), checkpoint)
+    run_available(lines.writeStream.foreachBatch(merge_roster_batch(table_path)), checkpoint)
 
 
 # ------------------------------------------------------------- order pairing
@@ -175,7 +176,7 @@ def _tagged_orders(spark: SparkSession, items_path: str, deliveries_path: str,
                .unionByName(deliveries.withColumn("feed", F.lit("delivery"))
                             .select("feed", "seq", "value", "reason", "outcome"))
                .filter(F.col("outcome") == "rejected").drop("outcome"))
-    _run(rejects.writeStream.format("parquet").option("path", quarantine_path),
+    run_available(rejects.writeStream.format("parquet").option("path", quarantine_path),
          os.path.join(checkpoint, "quarantine"))
     ok = F.col("outcome") == "accepted"
     i = items.filter(ok).select("order_id", "seq", F.lit("item").alias("side"),
@@ -204,7 +205,7 @@ def run_order_pairing(spark: SparkSession, items_path: str, deliveries_path: str
     pairs = tagged.groupBy("order_id").applyInPandasWithState(
         st.pair_orders_state, st.PAIR_OUTPUT, st.PAIR_STATE, "append",
         GroupStateTimeout.NoTimeout)
-    _run(pairs.writeStream.format("parquet").outputMode("append")
+    run_available(pairs.writeStream.format("parquet").outputMode("append")
          .option("path", os.path.join(output_dir, "pairs")),
          os.path.join(checkpoint, "pairs"))
 
@@ -220,7 +221,7 @@ def run_keyed_fold(spark: SparkSession, input_path: str, output_path: str, check
         values = values.filter(F.col("value").isNotNull())
     out = values.groupBy(key).applyInPandasWithState(
         fold, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
          checkpoint)
 
 
@@ -246,7 +247,7 @@ def run_batched_sink(spark, input_path, output_path, checkpoint, size: int = 2,
     out = sharded.groupBy("_shard").applyInPandasWithState(
         batch_state(size), st.BATCH_OUTPUT, st.BATCH_STATE, "append",
         GroupStateTimeout.NoTimeout)
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
          checkpoint)
 
 
@@ -270,7 +271,7 @@ def run_hot_products(spark: SparkSession, lines_path: str, output_dir: str, chec
     prepare(spark)
     parsed = parse_lines(read_stream(spark, lines_path, BEHAVIOR_LINES), BEHAVIOR,
                          keep=["line_id", "file_name"])
-    _run(parsed.filter(F.col("outcome") == "rejected")
+    run_available(parsed.filter(F.col("outcome") == "rejected")
          .select("line_id", "file_name", "value", "reason")
          .writeStream.format("parquet").option("path", os.path.join(output_dir, "quarantine")),
          os.path.join(checkpoint, "quarantine"))
@@ -291,7 +292,7 @@ def run_hot_products(spark: SparkSession, lines_path: str, output_dir: str, chec
         batch_partition_writer(rankings_path)(
             ranked.select("window_end", "rank", "product_id", "views"), batch_id)
 
-    _run(counts.writeStream.outputMode("append").foreachBatch(rank_closed),
+    run_available(counts.writeStream.outputMode("append").foreachBatch(rank_closed),
          os.path.join(checkpoint, "rankings"))
 
 
@@ -415,7 +416,7 @@ def run_window_join(spark: SparkSession, input_path: str, output_path: str, chec
     out = joined.select(F.col("cart_user_id").alias("user_id"), "cart_seq", "buy_seq",
                         "cart_product_id", "buy_product_id",
                         F.col("cart_window.start").alias("window_start"))
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
          checkpoint)
 
 
@@ -435,5 +436,62 @@ def run_interval_join(spark: SparkSession, input_path: str, output_path: str, ch
         F.col("cart_user_id").alias("user_id"), "cart_seq", "buy_seq", "cart_product_id",
         "buy_product_id", F.unix_seconds("cart_time").alias("cart_time"),
         F.unix_seconds("buy_time").alias("buy_time"))
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
          checkpoint)
+
+
+# ------------------------------------------------------------- more keyed folds
+
+def run_running_concat(spark, input_path, output_path, checkpoint,
+                       prefix: str = "Contains：", sep: str = " and ") -> None:
+    """Streaming running listing of each key's values (the text is kept in state)."""
+    run_keyed_fold(spark, input_path, output_path, checkpoint,
+                   st.running_concat_state(prefix, sep), st.RUNNING_CONCAT_OUTPUT,
+                   st.RUNNING_CONCAT_STATE)
+
+
+def run_count_trigger(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                      every: int = 3) -> None:
+    """Per word, emit the running count at every ``every``-th occurrence; counts never reset."""
+    from tideline.operators.text import tokenize
+
+    tokens = tokenize(read_stream(spark, input_path, WORD_LINES)).withColumnRenamed("token", "word")
+    out = tokens.groupBy("word").applyInPandasWithState(
+        st.count_trigger_state(every), st.COUNT_TRIGGER_OUTPUT, st.COUNT_TRIGGER_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+         checkpoint)
+
+
+def run_pair_join(spark: SparkSession, input_path: str, output_path: str,
+                  checkpoint: str) -> None:
+    """Pair carts and buys of each user and product one to one as rows arrive.
+
+    Waiting rows stay in the state store across restarts; increments must
+    arrive in seq order.
+    """
+    rows = (read_stream(spark, input_path, BEHAVIOR_ROWS)
+            .filter(F.col("behavior").isin("cart", "buy") & F.col("product_id").isNotNull())
+            .select("user_id", "product_id", "seq", "behavior"))
+    out = rows.groupBy("user_id", "product_id").applyInPandasWithState(
+        st.pair_carts_state, st.CART_PAIR_OUTPUT, st.CART_PAIR_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
+         checkpoint)
+
+
+def keyed_process_stream(stream: DataFrame, keys: list[str], process, output_schema: str,
+                         state_schema: str, timeout: str = GroupStateTimeout.NoTimeout
+                         ) -> DataFrame:
+    """Run caller per-key logic with state, and optionally timers, over a stream.
+
+    ``process(key, chunks, state)`` follows ``applyInPandasWithState``: it
+    may read and update ``state``, and with ``timeout`` set to
+    ``GroupStateTimeout.EventTimeTimeout`` (the stream needs a watermark) or
+    ``ProcessingTimeTimeout`` it may set a timer with
+    ``state.setTimeoutTimestamp`` or ``state.setTimeoutDuration``; it is
+    called again with ``state.hasTimedOut`` when the timer fires.  For two
+    inputs, union them first with a column naming the side.
+    """
+    return stream.groupBy(*keys).applyInPandasWithState(
+        process, output_schema, state_schema, "append", timeout)
