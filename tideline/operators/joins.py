@@ -26,10 +26,11 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     """Join each fact row to its dimension row, keeping every fact row.
 
     ``dim`` must hold at most one row per key.  It is broadcast only after a
-    row count proves it small; larger dimensions use a shuffled join.
+    row count proves it small; larger dimensions use a shuffled join.  The
+    count stops at the bound, so a large dimension is not counted in full.
     """
-    rows = dim.count()
-    side = F.broadcast(dim) if rows <= max_broadcast_rows else dim
+    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    side = F.broadcast(dim) if small else dim
     return fact.join(side, key, how)
 
 
