@@ -35,3 +35,17 @@ def test_order_lines(spark):
     assert [(r.reason, r.order_id, r.time_stamp, r.address) for r in deliveries] == [
         (None, 7, "noon", "1 Road"), ("bad_number", None, None, None), (None, 8, "", "addr"),
         ("too_few_fields", None, None, None)]
+
+
+def test_lines_round_trip_exactly(spark, tmp_path):
+    from tideline.sources.lines import read_lines, write_lines
+
+    # Made-up raw lines with a carriage return, spaces, an empty line and non-ASCII text.
+    rows = [(0, "a/b=1.csv", "1,2,3,pv,5\r"), (1, "a/b=1.csv", ""), (2, "c.csv", "  x  "),
+            (3, "c.csv", "数据,ü"), (4, "a/b=1.csv", "last")]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, value string")
+    path = str(tmp_path / "lines")
+    write_lines(df, path, group="file_name", order="line_id")
+    back = sorted(tuple(r) for r in read_lines(spark, path, group="file_name")
+                  .select("file_name", "value").collect())
+    assert back == sorted((f, v) for _, f, v in rows)

@@ -271,7 +271,7 @@ def session_count(spark: SparkSession, folder: str) -> DataFrame:
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw lines as text, one folder per source file, and read them back."""
     path = scratch_path(spark, "behavior_text")
-    write_lines(table(spark, folder, "behavior_lines"), path, group="file_name")
+    write_lines(table(spark, folder, "behavior_lines"), path, group="file_name", order="line_id")
     return read_lines(spark, path, group="file_name").select("file_name", "value")
 
 

@@ -7,16 +7,27 @@ returns and other characters inside a value survive the round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINE_SEP = "\n"
 
 
 def write_lines(df: DataFrame, path: str, value: str = "value", group: str | None = None,
-                mode: str = "errorifexists") -> None:
-    """Write ``value`` as one line per row, one folder per ``group`` value."""
-    cols = [value] + ([group] if group else [])
-    writer = df.select(*cols).withColumnRenamed(value, "value").write.mode(mode) \
-        .option("lineSep", LINE_SEP)
+                order: str | None = None, mode: str = "errorifexists") -> None:
+    """Write ``value`` as one line per row, one folder per ``group`` value.
+
+    With ``order``, rows are range-partitioned by ``(group, order)`` and
+    written in that order: each task covers a contiguous run of groups, so
+    it writes to few folders, and a large group is split over several tasks
+    instead of one.
+    """
+    cols = [value] + ([group] if group else []) + ([order] if order else [])
+    rows = df.select(*cols)
+    if group and order:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(parts, group, order).sortWithinPartitions(group, order)
+    rows = rows.select(F.col(value).alias("value"), *([group] if group else []))
+    writer = rows.write.mode(mode).option("lineSep", LINE_SEP)
     if group:
         writer = writer.partitionBy(group)
     writer.text(path)
