@@ -296,3 +296,41 @@ def test_keyed_process_stream_fires_event_time_timers(spark, tmp_path):
                   .option("path", root + "/out"), root + "/ckpt")
     got = sorted(tuple(r) for r in spark.read.parquet(root + "/out").collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_hot_products_per_line_stream_equals_batch_for_any_batching(spark, tmp_path):
+    import random
+
+    from tideline.plans.behavior import hot_products_late_aware
+    from tideline.sources.ingest import BEHAVIOR, accepted_rows, parse_lines
+
+    root = str(tmp_path)
+    schema = "line_id long, file_name string, value string"
+    base = 1_800_000_000 - 1_800_000_000 % 3600
+    rnd = random.Random(3)
+    # Made-up lines: mostly in time order, some late by minutes, a few rejected,
+    # and a last line far ahead that closes every earlier window.
+    lines, t = [], 0
+    for i in range(40):
+        t += rnd.randint(0, 120)
+        late = rnd.randint(200, 900) if rnd.random() < 0.2 else 0
+        behavior = rnd.choice(["pv", "pv", "pv", "cart"])
+        value = f"1,{rnd.randint(1, 4)},1,{behavior},{base + t - late}"
+        lines.append((i, "f", value if rnd.random() > 0.05 else "bad,line"))
+    lines.append((40, "f", f"1,9,1,pv,{base + 100_000}"))
+    start = 0
+    while start < len(lines):
+        size = rnd.randint(1, 9)
+        _write_increment(spark, lines[start:start + size], schema, root + "/in", start)
+        jobs.run_hot_products_per_line(spark, root + "/in/*", root + "/out", root + "/ckpt")
+        start += size
+    got = sorted((r.window_end, r.rank, r.product_id, r.views)
+                 for r in spark.read.parquet(root + "/out/rankings").collect())
+    parsed = parse_lines(spark.createDataFrame(lines, schema), BEHAVIOR, keep=["line_id"])
+    accepted = accepted_rows(parsed, ["line_id", "user_id", "product_id", "category_id",
+                                      "behavior", "timestamp"])
+    closed_before = (base + 100_000 - 10) * 1000
+    want = sorted((r.window_end, r.rank, r.product_id, r.views)
+                  for r in hot_products_late_aware(accepted).collect()
+                  if r.window_end <= closed_before)
+    assert got == want and len(got) > 20

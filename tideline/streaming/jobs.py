@@ -17,6 +17,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tideline.functions.text import full_match
 from tideline.operators.ranking import top_n
 from tideline.operators.text import count_words, keep_matching, tokenize
+from tideline.plans.behavior import (
+    late_windows,
+    rank_windows,
+    typed_views,
+    views_per_window,
+    with_prior_max,
+)
 from tideline.session import prepare
 from tideline.sources.dimension import latest_by_key
 from tideline.sources.ingest import BEHAVIOR, ORDER_DELIVERY, ORDER_ITEM, parse_lines
@@ -491,3 +498,75 @@ def keyed_process_stream(stream: DataFrame, keys: list[str], process, output_sch
     """
     return stream.groupBy(*keys).applyInPandasWithState(
         process, output_schema, state_schema, "append", timeout)
+
+
+# ------------------------------------------------------------- per-line watermark
+
+def run_hot_products_per_line(spark: SparkSession, lines_path: str, output_dir: str,
+                              checkpoint: str, n: int = 3, delay_seconds: int = 10) -> None:
+    """Hot products over arriving raw lines with the watermark applied line by line.
+
+    A line counts in a window only if the window ends after the largest
+    accepted event time of the lines before it, minus the delay; this holds
+    whatever the micro-batch sizes.  Each micro-batch:
+
+    1. parses its lines (rejects to ``quarantine/batch_id=<id>``);
+    2. takes each line's high mark from a blocked scan over the batch in line
+       order, combined with the mark carried from earlier batches;
+    3. counts views per product and window, skipping windows already closed
+       for the line, and adds the counts of the still-open windows saved by
+       the previous batch;
+    4. ranks the windows that the batch's new mark closes and writes them to
+       ``rankings/batch_id=<id>``; saves the open windows and the new mark as
+       the batch's snapshot under ``state``.
+
+    Every output is keyed by the batch id and each batch starts from the
+    snapshot of the batch before it, so a replayed batch rewrites the same
+    rows.  Increments must arrive in line order.
+    """
+    prepare(spark)
+    open_path = os.path.join(output_dir, "state", "open")
+    mark_path = os.path.join(output_dir, "state", "mark")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        parsed = parse_lines(batch, BEHAVIOR, keep=["line_id", "file_name"]).persist()
+        try:
+            batch_partition_writer(os.path.join(output_dir, "quarantine"))(
+                parsed.filter(F.col("outcome") == "rejected")
+                .select("line_id", "file_name", "value", "reason"), batch_id)
+            accepted = parsed.filter(F.col("outcome") == "accepted").select(
+                "line_id", "product_id", "behavior", "timestamp")
+            previous_mark = latest_snapshot(session, mark_path, before=batch_id)
+            mark = previous_mark.first()["mark"] if previous_mark is not None else None
+            marked = with_prior_max(accepted, "line_id", "timestamp", "_in_batch").withColumn(
+                "prior_max", F.greatest(F.col("_in_batch"), F.lit(mark).cast("long")))
+            counts = views_per_window(typed_views(marked),
+                                      late_windows=late_windows("timestamp", "prior_max",
+                                                                delay_seconds=delay_seconds))
+            previous_open = latest_snapshot(session, open_path, before=batch_id)
+            if previous_open is not None:
+                counts = counts.unionByName(previous_open)
+            merged = counts.groupBy("product_id", "window_end").agg(
+                F.sum("views").alias("views")).persist()
+            try:
+                batch_max = accepted.agg(F.max("timestamp").alias("m")).first()["m"]
+                new_mark = max(v for v in (mark, batch_max) if v is not None) \
+                    if (mark is not None or batch_max is not None) else None
+                if new_mark is None:
+                    closed = F.lit(False)
+                else:
+                    closed = F.col("window_end") <= (new_mark - delay_seconds) * 1000
+                batch_partition_writer(os.path.join(output_dir, "rankings"))(
+                    rank_windows(merged.filter(closed), n), batch_id)
+                merged.filter(~closed).write.mode("overwrite").parquet(
+                    os.path.join(open_path, f"version={batch_id:012d}"))
+                session.createDataFrame([(new_mark,)], "mark long").write.mode("overwrite") \
+                    .parquet(os.path.join(mark_path, f"version={batch_id:012d}"))
+            finally:
+                merged.unpersist()
+        finally:
+            parsed.unpersist()
+
+    lines = read_stream(spark, lines_path, BEHAVIOR_LINES)
+    run_available(lines.writeStream.foreachBatch(process), checkpoint)
