@@ -334,3 +334,34 @@ def test_hot_products_per_line_stream_equals_batch_for_any_batching(spark, tmp_p
                   for r in hot_products_late_aware(accepted).collect()
                   if r.window_end <= closed_before)
     assert got == want and len(got) > 20
+
+
+def test_numbered_batches_stream_equals_batch_for_any_batching(spark, tmp_path):
+    import random
+
+    from tideline.operators.ordered import batch_rows
+
+    root = str(tmp_path)
+    schema = "seq long, key long, value long"
+    rnd = random.Random(5)
+    rows = []
+    for i in range(23):
+        row = (i * 10, rnd.randint(1, 3), rnd.choice([None, rnd.randint(-9, 9)]))
+        rows.append(row)
+        if rnd.random() < 0.15:
+            rows.append(row)  # a replay follows its original
+    start = 0
+    while start < len(rows):
+        size = rnd.randint(1, 5)
+        # Replays stay with their original in one increment.
+        while start + size < len(rows) and rows[start + size][0] == rows[start + size - 1][0]:
+            size += 1
+        _write_increment(spark, rows[start:start + size], schema, root + "/in", start)
+        jobs.run_numbered_batches(spark, root + "/in/*", root + "/out", root + "/ckpt")
+        start += size
+    got = sorted((r.batch_no, [tuple(b) for b in r.batch])
+                 for r in spark.read.parquet(root + "/out/batches").collect())
+    want = sorted((r.batch_no, [tuple(b) for b in r.batch]) for r in
+                  batch_rows(spark.createDataFrame(rows, schema), "seq", 2,
+                             ["seq", "key", "value"]).collect())
+    assert got == want and len(got) == len(rows) // 2

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tideline.functions.text import full_match
+from tideline.operators.ordered import running_count
 from tideline.operators.ranking import top_n
 from tideline.operators.text import count_words, keep_matching, tokenize
 from tideline.plans.behavior import (
@@ -570,3 +571,58 @@ def run_hot_products_per_line(spark: SparkSession, lines_path: str, output_dir:
 
     lines = read_stream(spark, lines_path, BEHAVIOR_LINES)
     run_available(lines.writeStream.foreachBatch(process), checkpoint)
+
+
+# ------------------------------------------------------------- numbered batches
+
+def run_numbered_batches(spark: SparkSession, input_path: str, output_dir: str,
+                         checkpoint: str, size: int = 2) -> None:
+    """Deliver keyed values in batches of ``size`` rows in global seq order.
+
+    Each micro-batch numbers its rows with a distributed ordered scan,
+    continuing from the count carried by the previous micro-batch, and adds
+    the rows of the unfinished batch it left.  Full batches go to
+    ``batches/batch_id=<id>``; the rows of the new unfinished batch and the
+    count are saved as this micro-batch's snapshot under ``state``, so a
+    replayed micro-batch rewrites the same output.  Increments must arrive in
+    seq order.
+    """
+    prepare(spark)
+    pending_path = os.path.join(output_dir, "state", "pending")
+    count_path = os.path.join(output_dir, "state", "count")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        previous = latest_snapshot(session, count_path, before=batch_id)
+        seen = previous.first()["rows"] if previous is not None else 0
+        rows = batch.select("seq", "key", "value").persist()
+        try:
+            numbered = running_count(rows, [], [F.col("seq")], F.col("seq"), "_n").select(
+                "seq", "key", "value", (F.col("_n") + F.lit(seen)).alias("pos"))
+            pending = latest_snapshot(session, pending_path, before=batch_id)
+            if pending is not None:
+                numbered = numbered.unionByName(pending)
+            batch_no = (F.floor((F.col("pos") - 1) / size) + 1).cast("long")
+            grouped = numbered.groupBy(batch_no.alias("batch_no")).agg(
+                F.array_sort(F.collect_list(F.struct(
+                    "pos", F.struct("seq", "key", "value").alias("row")))).alias("_rows"))
+            out = grouped.select("batch_no", F.transform("_rows", lambda x: x["row"]).alias("batch"),
+                                 F.transform("_rows", lambda x: x["pos"]).alias("_pos")).persist()
+            try:
+                batch_partition_writer(os.path.join(output_dir, "batches"))(
+                    out.filter(F.size("batch") == size).select("batch_no", "batch"), batch_id)
+                unfinished = out.filter(F.size("batch") < size).select(
+                    F.explode(F.arrays_zip("batch", "_pos")).alias("r")).select(
+                    "r.batch.seq", "r.batch.key", "r.batch.value", F.col("r._pos").alias("pos"))
+                unfinished.write.mode("overwrite").parquet(
+                    os.path.join(pending_path, f"version={batch_id:012d}"))
+                total = seen + rows.count()
+                session.createDataFrame([(total,)], "rows long").write.mode("overwrite") \
+                    .parquet(os.path.join(count_path, f"version={batch_id:012d}"))
+            finally:
+                out.unpersist()
+        finally:
+            rows.unpersist()
+
+    values = read_stream(spark, input_path, KEYED_VALUES)
+    run_available(values.writeStream.foreachBatch(process), checkpoint)
