@@ -49,3 +49,51 @@ def test_lines_round_trip_exactly(spark, tmp_path):
     back = sorted(tuple(r) for r in read_lines(spark, path, group="file_name")
                   .select("file_name", "value").collect())
     assert back == sorted((f, v) for _, f, v in rows)
+
+
+def test_regex_acceptance_agrees_with_field_checks(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tideline.sources.ingest import BEHAVIOR, ORDER_DELIVERY, ORDER_ITEM, parse_lines
+
+    rnd = random.Random(11)
+    pieces = ["1", "23", "-4", "+5", "9223372036854775807", "9223372036854775808", "x", "pv",
+              "", " ", "\r", "\n", "1.5", ".5", "2e3", " 7 ", ",", ",,", "a,b", "0"]
+    lines = ["", ",", ",,,,,", "1,2,3,pv,5", "1,2,3,pv,5,,", "1,2,3,,5", "7,noon,", "7,noon,,x",
+             "7,,addr", "7,pen, 2 ", "7,pen,2,"]
+    for _ in range(400):
+        lines.append(",".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 7))))
+    df = spark.createDataFrame(list(enumerate(lines)), "seq long, value string")
+    for schema in (BEHAVIOR, ORDER_ITEM, ORDER_DELIVERY):
+        parsed = parse_lines(df, schema, keep=["seq"])
+        # Rejected exactly when the field-by-field rules give a reason.
+        rows = parsed.select("outcome", "reason").collect()
+        assert all((r.outcome == "accepted") == (r.reason is None) for r in rows)
+        # The accepted rows equal a model of the rules in Python.
+        got = {r.seq for r in parsed.filter(F.col("outcome") == "accepted").collect()}
+        want = {i for i, v in enumerate(lines) if _model_accepts(v, schema)}
+        assert got == want
+
+
+def _model_accepts(value, schema):
+    import re
+
+    if value == "":
+        return False
+    fields = value.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < schema.min_fields:
+        return False
+    for f in schema.fields:
+        text = fields[f.position - 1]
+        if f.kind == "long":
+            if not re.fullmatch(r"[+-]?[0-9]+", text) or not -2**63 <= int(text) < 2**63:
+                return False
+        if f.kind == "double":
+            core = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+            if not re.fullmatch(r"[\x00-\x20]*" + core + r"[\x00-\x20]*", text):
+                return False
+    return True

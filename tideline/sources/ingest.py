@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.text import is_decimal, is_int64, split_fields, to_double
+from tideline.functions.text import DECIMAL_CORE, is_decimal, is_int64, split_fields, to_double
 
 BLANK = "blank"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -77,6 +77,38 @@ def _typed(text: Column, kind: str) -> tuple[Column, Column | None]:
     return text, None
 
 
+# Whole-field patterns per kind; none of them matches a comma.
+FIELD_PATTERNS = {
+    "long": r"[+-]?[0-9]+",
+    "int": r"[+-]?[0-9]+",
+    "double": r"[\x00-\x20]*" + DECIMAL_CORE + r"[\x00-\x20]*",
+    "text": r"[^,]*",
+}
+
+# 19 digits in a row: the only way a well-formed integer field can overflow.
+LONG_DIGIT_RUN = r"[0-9]{19}"
+
+
+def accept_pattern(schema: LineSchema) -> str:
+    """One regex over the whole line that holds exactly when the fields are well formed.
+
+    Fields are matched in order up to the last declared position; anything
+    after it is ignored.  When that last field may be empty, a lookahead
+    requires some non-comma character from there on, since trailing empty
+    fields do not count.  The 64-bit range of integers is checked apart.
+    """
+    by_position = {f.position: f for f in schema.fields}
+    parts = []
+    for position in range(1, schema.min_fields + 1):
+        field = by_position.get(position)
+        kind = field.kind if field else "text"
+        pattern = FIELD_PATTERNS[kind]
+        if position == schema.min_fields and kind == "text":
+            pattern = r"(?=.*[^,])" + pattern
+        parts.append(pattern)
+    return r"(?s)\A" + ",".join(parts) + r"(?:,.*)?\z"
+
+
 def parse_lines(df: DataFrame, schema: LineSchema, value_col: str = "value",
                 keep: list[str] | None = None) -> DataFrame:
     """Parse every row of ``df``; adds the typed fields, ``reason`` and ``outcome``.
@@ -87,7 +119,11 @@ def parse_lines(df: DataFrame, schema: LineSchema, value_col: str = "value",
     The line is split once into its own column and the fields are taken from
     it in a later projection; Catalyst keeps a projected value that later
     expressions use several times instead of repeating it, so the split runs
-    once per line.
+    once per line.  Whether a line is accepted is decided by one regex over
+    the raw line (:func:`accept_pattern`), so a filter on ``outcome`` that
+    Catalyst pushes below the projections stays cheap; the field-by-field
+    checks run for the reason of rejected lines and for integers of 19 or
+    more digits.
     """
     keep = list(keep or [])
     line = F.col(value_col)
@@ -109,8 +145,13 @@ def parse_lines(df: DataFrame, schema: LineSchema, value_col: str = "value",
         .when(F.col("_n") < schema.min_fields, F.lit(TOO_FEW_FIELDS))
         .when(~numbers_ok, F.lit(BAD_NUMBER))
     )
-    checked = fields.select(*keep, "_line", reason.alias("reason"), *typed)
-    accepted = F.col("reason").isNull()
+    line = F.col("_line")
+    well_formed = (line != "") & line.rlike(accept_pattern(schema))
+    if checks:
+        well_formed = well_formed & (~line.rlike(LONG_DIGIT_RUN) | numbers_ok)
+    checked = fields.select(*keep, "_line", well_formed.alias("_ok"),
+                            F.when(~well_formed, reason).alias("reason"), *typed)
+    accepted = F.col("_ok")
     return checked.select(
         *keep,
         F.col("_line").alias(value_col),
