@@ -67,7 +67,7 @@ def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_with_setup(spark: SparkSession, folder: str,
-                   max_lookup_rows: int = 5_000_000) -> DataFrame:
+                   max_lookup_rows: int = 1_000_000) -> DataFrame:
     """Scores with student names from a roster file loaded once per task.
 
     The latest roster is written to shared storage; each task reads it once
@@ -184,6 +184,11 @@ def processing_time_window(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("w.end").alias("window_end"), "rows"))
 
 
+# Files per micro-batch when a table is delivered through a sink, so that a
+# large table arrives as several bounded batches.
+SINK_FILES_PER_BATCH = 256
+
+
 def custom_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the keyed values through a caller sink, twice, with no duplicates.
 
@@ -200,7 +205,7 @@ def custom_sink(spark: SparkSession, folder: str) -> DataFrame:
     # A glob naming the one table file: the file source takes its folder as
     # the base only for globbed paths.
     stream = read_stream(spark, os.path.join(folder, "keyed_values.parquet*"),
-                         "seq long, key long, value long")
+                         "seq long, key long, value long", max_files=SINK_FILES_PER_BATCH)
     for _ in range(2):
         q = (stream.writeStream.foreachBatch(udf.deliver_batches(sink, os.path.join(root, "ledger")))
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
