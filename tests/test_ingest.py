@@ -54,9 +54,14 @@ def test_lines_round_trip_exactly(spark, tmp_path):
 def test_regex_acceptance_agrees_with_field_checks(spark):
     import random
 
-    from pyspark.sql import functions as F
-
-    from tideline.sources.ingest import BEHAVIOR, ORDER_DELIVERY, ORDER_ITEM, parse_lines
+    from tideline.sources.ingest import (
+        BEHAVIOR,
+        ORDER_DELIVERY,
+        ORDER_ITEM,
+        accepted_rows,
+        parse_lines,
+        rejected_rows,
+    )
 
     rnd = random.Random(11)
     pieces = ["1", "23", "-4", "+5", "9223372036854775807", "9223372036854775808", "x", "pv",
@@ -72,9 +77,11 @@ def test_regex_acceptance_agrees_with_field_checks(spark):
         rows = parsed.select("outcome", "reason").collect()
         assert all((r.outcome == "accepted") == (r.reason is None) for r in rows)
         # The accepted rows equal a model of the rules in Python.
-        got = {r.seq for r in parsed.filter(F.col("outcome") == "accepted").collect()}
+        got = {r.seq for r in accepted_rows(parsed, ["seq"]).collect()}
         want = {i for i, v in enumerate(lines) if _model_accepts(v, schema)}
         assert got == want
+        rejected = {r.seq for r in rejected_rows(parsed, ["seq"]).collect()}
+        assert rejected == set(range(len(lines))) - want
 
 
 def _model_accepts(value, schema):

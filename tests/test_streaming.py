@@ -365,3 +365,25 @@ def test_numbered_batches_stream_equals_batch_for_any_batching(spark, tmp_path):
                   batch_rows(spark.createDataFrame(rows, schema), "seq", 2,
                              ["seq", "key", "value"]).collect())
     assert got == want and len(got) == len(rows) // 2
+
+
+def test_upserted_totals_equal_batch(spark, tmp_path):
+    root = str(tmp_path)
+    values = "seq long, key long, value long"
+    _write_increment(spark, [(1, 1, 3), (2, 2, None)], values, root + "/kv", 0)
+    jobs.run_keyed_sum(spark, root + "/kv/*", root + "/sum", root + "/ck_sum")
+    _write_increment(spark, [(3, 1, 4), (4, 3, -2)], values, root + "/kv", 1)
+    jobs.run_keyed_sum(spark, root + "/kv/*", root + "/sum", root + "/ck_sum")
+    got = sorted(tuple(r) for r in jobs.latest_values(spark, root + "/sum", ["key"]).collect())
+    assert got == [(1, 7), (2, None), (3, -2)]
+
+    rows = "seq long, user_id long, product_id long, category_id long, behavior string, " \
+           "timestamp long"
+    _write_increment(spark, [(1, 1, 7, 1, "pv", 1), (2, 1, 7, 1, "PV", 2)], rows, root + "/ub", 0)
+    jobs.run_product_view_totals(spark, root + "/ub/*", root + "/views", root + "/ck_views")
+    _write_increment(spark, [(3, 2, 7, 1, "pv", 3), (4, 2, None, 1, "pv", 4),
+                             (5, 2, 8, 1, "pv", 5)], rows, root + "/ub", 1)
+    jobs.run_product_view_totals(spark, root + "/ub/*", root + "/views", root + "/ck_views")
+    got = sorted(tuple(r) for r in jobs.latest_values(spark, root + "/views", ["product_id"])
+                 .collect())
+    assert got == [(7, 2), (8, 1)]

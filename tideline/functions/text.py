@@ -49,10 +49,6 @@ def is_int64(text: Column) -> Column:
     return F.coalesce(text.rlike(INT_PATTERN) & text.try_cast("bigint").isNotNull(), F.lit(False))
 
 
-def to_int64(text: Column) -> Column:
-    return F.when(is_int64(text), text.try_cast("bigint"))
-
-
 def is_decimal(text: Column) -> Column:
     """True when ``text`` is a decimal number, white space around it allowed."""
     return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))

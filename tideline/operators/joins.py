@@ -17,10 +17,6 @@ from tideline.operators.sessions import with_sessions
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def _prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns if c not in keep], *keep)
-
-
 def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join each fact row to its dimension row, keeping every fact row.

@@ -24,10 +24,6 @@ def duration_micros(duration: str) -> int:
     return int(amount) * MICROS[unit]
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def tumbling(df: DataFrame, time_col: str, size: str, keys: list[str],
              aggs: list[Column]) -> DataFrame:
     """Aggregate per key and tumbling window; adds ``window_start``/``window_end``."""
@@ -46,8 +42,8 @@ def pane_sums(df: DataFrame, time_micros: Column, keys: list[str], values: dict[
     microseconds) and the sums, one row per key and window with rows.
 
     ``with_late_offset`` optionally gives, per row, how many of the row's
-    windows (those closing first) must not count it; the pane aggregate is then also
-    keyed by that number so late rows still combine map-side.
+    windows (those closing first) must not count it; the pane aggregate is
+    then also keyed by that number so late rows still combine map-side.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:

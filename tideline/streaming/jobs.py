@@ -35,6 +35,8 @@ BEHAVIOR_LINES = "line_id long, file_name string, value string"
 FEED_LINES = "seq long, value string"
 STUDENTS = "line_no long, student_id int, name string, age int"
 KEYED_VALUES = "seq long, key long, value long"
+BEHAVIOR_ROWS = ("seq long, user_id long, product_id long, category_id long, "
+                 "behavior string, timestamp long")
 
 
 def read_stream(spark: SparkSession, path: str, schema: str,
@@ -70,10 +72,6 @@ def batch_partition_writer(path: str, fmt: str = "parquet"):
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 # ------------------------------------------------------------- lines
 
 def run_line_stream(spark: SparkSession, input_path: str, output_path: str,
@@ -121,6 +119,15 @@ def run_keyed_sum(spark: SparkSession, input_path: str, output_path: str,
                            checkpoint)
 
 
+def run_product_view_totals(spark: SparkSession, input_path: str, output_path: str,
+                            checkpoint: str) -> None:
+    """Streaming page views per product over arriving behaviour-log files."""
+    rows = read_stream(spark, input_path, BEHAVIOR_ROWS)
+    views = rows.filter((F.col("behavior") == "pv") & F.col("product_id").isNotNull())
+    run_upserted_aggregate(views, ["product_id"], [F.count(F.lit(1)).alias("views")],
+                           output_path, checkpoint)
+
+
 # ------------------------------------------------------------- roster
 
 def merge_roster_batch(table_path: str):
@@ -389,10 +396,6 @@ def run_late_data_report(spark: SparkSession, input_path: str, output_path: str,
 
 # ------------------------------------------------------------- stream-stream joins
 
-BEHAVIOR_ROWS = ("seq long, user_id long, product_id long, category_id long, "
-                 "behavior string, timestamp long")
-
-
 def _behavior_side(spark: SparkSession, path: str, behavior: str, prefix: str,
                    delay: str) -> DataFrame:
     rows = (read_stream(spark, path, BEHAVIOR_ROWS)
