@@ -38,7 +38,7 @@ def test_reference_examples(spark, block):
 
 def test_batches_and_triggers(spark):
     df = spark.createDataFrame([(1, "Spark", 3), (2, "Hadoop", 5), (3, "Hadoop", 7),
-                                (4, "Spark", 4), (5, "Flink", 1)], "seq long, name string, v long")
+                                (4, "Spark", 4), (5, "Hive", 1)], "seq long, name string, v long")
     got = [(r.batch_no, [(b.name, b.v) for b in r.batch])
            for r in batch_rows(df, "seq", 2, ["name", "v"], rows_per_block=1)
            .orderBy("batch_no").collect()]

@@ -146,7 +146,7 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str],
     ``(output rows, new state)``.  Rows are hash partitioned by key and
     sorted inside each partition, and the function sees them as a stream of
     Arrow batches, so memory holds one batch and the state, never a whole
-    key.  The streaming form of the same contract is ``applyInPandasWithState``.
+    key.  The streaming form of the same interface is ``applyInPandasWithState``.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
