@@ -115,3 +115,11 @@ def test_scan_matches_brute_force(spark, seed, block):
             want.append((k, seq, v, i + 1, s, m, mine[i - 1][1] if i else None,
                          max(earlier) if earlier else None))
     assert got == sorted(want)
+
+
+def test_scan_keeps_rows_with_null_order(spark):
+    df = spark.createDataFrame([(1, None, 5), (1, 10, 1), (1, 20, 2)], "k long, seq long, v long")
+    got = sorted((r.seq is None, r.n) for r in
+                 ordered_scan(df, ["k"], [F.col("seq")], F.col("seq"), count="n",
+                              rows_per_block=1).collect())
+    assert got == [(False, 2), (False, 3), (True, 1)]

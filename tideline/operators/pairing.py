@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds
+from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds, block_of
 
 
 def _with_offsets(tagged: DataFrame, keys: list[str], order: str, side: str, payload: str,
@@ -33,7 +33,7 @@ def _with_offsets(tagged: DataFrame, keys: list[str], order: str, side: str, pay
     """
     bounds = block_bounds(tagged, F.col(order), rows_per_block)
     base = tagged.withColumn(
-        BLOCK, F.floor((F.col(order) - F.lit(bounds.low)) / F.lit(bounds.width)).cast("long"))
+        BLOCK, block_of(F.col(order), bounds))
     w = Window.partitionBy(*keys, BLOCK).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stepped = base.select("*", F.row_number().over(w).alias("_l_n"),

@@ -55,6 +55,12 @@ def block_bounds(df: DataFrame, block_on: Column, rows_per_block: int = ROWS_PER
     return Bounds(lo, width)
 
 
+def block_of(block_on: Column, bounds: Bounds) -> Column:
+    """The block of each row; a null order value falls in block -1, first."""
+    block = F.floor((block_on - F.lit(bounds.low)) / F.lit(bounds.width)).cast("long")
+    return F.coalesce(block, F.lit(-1).cast("long"))
+
+
 def _combine_sum(before: Column, local: Column) -> Column:
     return (F.when(before.isNull(), local).when(local.isNull(), before)
             .otherwise(before + local))
@@ -92,8 +98,7 @@ def ordered_scan(
     previous, strict_maxes = previous or {}, strict_maxes or {}
     if bounds is None:
         bounds = block_bounds(df, block_on, rows_per_block)
-    base = df.withColumn(BLOCK, F.floor((block_on - F.lit(bounds.low)) / F.lit(bounds.width))
-                         .cast("long"))
+    base = df.withColumn(BLOCK, block_of(block_on, bounds))
     block_key = [*keys, BLOCK]
     w = Window.partitionBy(*block_key).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

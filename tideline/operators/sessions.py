@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds
+from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds, block_of
 
 
 def session_starts(points: DataFrame, keys: list[str], t: str, gap: int,
@@ -27,7 +27,7 @@ def session_starts(points: DataFrame, keys: list[str], t: str, gap: int,
     """
     bounds = block_bounds(points, F.col(t), rows_per_block)
     base = points.withColumn(
-        BLOCK, F.floor((F.col(t) - F.lit(bounds.low)) / F.lit(bounds.width)).cast("long"))
+        BLOCK, block_of(F.col(t), bounds))
     w = Window.partitionBy(*keys, BLOCK).orderBy(t)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stepped = base.withColumn("_l_prev", F.lag(t).over(w))
