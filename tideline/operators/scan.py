@@ -119,6 +119,9 @@ def ordered_scan(
         ordered = F.array_sort(F.collect_list(F.struct(order_struct.alias("o"), e.alias("v"))))
         return F.transform(ordered, lambda x: x["v"])
 
+    # The summary reads the input again with a map-side partial aggregate: a
+    # second scan of a few columns and a tiny shuffle cost less than sorting
+    # and windowing the full rows a second time.
     summary = base.groupBy(*block_key).agg(
         F.count(F.lit(1)).alias("_b_n"),
         *[F.sum(e).alias(f"_b_s_{n}") for n, e in sums.items()],
