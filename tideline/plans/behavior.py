@@ -219,6 +219,22 @@ def late_data_drop(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.timestamp_seconds("_start").alias("window_start"), "kept", "dropped"))
 
 
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The behaviour rows a 10 s watermark drops, read in seq order, with the mark they missed.
+
+    A row is dropped when its 10 s window ended at or before the largest
+    earlier time minus the delay; ``high_mark`` is that largest earlier time.
+    """
+    prepare(spark)
+    rows = table(spark, folder, "user_behavior").filter(F.col("timestamp").isNotNull())
+    marked = with_prior_max(rows, "seq", "timestamp", "high_mark")
+    start = (F.floor(F.col("timestamp") / LATE_WINDOW_SECONDS) * LATE_WINDOW_SECONDS).cast("long")
+    late = start + LATE_WINDOW_SECONDS <= F.col("high_mark") - WATERMARK_DELAY_SECONDS
+    return marked.filter(late).select(
+        "seq", "user_id", "behavior", "timestamp",
+        F.timestamp_seconds(start).alias("window_start"), "high_mark")
+
+
 def late_windows(t_seconds: str, prior_max: str, slide: str = HOT_SLIDE, size: str = HOT_WINDOW,
                  delay_seconds: int = WATERMARK_DELAY_SECONDS):
     """How many of a row's sliding windows had closed when it arrived.

@@ -25,6 +25,7 @@ QUERIES = {
     "behavior_rejects": behavior.behavior_rejects,
     "union_all": behavior.union_all,
     "late_data_drop": behavior.late_data_drop,
+    "late_rows": behavior.late_rows,
     "session_count": behavior.session_count,
     "text_scan": behavior.text_scan,
     "conversion_funnel": behavior.conversion_funnel,
