@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tideline.operators import udf
 from tideline.plans.roster import latest_students
 from tideline.session import prepare, scratch_path, table
-from tideline.streaming.jobs import read_stream
+from tideline.streaming.io import read_stream
 
 
 # ------------------------------------------------------------- scalar maps

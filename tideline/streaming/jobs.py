@@ -27,6 +27,13 @@ from tideline.plans.behavior import (
 )
 from tideline.session import prepare
 from tideline.sources.dimension import latest_by_key
+from tideline.streaming.io import (
+    batch_partition_writer,
+    latest_snapshot,
+    latest_values,
+    read_stream,
+    run_available,
+)
 from tideline.sources.ingest import BEHAVIOR, ORDER_DELIVERY, ORDER_ITEM, parse_lines
 from tideline.streaming import state as st
 
@@ -39,39 +46,6 @@ BEHAVIOR_ROWS = ("seq long, user_id long, product_id long, category_id long, "
                  "behavior string, timestamp long")
 
 
-def read_stream(spark: SparkSession, path: str, schema: str,
-                max_files: int | None = None) -> DataFrame:
-    """A stream over the Parquet files under ``path`` (a folder or glob)."""
-    prepare(spark)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
-def run_available(writer, checkpoint: str) -> None:
-    """Start ``writer`` with ``checkpoint``, process all available input, and wait."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def batch_partition_writer(path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function writing each batch to ``batch_id=<id>``.
-
-    Only the batch's own partition is replaced, so re-running a batch after a
-    failure rewrites the same rows instead of adding them twice.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").format(fmt).save(path))
-
-    return write
-
-
 # ------------------------------------------------------------- lines
 
 def run_line_stream(spark: SparkSession, input_path: str, output_path: str,
@@ -96,13 +70,6 @@ def run_upserted_aggregate(stream: DataFrame, keys: list[str], aggs: list,
          .foreachBatch(batch_partition_writer(output_path)), checkpoint)
 
 
-def latest_values(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
-    updates = spark.read.parquet(output_path)
-    columns = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    return latest_by_key(updates, keys[0], "batch_id", columns) if len(keys) == 1 else \
-        updates.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in columns])
-
-
 def run_word_count(spark: SparkSession, input_path: str, output_path: str,
                    checkpoint: str) -> None:
     """Streaming word count over arriving word-line files."""
@@ -152,27 +119,6 @@ def merge_roster_batch(table_path: str):
     return merge
 
 
-def _snapshots(spark: SparkSession, table_path: str) -> list[int]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    versions = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
-
-
-def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None):
-    versions = [v for v in _snapshots(spark, table_path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table_path, f"version={versions[-1]:012d}"))
-
-
 def run_roster_upsert(spark: SparkSession, input_path: str, table_path: str,
                       checkpoint: str) -> None:
     """Merge arriving roster lines into the stored student table."""
@@ -261,16 +207,12 @@ def run_batched_sink(spark, input_path, output_path, checkpoint, size: int = 2,
     values = read_stream(spark, input_path, KEYED_VALUES)
     sharded = values.withColumn("_shard", F.pmod(F.xxhash64("seq"), F.lit(shards)))
     out = sharded.groupBy("_shard").applyInPandasWithState(
-        batch_state(size), st.BATCH_OUTPUT, st.BATCH_STATE, "append",
+        st.batch_state(size), st.BATCH_OUTPUT, st.BATCH_STATE, "append",
         GroupStateTimeout.NoTimeout)
     run_available(out.writeStream.format("parquet").outputMode("append").option("path", output_path),
          checkpoint)
 
 
-def batch_state(size: int):
-    return st.batch_state(size)
-
-
 # ------------------------------------------------------------- hot products
 
 def run_hot_products(spark: SparkSession, lines_path: str, output_dir: str, checkpoint: str,
