@@ -11,7 +11,7 @@ WITH r AS (
   WINDOW w AS (PARTITION BY user_id, product_id ORDER BY seq)
 ), m AS (
   SELECT *, max(CASE WHEN prev_side IS NULL OR prev_side = behavior THEN pos END)
-            OVER (PARTITION BY user_id, product_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run_start
+            OVER (PARTITION BY user_id, product_id ORDER BY pos ROWS UNBOUNDED PRECEDING) AS run_start
   FROM r
 )
 SELECT user_id, product_id,
