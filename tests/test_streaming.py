@@ -83,7 +83,7 @@ def test_roster_upsert_and_line_stream(spark, tmp_path):
     for i, rows in enumerate(incs):
         _write_increment(spark, rows, schema, root + "/in", i)
         jobs.run_roster_upsert(spark, root + "/in/*", root + "/table", root + "/ckpt")
-    table = jobs.latest_snapshot(spark, root + "/table")
+    table = jobs.read_roster(spark, root + "/table")
     assert sorted(tuple(r) for r in table.collect()) == [
         (1, "", 21, 2), (2, "D", None, 4), (3, "C", 30, 3)]
 

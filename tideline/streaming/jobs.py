@@ -26,7 +26,6 @@ from tideline.plans.behavior import (
     with_prior_max,
 )
 from tideline.session import prepare
-from tideline.sources.dimension import latest_by_key
 from tideline.streaming.io import (
     batch_partition_writer,
     latest_snapshot,
@@ -97,33 +96,28 @@ def run_product_view_totals(spark: SparkSession, input_path: str, output_path: s
 
 # ------------------------------------------------------------- roster
 
-def merge_roster_batch(table_path: str):
-    """A ``foreachBatch`` function merging roster lines into a stored table.
+def run_roster_upsert(spark: SparkSession, input_path: str, table_path: str,
+                      checkpoint: str) -> None:
+    """Merge arriving roster lines into the stored student table, newer lines winning.
 
-    The table is kept as one snapshot per batch, ``version=<batch_id>``; a
-    batch merges its lines into the latest earlier snapshot (newer
-    ``line_no`` wins per ``student_id``) and writes its own snapshot, so a
-    replayed batch rewrites the same snapshot.
+    Spark's state store keeps each student's latest line (``max_by`` on
+    ``line_no``); every micro-batch writes the students it changed to its own
+    batch partition under ``table_path``.  :func:`read_roster` reads the
+    current table as the latest row per student, so storage grows with the
+    changed rows only, not with one copy of the table per micro-batch.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_snapshot(spark, table_path, before=batch_id)
-        rows = batch.select("student_id", "name", "age", "line_no")
-        if previous is not None:
-            rows = rows.unionByName(previous)
-        merged = latest_by_key(rows, "student_id", "line_no", ["name", "age", "line_no"])
-        merged.select("student_id", "name", "age", "line_no").write.mode("overwrite") \
-            .parquet(os.path.join(table_path, f"version={batch_id:012d}"))
-
-    return merge
+    lines = read_stream(spark, input_path, STUDENTS)
+    latest = F.max_by(F.struct("name", "age", "line_no"), F.col("line_no")).alias("_latest")
+    updates = lines.groupBy("student_id").agg(latest).select(
+        "student_id", "_latest.name", "_latest.age", "_latest.line_no")
+    run_available(updates.writeStream.outputMode("update")
+                  .foreachBatch(batch_partition_writer(table_path)), checkpoint)
 
 
-def run_roster_upsert(spark: SparkSession, input_path: str, table_path: str,
-                      checkpoint: str) -> None:
-    """Merge arriving roster lines into the stored student table."""
-    lines = read_stream(spark, input_path, STUDENTS)
-    run_available(lines.writeStream.foreachBatch(merge_roster_batch(table_path)), checkpoint)
+def read_roster(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored student table: one row per student from its latest line."""
+    return latest_values(spark, table_path, ["student_id"]).select(
+        "student_id", "name", "age", "line_no")
 
 
 # ------------------------------------------------------------- order pairing
