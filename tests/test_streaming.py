@@ -387,3 +387,17 @@ def test_upserted_totals_equal_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.latest_values(spark, root + "/views", ["product_id"])
                  .collect())
     assert got == [(7, 2), (8, 1)]
+
+
+def test_runs_keep_only_the_snapshots_they_may_need(spark, tmp_path):
+    import os as _os
+
+    root = str(tmp_path)
+    schema = "seq long, key long, value long"
+    for i in range(4):
+        _write_increment(spark, [(i * 2, 1, i), (i * 2 + 1, 1, -i)], schema, root + "/in", i)
+    # One file per micro-batch, so this single run makes four micro-batches.
+    jobs.run_numbered_batches(spark, root + "/in/*", root + "/out", root + "/ckpt", max_files=1)
+    pending = sorted(_os.listdir(root + "/out/state/pending"))
+    assert len([p for p in pending if p.startswith("version=")]) <= 2
+    assert spark.read.parquet(root + "/out/batches").count() == 4

@@ -70,3 +70,29 @@ def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = N
     if not versions:
         return None
     return spark.read.parquet(os.path.join(table_path, f"version={versions[-1]:012d}"))
+
+
+class RunSnapshots:
+    """Snapshot folders written by one run of a job.
+
+    When micro-batch ``k`` starts, batch ``k - 1`` is committed, so only its
+    snapshot can still be needed (to replay ``k``).  :meth:`prune` removes
+    the older snapshots that this run wrote itself; folders from earlier runs
+    are left in place.
+    """
+
+    def __init__(self) -> None:
+        self._made: list[tuple[int, str]] = []
+
+    def wrote(self, batch_id: int, path: str) -> None:
+        self._made.append((batch_id, path))
+
+    def prune(self, spark: SparkSession, batch_id: int) -> None:
+        keep = []
+        for made_for, path in self._made:
+            if made_for < batch_id - 1:
+                jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+                jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+            else:
+                keep.append((made_for, path))
+        self._made = keep

@@ -27,6 +27,7 @@ from tideline.plans.behavior import (
 )
 from tideline.session import prepare
 from tideline.streaming.io import (
+    RunSnapshots,
     batch_partition_writer,
     latest_snapshot,
     latest_values,
@@ -443,7 +444,8 @@ def keyed_process_stream(stream: DataFrame, keys: list[str], process, output_sch
 # ------------------------------------------------------------- per-line watermark
 
 def run_hot_products_per_line(spark: SparkSession, lines_path: str, output_dir: str,
-                              checkpoint: str, n: int = 3, delay_seconds: int = 10) -> None:
+                              checkpoint: str, n: int = 3, delay_seconds: int = 10,
+                              max_files: int | None = None) -> None:
     """Hot products over arriving raw lines with the watermark applied line by line.
 
     A line counts in a window only if the window ends after the largest
@@ -458,7 +460,8 @@ def run_hot_products_per_line(spark: SparkSession, lines_path: str, output_dir:
        the previous batch;
     4. ranks the windows that the batch's new mark closes and writes them to
        ``rankings/batch_id=<id>``; saves the open windows and the new mark as
-       the batch's snapshot under ``state``.
+       the batch's snapshot under ``state`` (a run removes the snapshots it
+       wrote once they can no longer be needed).
 
     Every output is keyed by the batch id and each batch starts from the
     snapshot of the batch before it, so a replayed batch rewrites the same
@@ -467,9 +470,11 @@ def run_hot_products_per_line(spark: SparkSession, lines_path: str, output_dir:
     prepare(spark)
     open_path = os.path.join(output_dir, "state", "open")
     mark_path = os.path.join(output_dir, "state", "mark")
+    snapshots = RunSnapshots()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        snapshots.prune(session, batch_id)
         parsed = parse_lines(batch, BEHAVIOR, keep=["line_id", "file_name"]).persist()
         try:
             batch_partition_writer(os.path.join(output_dir, "quarantine"))(
@@ -499,23 +504,26 @@ def run_hot_products_per_line(spark: SparkSession, lines_path: str, output_dir:
                     closed = F.col("window_end") <= (new_mark - delay_seconds) * 1000
                 batch_partition_writer(os.path.join(output_dir, "rankings"))(
                     rank_windows(merged.filter(closed), n), batch_id)
-                merged.filter(~closed).write.mode("overwrite").parquet(
-                    os.path.join(open_path, f"version={batch_id:012d}"))
+                open_version = os.path.join(open_path, f"version={batch_id:012d}")
+                mark_version = os.path.join(mark_path, f"version={batch_id:012d}")
+                merged.filter(~closed).write.mode("overwrite").parquet(open_version)
                 session.createDataFrame([(new_mark,)], "mark long").write.mode("overwrite") \
-                    .parquet(os.path.join(mark_path, f"version={batch_id:012d}"))
+                    .parquet(mark_version)
+                snapshots.wrote(batch_id, open_version)
+                snapshots.wrote(batch_id, mark_version)
             finally:
                 merged.unpersist()
         finally:
             parsed.unpersist()
 
-    lines = read_stream(spark, lines_path, BEHAVIOR_LINES)
+    lines = read_stream(spark, lines_path, BEHAVIOR_LINES, max_files)
     run_available(lines.writeStream.foreachBatch(process), checkpoint)
 
 
 # ------------------------------------------------------------- numbered batches
 
 def run_numbered_batches(spark: SparkSession, input_path: str, output_dir: str,
-                         checkpoint: str, size: int = 2) -> None:
+                         checkpoint: str, size: int = 2, max_files: int | None = None) -> None:
     """Deliver keyed values in batches of ``size`` rows in global seq order.
 
     Each micro-batch numbers its rows with a distributed ordered scan,
@@ -529,9 +537,11 @@ def run_numbered_batches(spark: SparkSession, input_path: str, output_dir: str,
     prepare(spark)
     pending_path = os.path.join(output_dir, "state", "pending")
     count_path = os.path.join(output_dir, "state", "count")
+    snapshots = RunSnapshots()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        snapshots.prune(session, batch_id)
         previous = latest_snapshot(session, count_path, before=batch_id)
         seen = previous.first()["rows"] if previous is not None else 0
         rows = batch.select("seq", "key", "value").persist()
@@ -553,15 +563,18 @@ def run_numbered_batches(spark: SparkSession, input_path: str, output_dir: str,
                 unfinished = out.filter(F.size("batch") < size).select(
                     F.explode(F.arrays_zip("batch", "_pos")).alias("r")).select(
                     "r.batch.seq", "r.batch.key", "r.batch.value", F.col("r._pos").alias("pos"))
-                unfinished.write.mode("overwrite").parquet(
-                    os.path.join(pending_path, f"version={batch_id:012d}"))
+                pending_version = os.path.join(pending_path, f"version={batch_id:012d}")
+                count_version = os.path.join(count_path, f"version={batch_id:012d}")
+                unfinished.write.mode("overwrite").parquet(pending_version)
                 total = seen + rows.count()
                 session.createDataFrame([(total,)], "rows long").write.mode("overwrite") \
-                    .parquet(os.path.join(count_path, f"version={batch_id:012d}"))
+                    .parquet(count_version)
+                snapshots.wrote(batch_id, pending_version)
+                snapshots.wrote(batch_id, count_version)
             finally:
                 out.unpersist()
         finally:
             rows.unpersist()
 
-    values = read_stream(spark, input_path, KEYED_VALUES)
+    values = read_stream(spark, input_path, KEYED_VALUES, max_files)
     run_available(values.writeStream.foreachBatch(process), checkpoint)
