@@ -401,3 +401,25 @@ def test_runs_keep_only_the_snapshots_they_may_need(spark, tmp_path):
     pending = sorted(_os.listdir(root + "/out/state/pending"))
     assert len([p for p in pending if p.startswith("version=")]) <= 2
     assert spark.read.parquet(root + "/out/batches").count() == 4
+
+
+def test_session_count_stream_equals_batch_for_closed_sessions(spark, tmp_path):
+    from tideline.operators.sessions import sessions
+
+    root = str(tmp_path)
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, " \
+             "timestamp long"
+    # Made-up activity: one user's times 0, 5, 11 (two sessions), another's 3 and 3.
+    batches = [[(1, 1, 1, 1, "pv", 100), (2, 1, 1, 1, "pv", 105), (3, 2, 1, 1, "pv", 103)],
+               [(4, 1, 1, 1, "cart", 111), (5, 2, 1, 1, "pv", 103)],
+               [(6, 3, 1, 1, "pv", 1000)]]
+    for i, rows in enumerate(batches):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        jobs.run_session_count(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    got = sorted((r.user_id, int(r.session_start.timestamp()), int(r.session_end.timestamp()),
+                  r.events) for r in spark.read.parquet(root + "/out").collect())
+    everything = spark.createDataFrame([r for b in batches for r in b], schema)
+    want = sorted((r.user_id, r.session_start, r.last + 5, r.events)
+                  for r in sessions(everything, ["user_id"], "timestamp", 5).collect()
+                  if r.last + 5 <= 1000 - 10)
+    assert got == want == [(1, 100, 110, 2), (1, 111, 116, 1), (2, 103, 108, 2)]

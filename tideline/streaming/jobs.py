@@ -578,3 +578,24 @@ def run_numbered_batches(spark: SparkSession, input_path: str, output_dir: str,
 
     values = read_stream(spark, input_path, KEYED_VALUES, max_files)
     run_available(values.writeStream.foreachBatch(process), checkpoint)
+
+
+# ------------------------------------------------------------- sessions
+
+def run_session_count(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                      gap: str = "5 seconds", delay: str = "10 seconds") -> None:
+    """Events per user session on a stream; a session ends after ``gap`` without activity.
+
+    Spark merges session windows in its state store and writes a session once
+    the watermark passes its end.  Rows exactly one gap apart share a session.
+    """
+    rows = (read_stream(spark, input_path, BEHAVIOR_ROWS)
+            .filter(F.col("timestamp").isNotNull())
+            .select("user_id", F.timestamp_seconds("timestamp").alias("event_time"))
+            .withWatermark("event_time", delay))
+    counts = rows.groupBy("user_id", F.session_window("event_time", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("events"))
+    out = counts.select("user_id", F.col("s.start").alias("session_start"),
+                        F.col("s.end").alias("session_end"), "events")
+    run_available(out.writeStream.format("parquet").outputMode("append")
+                  .option("path", output_path), checkpoint)
