@@ -57,4 +57,5 @@ def rows_of_df(df) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"spark-only {len(list((a - b).elements()))}: {only_a}\nsql-only {len(list((b - a).elements()))}: {only_b}"
+    extra, missing = sum((a - b).values()), sum((b - a).values())
+    return f"spark-only {extra}: {only_a}\nsql-only {missing}: {only_b}"

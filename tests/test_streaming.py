@@ -423,3 +423,39 @@ def test_session_count_stream_equals_batch_for_closed_sessions(spark, tmp_path):
                   for r in sessions(everything, ["user_id"], "timestamp", 5).collect()
                   if r.last + 5 <= 1000 - 10)
     assert got == want == [(1, 100, 110, 2), (1, 111, 116, 1), (2, 103, 108, 2)]
+
+
+def test_window_revenue_stream_equals_batch_for_closed_windows(spark, tmp_path):
+    import datetime as dt
+
+    from tideline.operators.windows import sliding, tumbling
+
+    root = str(tmp_path)
+    schema = "trade_no string, title string, money int, user_id int, create_time timestamp"
+
+    def at(seconds):
+        return dt.datetime(2026, 11, 23, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+
+    # Made-up course orders; the last one is far ahead and closes every earlier window.
+    batches = [[("a", "Spark", 10, 1, at(0)), ("b", "Spark ", 20, 2, at(4)),
+                ("c", "Spark", 5, 1, at(5))],
+               [("d", None, 7, 3, at(6)), ("e", "Flow", 1, 2, at(12)), ("f", "Spark", 2, 2, None)],
+               [("g", "Flow", 3, 3, at(500))]]
+    for i, rows in enumerate(batches):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        jobs.run_window_revenue(spark, root + "/in/*", root + "/tumbling", root + "/ck_t")
+        jobs.run_window_revenue(spark, root + "/in/*", root + "/sliding", root + "/ck_s",
+                                size="10 seconds", slide="5 seconds")
+    everything = spark.createDataFrame([r for b in batches for r in b], schema) \
+        .filter("title IS NOT NULL AND create_time IS NOT NULL")
+    closed = at(500 - 10).replace(tzinfo=None)
+    for name, batch in (
+            ("tumbling", tumbling(everything, "create_time", "5 seconds", ["title"],
+                                  [F.sum(F.col("money").cast("long")).alias("revenue")])),
+            ("sliding", sliding(everything, "create_time", "10 seconds", "5 seconds", ["title"],
+                                {"revenue": F.col("money").cast("long")}))):
+        got = sorted((r.title, r.window_start, r.revenue)
+                     for r in spark.read.parquet(f"{root}/{name}").collect())
+        want = sorted((r.title, r.window_start, r.revenue) for r in batch.collect()
+                      if r.window_end <= closed)
+        assert got == want and got

@@ -2,7 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import interval_pairs, lookup, session_pairs, window_cogroup, window_pairs
+from tideline.operators.joins import (
+    interval_pairs,
+    lookup,
+    session_pairs,
+    window_cogroup,
+    window_pairs,
+)
 from tideline.operators.ranking import top_n, top_n_report
 from tideline.operators.sessions import sessions
 from tideline.operators.windows import pane_sums, sliding, tumbling

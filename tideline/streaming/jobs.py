@@ -599,3 +599,30 @@ def run_session_count(spark: SparkSession, input_path: str, output_path: str, ch
                         F.col("s.end").alias("session_end"), "events")
     run_available(out.writeStream.format("parquet").outputMode("append")
                   .option("path", output_path), checkpoint)
+
+
+# ------------------------------------------------------------- windowed sums
+
+VIDEO_ORDERS = "trade_no string, title string, money int, user_id int, create_time timestamp"
+
+
+def run_window_revenue(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                       size: str = "5 seconds", slide: str | None = None,
+                       keys: tuple[str, ...] = ("title",), delay: str = "10 seconds") -> None:
+    """Revenue per key and tumbling (or sliding) window of course orders, on a stream.
+
+    Each window is written once the watermark passes its end.  With no keys
+    the windows cover all orders together.
+    """
+    orders = read_stream(spark, input_path, VIDEO_ORDERS).filter(F.col("create_time").isNotNull())
+    for key in keys:
+        orders = orders.filter(F.col(key).isNotNull())
+    window = F.window("create_time", size, slide) if slide else F.window("create_time", size)
+    sums = (orders.withWatermark("create_time", delay)
+            .groupBy(*keys, window.alias("w"))
+            .agg(F.sum(F.col("money").cast("long")).alias("revenue"),
+                 F.count(F.lit(1)).alias("orders")))
+    out = sums.select(*keys, F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "revenue", "orders")
+    run_available(out.writeStream.format("parquet").outputMode("append")
+                  .option("path", output_path), checkpoint)
