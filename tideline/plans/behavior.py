@@ -309,3 +309,10 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("product_id", "window_start", "views", "carts", "favs", "buys",
                          F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
                          .alias("buys_per_view"))
+
+
+def hot_categories(spark: SparkSession, folder: str, n: int = HOT_N) -> DataFrame:
+    """The three most viewed categories per calendar hour, ties by smaller category id."""
+    hourly = hourly_category_views(spark, folder)
+    ranked = top_n(hourly, ["window_start"], [F.col("views").desc(), F.col("category_id")], n)
+    return ranked.select("window_start", "rank", "category_id", "views")

@@ -19,6 +19,7 @@ QUERIES = {
     "top_n_report": behavior.top_n_report_query,
     "filter_equals": behavior.filter_equals,
     "hourly_category_views": behavior.hourly_category_views,
+    "hot_categories": behavior.hot_categories,
     "product_view_totals": behavior.product_view_totals,
     "dedup_behavior": behavior.dedup_behavior,
     "ingest_behavior": behavior.ingest_behavior,
