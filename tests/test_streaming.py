@@ -459,3 +459,14 @@ def test_window_revenue_stream_equals_batch_for_closed_windows(spark, tmp_path):
         want = sorted((r.title, r.window_start, r.revenue) for r in batch.collect()
                       if r.window_end <= closed)
         assert got == want and got
+
+
+def test_batched_sink_keeps_large_values_exact_beside_nulls(spark, tmp_path):
+    root = str(tmp_path)
+    big = 2**62 + 1
+    _write_increment(spark, [(1, 1, big), (2, 1, None), (3, 1, big - 2), (4, 1, 7)],
+                     "seq long, key long, value long", root + "/in", 0)
+    jobs.run_batched_sink(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    got = sorted((r.batch_no, [b.value for b in r.batch])
+                 for r in spark.read.parquet(root + "/out").collect())
+    assert got == [(1, [big, None]), (2, [big - 2, 7])]

@@ -200,7 +200,8 @@ def run_batched_sink(spark, input_path, output_path, checkpoint, size: int = 2,
     spread the work and batch within each shard (``seq`` hashed).
     """
     values = read_stream(spark, input_path, KEYED_VALUES)
-    sharded = values.withColumn("_shard", F.pmod(F.xxhash64("seq"), F.lit(shards)))
+    sharded = (values.withColumn("value", F.col("value").cast("string"))
+               .withColumn("_shard", F.pmod(F.xxhash64("seq"), F.lit(shards))))
     out = sharded.groupBy("_shard").applyInPandasWithState(
         st.batch_state(size), st.BATCH_OUTPUT, st.BATCH_STATE, "append",
         GroupStateTimeout.NoTimeout)
