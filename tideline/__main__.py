@@ -14,6 +14,7 @@ from tideline.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="tideline")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the named queries")

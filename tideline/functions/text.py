@@ -55,6 +55,7 @@ def is_decimal(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
+    """The decimal value of ``text``, or null when it is not a decimal number."""
     return F.when(is_decimal(text), F.regexp_extract(text, DECIMAL_PATTERN, 1).try_cast("double"))
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp."""
     return F.timestamp_seconds(seconds)
 
 
 def epoch_millis(ts: Column) -> Column:
+    """A timestamp as epoch milliseconds."""
     return F.unix_millis(ts)
 
 

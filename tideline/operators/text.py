@@ -31,4 +31,5 @@ def keep_matching(lines: DataFrame, pattern: str, value: str = "value") -> DataF
 
 def prefix_lines(lines: DataFrame, prefix: str, value: str = "value",
                  keep: list[str] | None = None) -> DataFrame:
+    """Each line with a literal prefix."""
     return lines.select(*(keep or []), with_prefix(F.col(value), prefix).alias(value))

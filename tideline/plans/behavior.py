@@ -38,6 +38,7 @@ def is_view(behavior: str = "behavior"):
 
 
 def parsed_behavior_lines(lines: DataFrame) -> DataFrame:
+    """Parse raw behaviour lines, keeping their line id and source file."""
     return parse_lines(lines, BEHAVIOR, keep=["line_id", "file_name"])
 
 
@@ -58,6 +59,7 @@ def rank_windows(counts: DataFrame, n: int = HOT_N) -> DataFrame:
 
 
 def typed_views(behavior: DataFrame) -> DataFrame:
+    """Page views with a product and a time."""
     return behavior.filter(is_view() & F.col("product_id").isNotNull()
                            & F.col("timestamp").isNotNull())
 

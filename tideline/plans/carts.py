@@ -34,10 +34,12 @@ def _side(spark: SparkSession, folder: str, behavior: str) -> DataFrame:
 
 
 def carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cart rows with a time: ``user_id, seq, product_id, t``."""
     return _side(spark, folder, "cart")
 
 
 def buys(spark: SparkSession, folder: str) -> DataFrame:
+    """Buy rows with a time: ``user_id, seq, product_id, t``."""
     return _side(spark, folder, "buy")
 
 

@@ -15,19 +15,23 @@ TOP_TITLES = 3
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The course orders table."""
     prepare(spark)
     return table(spark, folder, "video_orders")
 
 
 def timed(df: DataFrame) -> DataFrame:
+    """Orders with a purchase time."""
     return df.filter(F.col("create_time").isNotNull())
 
 
 def titled(df: DataFrame) -> DataFrame:
+    """Orders with a purchase time and a title."""
     return timed(df).filter(F.col("title").isNotNull())
 
 
 def revenue() -> Column:
+    """Sum of money as a 64-bit integer."""
     return F.sum(F.col("money").cast("long")).alias("revenue")
 
 

@@ -24,10 +24,12 @@ DELIVERY_COLUMNS = ["seq", "order_id", "time_stamp", "address"]
 
 
 def parsed_items(lines: DataFrame) -> DataFrame:
+    """Parse raw order item lines, keeping their arrival sequence."""
     return parse_lines(lines, ORDER_ITEM, keep=["seq"])
 
 
 def parsed_deliveries(lines: DataFrame) -> DataFrame:
+    """Parse raw delivery lines, keeping their arrival sequence."""
     return parse_lines(lines, ORDER_DELIVERY, keep=["seq"])
 
 

@@ -18,6 +18,7 @@ TRIGGER_EVERY = 3
 
 
 def word_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The word feeds table."""
     return table(spark, folder, "word_lines")
 
 

@@ -162,10 +162,12 @@ def parse_lines(df: DataFrame, schema: LineSchema, value_col: str = "value",
 
 
 def accepted_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The accepted rows of a parse, with the given columns."""
     return parsed.filter(F.col("outcome") == ACCEPTED).select(*columns)
 
 
 def rejected_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The rejected rows of a parse, with the given columns and the reason."""
     return parsed.filter(F.col("outcome") == REJECTED).select(*columns, "reason")
 
 
@@ -179,4 +181,5 @@ def write_ingested(parsed: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 
 def read_ingested(spark, path: str, outcome: str) -> DataFrame:
+    """Read the accepted or rejected part of a written ingestion."""
     return spark.read.parquet(f"{path}/outcome={outcome}")

@@ -45,6 +45,7 @@ def batch_partition_writer(path: str, fmt: str = "parquet"):
 
 
 def latest_values(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
+    """The latest written row per key of a table of per-batch updates."""
     updates = spark.read.parquet(output_path)
     columns = [c for c in updates.columns if c not in keys and c != "batch_id"]
     return latest_by_key(updates, keys[0], "batch_id", columns) if len(keys) == 1 else \
@@ -66,6 +67,7 @@ def _snapshots(spark: SparkSession, table_path: str) -> list[int]:
 
 
 def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None):
+    """The newest complete snapshot under ``table_path``, optionally before a batch."""
     versions = [v for v in _snapshots(spark, table_path) if before is None or v < before]
     if not versions:
         return None

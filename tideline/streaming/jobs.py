@@ -183,11 +183,13 @@ def run_keyed_fold(spark: SparkSession, input_path: str, output_path: str, check
 
 
 def run_running_sum(spark, input_path, output_path, checkpoint) -> None:
+    """Streaming running total per key, continuing from the state store."""
     run_keyed_fold(spark, input_path, output_path, checkpoint, st.running_sum_state,
                    st.RUNNING_SUM_OUTPUT, st.RUNNING_SUM_STATE)
 
 
 def run_count_window_avg(spark, input_path, output_path, checkpoint, size: int = 3) -> None:
+    """Streaming mean of every ``size`` values per key; partial groups stay in state."""
     run_keyed_fold(spark, input_path, output_path, checkpoint, st.count_window_state(size),
                    st.COUNT_WINDOW_OUTPUT, st.COUNT_WINDOW_STATE)
 
