@@ -104,3 +104,14 @@ def _model_accepts(value, schema):
             if not re.fullmatch(r"[\x00-\x20]*" + core + r"[\x00-\x20]*", text):
                 return False
     return True
+
+
+def test_counted_write_reports_the_lines_it_wrote(spark, tmp_path):
+    from tideline.plans.words import write_counted_lines
+    from tideline.sources.lines import read_lines
+
+    words = ["a", "b", "c", "d", "a", "b", "a", "b"]
+    df = spark.createDataFrame([(w,) for w in words], "value string")
+    path = str(tmp_path / "out")
+    assert write_counted_lines(df, path) == 8
+    assert sorted(r.value for r in read_lines(spark, path).collect()) == sorted(words)
