@@ -174,6 +174,8 @@ def test_stream_window_and_interval_joins_equal_batch(spark, tmp_path):
         _write_increment(spark, rows, schema, root + "/in", i)
         jobs.run_window_join(spark, root + "/in/*", root + "/left", root + "/ck_left", how="left")
         jobs.run_interval_join(spark, root + "/in/*", root + "/interval", root + "/ck_interval")
+        jobs.run_window_join(spark, root + "/in/*", root + "/sliding", root + "/ck_sliding",
+                             slide="5 seconds")
     everything = spark.createDataFrame([r for b in _behavior_batches() for r in b], schema)
     carts = everything.filter("behavior = 'cart'").select("user_id", "seq", "product_id",
                                                           F.col("timestamp").alias("t"))
@@ -186,6 +188,13 @@ def test_stream_window_and_interval_joins_equal_batch(spark, tmp_path):
     got_left = sorted((r.cart_seq, r.buy_seq) for r in spark.read.parquet(root + "/left")
                       .filter(F.unix_seconds("window_start") < 500).collect())
     assert got_left == want_left == [(1, 2), (1, 4), (3, None), (5, 7), (8, None)]
+    want_sliding = sorted((r.window_start, r.l_seq, r.r_seq) for r in
+                          window_pairs(carts, buys, "user_id", "t", 10, 5).collect()
+                          if r.window_start + 10 <= 490)
+    got_sliding = sorted((int(r.window_start.timestamp()), r.cart_seq, r.buy_seq)
+                         for r in spark.read.parquet(root + "/sliding").collect()
+                         if int(r.window_start.timestamp()) + 10 <= 490)
+    assert got_sliding == want_sliding and got_sliding
     want_interval = sorted((r.l_seq, r.r_seq) for r in
                            interval_pairs(carts, buys, "user_id", "t", -5, 5).collect())
     got_interval = sorted((r.cart_seq, r.buy_seq)

@@ -347,18 +347,24 @@ def _behavior_side(spark: SparkSession, path: str, behavior: str, prefix: str,
 
 
 def run_window_join(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
-                    size: str = "10 seconds", how: str = "inner",
+                    size: str = "10 seconds", how: str = "inner", slide: str | None = None,
                     delay: str = "10 seconds") -> None:
-    """Join carts and buys of a user in the same tumbling window, as a stream.
+    """Join carts and buys of a user in the same window, as a stream.
 
-    Both sides carry a watermark, so Spark drops join state once a window
-    is closed; with ``how="left"`` a cart with no buy in its window is
-    written, with null buy fields, once the watermark passes the window.
+    Windows are tumbling, or sliding with ``slide`` (a pair then appears
+    once per window the two rows share).  Both sides carry a watermark, so
+    Spark drops join state once a window is closed; with ``how="left"`` a
+    cart with no buy in its window is written, with null buy fields, once
+    the watermark passes the window.
     """
     carts = _behavior_side(spark, input_path, "cart", "cart_", delay)
     buys = _behavior_side(spark, input_path, "buy", "buy_", delay)
-    carts = carts.withColumn("cart_window", F.window("cart_time", size))
-    buys = buys.withColumn("buy_window", F.window("buy_time", size))
+
+    def windowed(col: str):
+        return F.window(col, size, slide) if slide else F.window(col, size)
+
+    carts = carts.withColumn("cart_window", windowed("cart_time"))
+    buys = buys.withColumn("buy_window", windowed("buy_time"))
     cond = [carts["cart_user_id"] == buys["buy_user_id"],
             carts["cart_window"] == buys["buy_window"]]
     joined = carts.join(buys, cond, "leftOuter" if how == "left" else "inner")
