@@ -479,3 +479,26 @@ def test_batched_sink_keeps_large_values_exact_beside_nulls(spark, tmp_path):
     got = sorted((r.batch_no, [b.value for b in r.batch])
                  for r in spark.read.parquet(root + "/out").collect())
     assert got == [(1, [big, None]), (2, [big - 2, 7])]
+
+
+def test_window_cogroup_stream_equals_batch_for_closed_windows(spark, tmp_path):
+    from tideline.operators.joins import window_cogroup
+
+    root = str(tmp_path)
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, " \
+             "timestamp long"
+    for i, rows in enumerate(_behavior_batches()):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        jobs.run_window_cogroup(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    everything = spark.createDataFrame([r for b in _behavior_batches() for r in b], schema)
+
+    def side(name):
+        return everything.filter(F.col("behavior") == name).select(
+            "user_id", "seq", "product_id", F.col("timestamp").alias("t"))
+
+    want = sorted((r.user_id, r.window_start, r.left_values, r.right_values) for r in
+                  window_cogroup(side("cart"), side("buy"), "user_id", "t", 10, "seq",
+                                 "product_id").collect() if r.window_start + 10 <= 490)
+    got = sorted((r.user_id, int(r.window_start.timestamp()), r.cart_products, r.buy_products)
+                 for r in spark.read.parquet(root + "/out").collect())
+    assert got == want and got

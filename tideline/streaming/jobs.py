@@ -635,3 +635,33 @@ def run_window_revenue(spark: SparkSession, input_path: str, output_path: str, c
                       F.col("w.end").alias("window_end"), "revenue", "orders")
     run_available(out.writeStream.format("parquet").outputMode("append")
                   .option("path", output_path), checkpoint)
+
+
+# ------------------------------------------------------------- cogroup
+
+def run_window_cogroup(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                       size: str = "10 seconds", delay: str = "10 seconds") -> None:
+    """Per user and tumbling window, the products carted and bought, on a stream.
+
+    Carts and buys form one tagged stream grouped by user and window; each
+    window is written once the watermark passes it, with the products of
+    each side in seq order (an empty array when a side has none).
+    """
+    rows = (read_stream(spark, input_path, BEHAVIOR_ROWS)
+            .filter(F.col("behavior").isin("cart", "buy") & F.col("timestamp").isNotNull())
+            .select("user_id", "seq", "product_id", "behavior",
+                    F.timestamp_seconds("timestamp").alias("event_time"))
+            .withWatermark("event_time", delay))
+
+    def side(name: str):
+        items = F.array_sort(F.collect_list(F.when(
+            F.col("behavior") == name, F.struct(F.col("seq").alias("o"),
+                                                F.col("product_id").alias("v")))))
+        return F.transform(items, lambda e: e["v"])
+
+    grouped = rows.groupBy("user_id", F.window("event_time", size).alias("w")).agg(
+        side("cart").alias("cart_products"), side("buy").alias("buy_products"))
+    out = grouped.select("user_id", F.col("w.start").alias("window_start"), "cart_products",
+                         "buy_products")
+    run_available(out.writeStream.format("parquet").outputMode("append")
+                  .option("path", output_path), checkpoint)
