@@ -502,3 +502,29 @@ def test_window_cogroup_stream_equals_batch_for_closed_windows(spark, tmp_path):
     got = sorted((r.user_id, int(r.window_start.timestamp()), r.cart_products, r.buy_products)
                  for r in spark.read.parquet(root + "/out").collect())
     assert got == want and got
+
+
+def test_window_first_order_and_amounts_streams(spark, tmp_path):
+    import datetime as dt
+
+    root = str(tmp_path)
+    schema = "trade_no string, title string, money int, user_id int, create_time timestamp"
+
+    def at(seconds):
+        return dt.datetime(2026, 11, 23, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+
+    # Made-up course orders; the last one closes every earlier window.
+    batches = [[("b", "Spark", 10, 1, at(1)), ("a", "Spark", 20, 2, at(1)),
+                ("c", "Spark", 5, 3, at(3))],
+               [("d", "Flow", 7, 4, at(6)), ("e", None, 9, 5, at(8))],
+               [("z", "Flow", 1, 6, at(500))]]
+    for i, rows in enumerate(batches):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        jobs.run_window_first_order(spark, root + "/in/*", root + "/first", root + "/ck_first")
+        jobs.run_window_amounts(spark, root + "/in/*", root + "/amounts", root + "/ck_amounts")
+    first = sorted((r.title, r.trade_no, r.money, r.user_id)
+                   for r in spark.read.parquet(root + "/first").collect())
+    assert first == [("Flow", "d", 7, 4), ("Spark", "a", 35, 2)]
+    amounts = sorted((int(r.window_start.timestamp()) % 3600, r.amounts, r.total)
+                     for r in spark.read.parquet(root + "/amounts").collect())
+    assert amounts == [(0, [5, 7, 9, 10, 20], 51)]

@@ -25,6 +25,7 @@ from tideline.plans.behavior import (
     views_per_window,
     with_prior_max,
 )
+from tideline.plans.courses import amounts_and_total
 from tideline.session import prepare
 from tideline.streaming.io import (
     RunSnapshots,
@@ -665,3 +666,33 @@ def run_window_cogroup(spark: SparkSession, input_path: str, output_path: str, c
                          "buy_products")
     run_available(out.writeStream.format("parquet").outputMode("append")
                   .option("path", output_path), checkpoint)
+
+
+def run_window_first_order(spark: SparkSession, input_path: str, output_path: str,
+                           checkpoint: str, size: str = "5 seconds",
+                           delay: str = "10 seconds") -> None:
+    """Per title and window, summed money with the other fields of the window's first order."""
+    orders = (read_stream(spark, input_path, VIDEO_ORDERS)
+              .filter(F.col("title").isNotNull() & F.col("create_time").isNotNull())
+              .withWatermark("create_time", delay))
+    first = F.min_by(F.struct("trade_no", "user_id", "create_time"),
+                     F.struct("create_time", "trade_no")).alias("_first")
+    grouped = orders.groupBy("title", F.window("create_time", size).alias("w")).agg(
+        F.sum(F.col("money").cast("long")).alias("money"), first)
+    out = grouped.select("title", F.col("w.start").alias("window_start"), "_first.trade_no",
+                         "money", "_first.user_id", "_first.create_time")
+    run_available(out.writeStream.format("parquet").outputMode("append")
+                  .option("path", output_path), checkpoint)
+
+
+def run_window_amounts(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                       size: str = "10 seconds", delay: str = "10 seconds") -> None:
+    """Each closed window of all orders handed whole to a function: sorted amounts and their sum."""
+    orders = (read_stream(spark, input_path, VIDEO_ORDERS)
+              .filter(F.col("create_time").isNotNull())
+              .withWatermark("create_time", delay))
+    grouped = orders.groupBy(F.window("create_time", size).alias("w")).agg(
+        F.collect_list(F.struct("money")).alias("_rows"))
+    out = grouped.select(F.col("w.start").alias("window_start"), *amounts_and_total(F.col("_rows")))
+    run_available(out.writeStream.format("parquet").outputMode("append")
+                  .option("path", output_path), checkpoint)
