@@ -528,3 +528,22 @@ def test_window_first_order_and_amounts_streams(spark, tmp_path):
     amounts = sorted((int(r.window_start.timestamp()) % 3600, r.amounts, r.total)
                      for r in spark.read.parquet(root + "/amounts").collect())
     assert amounts == [(0, [5, 7, 9, 10, 20], 51)]
+
+
+def test_processing_time_counts_cover_every_row(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, " \
+             "timestamp long"
+    rows = [(1, 1, 1, 1, "pv", 5), (2, 1, 1, 1, "pv", 1), (3, 2, 1, 1, "buy", None),
+            (4, 2, 1, 1, None, 9)]
+    _write_increment(spark, rows[:2], schema, root + "/in", 0)
+    jobs.run_processing_time_counts(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    _write_increment(spark, rows[2:], schema, root + "/in", 1)
+    jobs.run_processing_time_counts(spark, root + "/in/*", root + "/out", root + "/ckpt")
+    updates = spark.read.parquet(root + "/out")
+    latest = updates.groupBy("behavior", "window_start").agg(F.max_by("rows", "batch_id")
+                                                             .alias("rows"))
+    totals = {r.behavior: r.total for r in latest.groupBy("behavior")
+              .agg(F.sum("rows").alias("total")).collect()}
+    # Time is the processing clock, so only the totals per behaviour are fixed.
+    assert totals == {"pv": 2, "buy": 1, None: 1}

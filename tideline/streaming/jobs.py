@@ -696,3 +696,22 @@ def run_window_amounts(spark: SparkSession, input_path: str, output_path: str, c
     out = grouped.select(F.col("w.start").alias("window_start"), *amounts_and_total(F.col("_rows")))
     run_available(out.writeStream.format("parquet").outputMode("append")
                   .option("path", output_path), checkpoint)
+
+
+# ------------------------------------------------------------- processing time
+
+def run_processing_time_counts(spark: SparkSession, input_path: str, output_path: str,
+                               checkpoint: str, size: str = "5 seconds") -> None:
+    """Rows per behaviour in windows of the wall-clock time they are processed.
+
+    Every row of a micro-batch gets that batch's processing time, so counts
+    depend on when batches run; each micro-batch writes its updated windows
+    to its own batch partition (:func:`latest_values` gives the totals).
+    """
+    rows = read_stream(spark, input_path, BEHAVIOR_ROWS).withColumn(
+        "arrival", F.current_timestamp())
+    counts = rows.groupBy(F.window("arrival", size).alias("w"), "behavior").agg(
+        F.count(F.lit(1)).alias("rows"))
+    out = counts.select("behavior", F.col("w.start").alias("window_start"), "rows")
+    run_available(out.writeStream.outputMode("update")
+                  .foreachBatch(batch_partition_writer(output_path)), checkpoint)
