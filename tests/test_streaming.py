@@ -547,3 +547,27 @@ def test_processing_time_counts_cover_every_row(spark, tmp_path):
               .agg(F.sum("rows").alias("total")).collect()}
     # Time is the processing clock, so only the totals per behaviour are fixed.
     assert totals == {"pv": 2, "buy": 1, None: 1}
+
+
+def test_session_join_stream_equals_batch_for_closed_sessions(spark, tmp_path):
+    from tideline.operators.joins import session_pairs
+
+    root = str(tmp_path)
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, " \
+             "timestamp long"
+    batches = _behavior_batches()
+    for i, rows in enumerate(batches):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        jobs.run_session_join(spark, root + "/in/*", root + "/out", root + "/ckpt", max_files=1)
+    everything = spark.createDataFrame([r for b in batches for r in b], schema)
+
+    def side(name):
+        return everything.filter(F.col("behavior") == name).select(
+            "user_id", "seq", "product_id", F.col("timestamp").alias("t"))
+
+    want = sorted((r.l_seq, r.r_seq, r.session_start) for r in
+                  session_pairs(side("cart"), side("buy"), "user_id", "t", 10).collect()
+                  if r.session_start < 400)
+    got = sorted((r.cart_seq, r.buy_seq, int(r.session_start.timestamp()))
+                 for r in spark.read.parquet(root + "/out/pairs").collect())
+    assert got == want and got

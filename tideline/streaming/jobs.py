@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tideline.functions.text import full_match
 from tideline.operators.ordered import running_count
 from tideline.operators.ranking import top_n
+from tideline.operators.sessions import session_starts
 from tideline.operators.text import count_words, keep_matching, tokenize
 from tideline.plans.behavior import (
     late_windows,
@@ -715,3 +716,74 @@ def run_processing_time_counts(spark: SparkSession, input_path: str, output_path
     out = counts.select("behavior", F.col("w.start").alias("window_start"), "rows")
     run_available(out.writeStream.outputMode("update")
                   .foreachBatch(batch_partition_writer(output_path)), checkpoint)
+
+
+# ------------------------------------------------------------- session join
+
+def run_session_join(spark: SparkSession, input_path: str, output_dir: str, checkpoint: str,
+                     gap_seconds: int = 10, delay_seconds: int = 10,
+                     max_files: int | None = None) -> None:
+    """Pair carts and buys of a user that fall in one session, as rows arrive.
+
+    Sessions are formed over carts and buys together.  Each micro-batch adds
+    its rows to the rows of still-open sessions saved by the previous batch,
+    forms the sessions again, writes every cart-buy pair of the sessions that
+    have closed (the last row is more than the gap, plus the delay, behind
+    the high mark of event time) to ``pairs/batch_id=<id>``, and saves the
+    rows of the open sessions as its snapshot.  A row arriving after its
+    session closed starts a new session.
+    """
+    prepare(spark)
+    open_path = os.path.join(output_dir, "state", "open")
+    mark_path = os.path.join(output_dir, "state", "mark")
+    snapshots = RunSnapshots()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        snapshots.prune(session, batch_id)
+        wanted = F.col("behavior").isin("cart", "buy") & F.col("timestamp").isNotNull()
+        rows = batch.filter(wanted).select("user_id", "seq", "product_id", "behavior",
+                                           F.col("timestamp").alias("t"))
+        previous_open = latest_snapshot(session, open_path, before=batch_id)
+        if previous_open is not None:
+            rows = rows.unionByName(previous_open)
+        rows = rows.persist()
+        try:
+            previous_mark = latest_snapshot(session, mark_path, before=batch_id)
+            mark = previous_mark.first()["mark"] if previous_mark is not None else None
+            batch_max = rows.agg(F.max("t").alias("m")).first()["m"]
+            marks = [m for m in (mark, batch_max) if m is not None]
+            new_mark = max(marks) if marks else None
+            starts = session_starts(rows.select("user_id", "t").distinct(), ["user_id"], "t",
+                                    gap_seconds)
+            tagged = rows.join(starts, ["user_id", "t"])
+            last = tagged.groupBy("user_id", "session_start").agg(F.max("t").alias("_last"))
+            tagged = tagged.join(last, ["user_id", "session_start"])
+            if new_mark is None:
+                closed = F.lit(False)
+            else:
+                closed = F.col("_last") + gap_seconds <= F.lit(new_mark - delay_seconds)
+            done = tagged.filter(closed)
+            carts = done.filter(F.col("behavior") == "cart").select(
+                "user_id", "session_start", F.col("seq").alias("cart_seq"),
+                F.col("product_id").alias("cart_product_id"))
+            buys = done.filter(F.col("behavior") == "buy").select(
+                "user_id", "session_start", F.col("seq").alias("buy_seq"),
+                F.col("product_id").alias("buy_product_id"))
+            pairs = carts.join(buys, ["user_id", "session_start"]).select(
+                "user_id", "cart_seq", "buy_seq", "cart_product_id", "buy_product_id",
+                F.timestamp_seconds("session_start").alias("session_start"))
+            batch_partition_writer(os.path.join(output_dir, "pairs"))(pairs, batch_id)
+            open_version = os.path.join(open_path, f"version={batch_id:012d}")
+            mark_version = os.path.join(mark_path, f"version={batch_id:012d}")
+            tagged.filter(~closed).select("user_id", "seq", "product_id", "behavior", "t") \
+                .write.mode("overwrite").parquet(open_version)
+            session.createDataFrame([(new_mark,)], "mark long").write.mode("overwrite") \
+                .parquet(mark_version)
+            snapshots.wrote(batch_id, open_version)
+            snapshots.wrote(batch_id, mark_version)
+        finally:
+            rows.unpersist()
+
+    stream = read_stream(spark, input_path, BEHAVIOR_ROWS, max_files)
+    run_available(stream.writeStream.foreachBatch(process), checkpoint)
