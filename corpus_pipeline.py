@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe, decontamination, near_duplicates, surrogates, toxicity
-from tideline.llm.graph import stored
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts, stored
+from tideline.session import table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold, by a model fitted on the labels table."""
-    prepare(spark)
+    prepare_texts(spark)
     model = toxicity.fit(docs, table(spark, folder, "labels"))
     scored = toxicity.score_toxicity(docs, model)
     return scored.where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
@@ -27,26 +27,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    prepare(spark)
+    prepare_texts(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages they share with the benchmark table."""
-    prepare(spark)
+    prepare_texts(spark)
     return _recounted(decontamination.decontaminate(docs, table(spark, folder, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with surrogates for personal data, keyed by ``$SURROGATE_KEY`` where it is set."""
-    prepare(spark)
+    prepare_texts(spark)
     key = os.environ.get("SURROGATE_KEY", "tideline").encode()
     return _recounted(surrogates.pseudonymize(docs, key).select(docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with ``token_ids``; their text is what the ids decode to."""
-    prepare(spark)
+    prepare_texts(spark)
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     text = F.when(F.col("text").isNotNull(), F.col("decoded").cast("string"))

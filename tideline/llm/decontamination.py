@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts
+from tideline.session import table
 
 #: Words in a benchmark window.
 WINDOW = 10
@@ -284,7 +285,7 @@ def _cut(text: str, spans: list) -> str:
 
 def contamination_query(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in passages of the benchmark table."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = contamination(docs, table(spark, folder, "benchmark"))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.graph import components, stored
-from tideline.session import prepare, table
+from tideline.llm.graph import components
+from tideline.llm.jobs import prepare_texts, stored
+from tideline.session import table
 
 #: Cosine from which two vectors are linked.
 COSINE = 0.98
@@ -179,5 +180,5 @@ def _found(rows: list) -> pa.RecordBatch:
 
 def near_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the embeddings table within each label."""
-    prepare(spark)
+    prepare_texts(spark)
     return near_vectors(table(spark, folder, "embeddings"))

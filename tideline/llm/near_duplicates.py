@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tideline.llm.graph import components, stored
+from tideline.llm.graph import components
 from tideline.llm.shingles import BINS, fast_sketch, mix, shingle_set, similar
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts, stored
+from tideline.session import table
 
 #: Coordinates in a band.
 BAND = 4
@@ -74,7 +75,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, held: int = HELD) -> Dat
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents table, at 75 % overlap."""
-    prepare(spark)
+    prepare_texts(spark)
     return near_duplicates(table(spark, folder, "documents"))
 
 

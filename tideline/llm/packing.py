@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.llm.bpe import VOCABULARY, Vocabulary, encode
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts
+from tideline.session import table
 
 #: Ids in a packed sequence.
 LENGTH = 2048
@@ -121,7 +122,7 @@ def _sequences(pieces: list, length: int, pad: int) -> Iterator[pa.RecordBatch]:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table as packed training sequences."""
-    prepare(spark)
+    prepare_texts(spark)
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     encoded = encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     return pack(encoded.select("doc_id", "token_ids"))

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.graph import stored
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts, stored
+from tideline.session import table
 
 #: Parts that one size class of one old shard is summed in.
 PARTS = 32
@@ -167,7 +167,7 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
 
 def balanced_shards_query(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table in 16 shards of nearly equal bytes."""
-    prepare(spark)
+    prepare_texts(spark)
     return balanced_shards(table(spark, folder, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")

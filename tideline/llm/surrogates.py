@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts
+from tideline.session import table
 
 #: Given names that are exchanged for another of the same gender and script.
 GIVEN_NAMES = tuple(tuple(names.split()) for names in (
@@ -151,6 +152,6 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 def pseudonymize_documents(spark: SparkSession, folder: str, key: bytes = b"tideline") -> DataFrame:
     """The documents table without personal data.  Give a secret key for real use."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return pseudonymize(docs, key).withColumn("n_replaced", F.size("surrogates"))

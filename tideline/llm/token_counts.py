@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tideline.llm.bpe import PATTERN, TOGETHER, VOCABULARY, Vocabulary, split_words
-from tideline.session import prepare, table
+from tideline.llm.bpe import PATTERN, VOCABULARY, Vocabulary, split_words
+from tideline.llm.jobs import prepare_texts
+from tideline.session import table
 
 _SPLIT = regex.compile(PATTERN.removeprefix("(?U)"))
 
@@ -123,26 +124,24 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, find_edits=repeated_wo
         return shared.value.encode_words(np.frombuffer(b"".join(raw), np.uint8), sizes)[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, TOGETHER):
-                batch = whole.slice(start, TOGETHER)
-                lists = batch.column("_words")
-                coded = pc.dictionary_encode(lists.flatten())
-                counts = counts_of(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
-                at, out = 0, []
-                for text, words in zip(batch.column("text").to_pylist(), lists.to_pylist(), strict=True):
-                    own = counts[at:at + len(words)]
-                    at += len(words)
-                    edits = find_edits(words)
-                    total = int(own.sum())
-                    edited = total
-                    if edits:
-                        tree = CountTree(text, words, own, counts_of)
-                        tree.edit(edits)
-                        edited = tree.total
-                    out.append((total, len(edits), edited))
-                columns = [pa.array([r[k] for r in out], pa.int64()) for k in range(3)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *columns], names=[*names, *added])
+        for batch in batches:
+            lists = batch.column("_words")
+            coded = pc.dictionary_encode(lists.flatten())
+            counts = counts_of(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
+            at, out = 0, []
+            for text, words in zip(batch.column("text").to_pylist(), lists.to_pylist(), strict=True):
+                own = counts[at:at + len(words)]
+                at += len(words)
+                edits = find_edits(words)
+                total = int(own.sum())
+                edited = total
+                if edits:
+                    tree = CountTree(text, words, own, counts_of)
+                    tree.edit(edits)
+                    edited = tree.total
+                out.append((total, len(edits), edited))
+            columns = [pa.array([r[k] for r in out], pa.int64()) for k in range(3)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *columns], names=[*names, *added])
 
     schema = StructType([*rest.schema, *(StructField(n, LongType()) for n in added)])
     return rest.withColumn("_words", split_words(F.col("text"))).mapInArrow(run, schema)
@@ -150,6 +149,6 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, find_edits=repeated_wo
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, before and after words repeated in a row are cut."""
-    prepare(spark)
+    prepare_texts(spark)
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return count_tokens(table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from tideline.llm.graph import stored
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts, stored
+from tideline.session import table
 
 #: Words and word beginnings are counted in this many hash buckets, which
 #: bounds the model whatever the vocabulary.
@@ -238,7 +238,7 @@ def held_out(doc_id: Column) -> Column:
 
 def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that has not seen the held-out labels."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
     model = fit(docs, labels.where(~held_out(F.col("doc_id"))))

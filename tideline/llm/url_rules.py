@@ -16,7 +16,8 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.session import prepare, table
+from tideline.llm.jobs import prepare_texts
+from tideline.session import table
 
 
 @dataclass(frozen=True)
@@ -113,6 +114,6 @@ def _file_rules(seen: DataFrame, rules: Sequence[Rule]) -> list[list[dict]]:
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by its address."""
-    prepare(spark)
+    prepare_texts(spark)
     pages = table(spark, folder, "pages").select("page_id", "url")
     return judge_urls(pages, (*SITES, *UNWANTED)).select("page_id", "host", "path", "rule", "verdict")
