@@ -48,7 +48,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Documents with ``token_ids``; their text is what the ids decode to."""
     prepare_texts(spark)
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, vocabulary)
     text = F.when(F.col("text").isNotNull(), F.col("decoded").cast("string"))
     return decoded.withColumn("text", text).select(*docs.columns, "token_ids")
 

@@ -103,22 +103,27 @@ class Vocabulary:
         return np.concatenate(done_ids)[order], counts
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of its whole ``text``.
 
-    A null text counts as empty and has no ids.  A column ``token_ids`` of
-    ``docs`` is replaced.
+    A null text counts as empty and has no ids.  With ``decoded``, the bytes
+    that the ids stand for are added as well.  Columns of ``docs`` that are
+    called like the added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    rest = docs.drop("token_ids", "_words")
+    rest = docs.drop("token_ids", "_words", *["decoded"] * decoded)
     kept = rest.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(shared.value.pieces, pa.binary())
         for batch in batches:
-            yield _with_column(batch, kept, "token_ids", _encode_lists(batch.column("_words"), shared.value))
+            added = {"token_ids": _encode_lists(batch.column("_words"), shared.value)}
+            if decoded:
+                added["decoded"] = _decode_lists(added["token_ids"], pieces)
+            yield _with_columns(batch, kept, **added)
 
-    return rest.withColumn("_words", split_words(F.col("text"))).mapInArrow(
-        run, _with_field(rest, "token_ids", ArrayType(IntegerType())))
+    fields = {"token_ids": ArrayType(IntegerType())} | ({"decoded": BinaryType()} if decoded else {})
+    return rest.withColumn("_words", split_words(F.col("text"))).mapInArrow(run, _with_fields(rest, **fields))
 
 
 def _encode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.ListArray:
@@ -149,37 +154,46 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.binary())
         for batch in batches:
-            ids = batch.column("token_ids")
-            # The pieces of all ids lie one after the other; texts are cut out of that.
-            joined = pieces.take(ids.flatten())
-            edges = np.concatenate(([0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False))))
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
-            offsets = pa.array(edges[np.concatenate(([0], ends))].astype(np.int32))
-            texts = pa.BinaryArray.from_buffers(
-                pa.binary(), batch.num_rows, [None, offsets.buffers()[1], joined.buffers()[2]])
-            yield _with_column(batch, kept, "decoded", texts)
+            yield _with_columns(batch, kept, decoded=_decode_lists(batch.column("token_ids"), pieces))
 
-    return docs.mapInArrow(run, _with_field(rest, "decoded", BinaryType()))
+    return docs.mapInArrow(run, _with_fields(rest, decoded=BinaryType()))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with ``token_ids`` as by :func:`encode` and ``decoded`` as by :func:`decode`.
+
+    One pass does both, which spares sending the ids to Python a second time.
+    """
+    return encode(docs, vocabulary, decoded=True)
+
+
+def _decode_lists(ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.BinaryArray:
+    """The pieces of all ids lie one after the other; texts are cut out of that."""
+    joined = pieces.take(ids.flatten())
+    edges = np.concatenate(([0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False))))
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    offsets = pa.array(edges[np.concatenate(([0], ends))].astype(np.int32))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, offsets.buffers()[1], joined.buffers()[2]])
 
 
 def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
 
 
-def _with_field(docs: DataFrame, name: str, kind: DataType) -> StructType:
-    return StructType([*docs.schema, StructField(name, kind)])
+def _with_fields(docs: DataFrame, **kinds: DataType) -> StructType:
+    return StructType([*docs.schema, *(StructField(name, kind) for name, kind in kinds.items())])
 
 
-def _with_column(batch: pa.RecordBatch, kept: list[str], name: str, values: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], names=[*kept, name])
+def _with_columns(batch: pa.RecordBatch, kept: list[str], **added: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added.values()], names=[*kept, *added])
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token ids of every document, and of the bytes they decode to."""
     prepare_texts(spark)
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
