@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -42,7 +42,20 @@ _SCORED = StructType([StructField("score", DoubleType()), StructField("passages"
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
-@lru_cache(maxsize=200_000)
+class Remembered(dict):
+    """Results of a function of a word; emptied when it gets large."""
+
+    def __init__(self, find, limit: int = 300_000) -> None:
+        super().__init__()
+        self.find, self.limit = find, limit
+
+    def __missing__(self, word: str):
+        if len(self) >= self.limit:
+            self.clear()
+        found = self[word] = self.find(word)
+        return found
+
+
 def features(word: str) -> tuple[int, ...]:
     """Buckets of a word and its beginnings, without case and punctuation around it."""
     plain = word.strip(_EDGES).lower()
@@ -86,20 +99,20 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
 
+    def __post_init__(self) -> None:
+        self._known = Remembered(self._weigh)
+
     def word_weights(self, text: str | None) -> np.ndarray:
         """The weight of each word; one that only repeats the word before it has none."""
-        weigh, weights = {}, self.weights
-        out, last = [], None
-        for word in (text or "").split():
-            if word == last:
-                out.append(0.0)
-                continue
-            last = word
-            if (value := weigh.get(word)) is None:
-                own = features(word)
-                value = weigh[word] = float(max((weights[f] for f in own), default=0.0)) if own else 0.0
-            out.append(value)
-        return np.array(out)
+        words = (text or "").split()
+        out = np.fromiter(map(self._known.__getitem__, words), np.float64, len(words))
+        for at in np.flatnonzero(out > 0):
+            if at and words[at] == words[at - 1]:
+                out[at] = 0.0
+        return out
+
+    def _weigh(self, word: str) -> float:
+        return float(max((self.weights[f] for f in features(word)), default=0.0))
 
     def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Nats by which the passages exceed chance, and the significant ones.
@@ -158,9 +171,10 @@ def _counts(texts: DataFrame, kinds: int = 1) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(kinds * BUCKETS, np.int64)
+        known = Remembered(features)
         for batch in batches:
             for text, kind in zip(batch.column("text").to_pylist(), batch.column("kind").to_pylist(), strict=True):
-                found = {f for word in set((text or "").split()) for f in features(word)}
+                found = set(chain.from_iterable(map(known.__getitem__, set((text or "").split()))))
                 if found:
                     sums[np.fromiter(found, np.int64, len(found)) + kind * BUCKETS] += 1
         at = np.flatnonzero(sums)
