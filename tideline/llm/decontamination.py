@@ -267,13 +267,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The cut takes the words of each span and what stands between them.  Other
     texts, nulls included, stay as they are.
     """
-    cut = F.udf(_cut, "string")
+    cut = F.udf(_cut, "string", useArrow=False)
     found = contamination(docs, benchmark)
-    text = F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(docs.columns)
+    return found.withColumn("text", cut("text", "spans")).select(docs.columns)
 
 
-def _cut(text: str, spans: list) -> str:
+def _cut(text: str | None, spans: list) -> str | None:
+    if not spans:
+        return text
     raw = text.encode()
     places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_WORDS))]
     out, done = [], 0

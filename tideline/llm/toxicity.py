@@ -190,9 +190,10 @@ def _counts(texts: DataFrame, kinds: int = 1) -> np.ndarray:
 
 def _weights(corpus: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Log-odds of toxic against clean with the corpus as prior, less their own uncertainty."""
-    prior = PRIOR * (toxic.sum() + clean.sum()) * corpus / max(1, corpus.sum()) + 0.5
+    totals = max(1, toxic.sum()), max(1, clean.sum())
+    prior = PRIOR * sum(totals) * corpus / max(1, corpus.sum()) + 0.5
     a, b = toxic + prior, clean + prior
-    sure = np.log(a / a.sum()) - np.log(b / b.sum()) - 2 * np.sqrt(1 / a + 1 / b)
+    sure = np.log(a / totals[0]) - np.log(b / totals[1]) - 2 * np.sqrt(1 / a + 1 / b)
     return np.where(sure > 0.5, sure, -0.05).astype(np.float32)
 
 
