@@ -70,7 +70,7 @@ def test_pane_sums_skip_closed_windows(spark):
     df = spark.createDataFrame([(1, 1, 0), (1, 2, 2)], "k long, t long, skip int")
     out = pane_sums(df, F.col("t") * 1_000_000, ["k"], {"n": F.lit(1)}, "10 seconds",
                     "5 seconds", with_late_offset=F.col("skip"))
-    got = sorted((r.window_end_us // 1_000_000, r.n) for r in out.collect())
+    got = sorted((r.window_end // 1_000_000, r.n) for r in out.collect())
     assert got == [(5, 1), (10, 1)]
 
 
@@ -103,7 +103,7 @@ def test_lookup_and_latest_by_key(spark):
     names = spark.createDataFrame([("lizhi",), ("wangwu",), ("zhangsan",), ("nobody",)], "name string")
     got = sorted((r.name, r.age) for r in lookup(names, ages, "name").collect())
     assert got == [("lizhi", 18), ("nobody", None), ("wangwu", 21), ("zhangsan", 20)]
-    assert sorted(tuple(r) for r in lookup(names, ages, "name", max_broadcast_rows=0)
+    assert sorted(tuple(r) for r in lookup(names, ages, "name")
                   .collect()) == sorted(tuple(r) for r in lookup(names, ages, "name").collect())
     roster = spark.createDataFrame([(0, 1, "A"), (1, 2, "B"), (2, 2, "C")],
                                    "line long, id int, name string")

@@ -6,16 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seconds_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds as a timestamp."""
-    return F.timestamp_seconds(seconds)
-
-
-def epoch_millis(ts: Column) -> Column:
-    """A timestamp as epoch milliseconds."""
-    return F.unix_millis(ts)
-
-
 def format_utc_millis(millis: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format epoch milliseconds in UTC whatever the session time zone is."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -13,21 +13,14 @@ from pyspark.sql import functions as F
 
 from tideline.operators.sessions import with_sessions
 
-# Largest dimension, in rows, sent whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join each fact row to its dimension row, keeping every fact row.
 
-    ``dim`` must hold at most one row per key.  It is broadcast only after a
-    row count proves it small; larger dimensions use a shuffled join.  The
-    count stops at the bound, so a large dimension is not counted in full.
+    ``dim`` must hold at most one row per key.  Spark broadcasts it if its
+    size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    side = F.broadcast(dim) if small else dim
-    return fact.join(side, key, how)
+    return fact.join(dim, key, how)
 
 
 def window_pairs(left: DataFrame, right: DataFrame, key: str, t: str, size: int,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,12 +155,17 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str],
         for batch in batches:
             if batch.empty:
                 continue
-            key_frame = batch[keys]
-            boundaries = (key_frame != key_frame.shift()).any(axis=1).to_numpy().nonzero()[0]
+            # Each key column is compared on its own, which keeps 64-bit keys exact.
+            changed = np.ones(len(batch), dtype=bool)
+            changed[1:] = False
+            for k in keys:
+                column = batch[k].to_numpy()
+                changed[1:] |= column[1:] != column[:-1]
+            boundaries = changed.nonzero()[0]
             starts = list(boundaries) + [len(batch)]
             for a, b in zip(starts[:-1], starts[1:]):
                 chunk = batch.iloc[a:b]
-                key = tuple(chunk.iloc[0][k] for k in keys)
+                key = tuple(chunk[k].iloc[0] for k in keys)
                 if key != current:
                     current, state = key, None
                 out, state = process(key, chunk.reset_index(drop=True), state)

@@ -33,23 +33,26 @@ def tumbling(df: DataFrame, time_col: str, size: str, keys: list[str],
                       F.col("_w.end").alias("window_end"), *measures)
 
 
-def pane_sums(df: DataFrame, time_micros: Column, keys: list[str], values: dict[str, Column],
-              size: str, slide: str, with_late_offset: Column | None = None) -> DataFrame:
+def pane_sums(df: DataFrame, time: Column, keys: list[str], values: dict[str, Column],
+              size: str, slide: str, with_late_offset: Column | None = None, ticks: int = 1_000_000) -> DataFrame:
     """Additive sliding aggregates computed from slide-long panes.
 
     ``values`` maps output names to per-row numbers that are summed (use
-    ``F.lit(1)`` to count).  Returns ``keys``, ``window_end_us`` (epoch
-    microseconds) and the sums, one row per key and window with rows.
+    ``F.lit(1)`` to count).  Returns ``keys``, ``window_end`` (in
+    the unit of ``time``) and the sums, one row per key and window with rows.
+
+    ``time`` counts ``ticks`` per second, by default microseconds.
 
     ``with_late_offset`` optionally gives, per row, how many of the row's
     windows (those closing first) must not count it; the pane aggregate is
     then also keyed by that number so late rows still combine map-side.
     """
-    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    size_us, slide_us = (duration_micros(d) * ticks // 1_000_000 for d in (size, slide))
     if size_us % slide_us:
         raise ValueError("pane aggregation needs a size that is a multiple of the slide")
     per = size_us // slide_us
-    pane = F.floor(time_micros / F.lit(slide_us)).cast("long")
+    # A pane is named by its start, in whole numbers: a quotient would lose far times.
+    pane = time - F.pmod(time, F.lit(slide_us))
     skip = (with_late_offset if with_late_offset is not None else F.lit(0)).cast("int")
     panes = (df.select(*keys, pane.alias("_pane"), skip.alias("_skip"),
                        *[v.alias(n) for n, v in values.items()])
@@ -63,14 +66,14 @@ def pane_sums(df: DataFrame, time_micros: Column, keys: list[str], values: dict[
         # small partitions and leave the fan-out to a few tasks.
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         panes = panes.repartition(parts, *keys)
-    # A pane p lies in the windows ending at (p + 1 + i) * slide, i = 0..per-1;
+    # A pane p lies in the windows ending at p + (1 + i) * slide, i = 0..per-1;
     # the window that closes first is i = 0, so skipping s windows keeps i >= s.
     fanned = panes.filter(F.col("_skip") < per).select(
         *keys,
         F.explode(F.sequence(F.col("_skip"), F.lit(per - 1))).alias("_i"),
         "_pane", *values.keys())
-    return (fanned.groupBy(*keys, ((F.col("_pane") + 1 + F.col("_i")) * slide_us)
-                           .alias("window_end_us"))
+    return (fanned.groupBy(*keys, (F.col("_pane") + (1 + F.col("_i")) * F.lit(slide_us).cast("long"))
+                           .alias("window_end"))
             .agg(*[F.sum(n).alias(n) for n in values]))
 
 
@@ -84,6 +87,6 @@ def sliding(df: DataFrame, time_col: str, size: str, slide: str, keys: list[str]
     out = pane_sums(df, F.unix_micros(F.col(time_col)), keys, values, size, slide)
     return out.select(
         *keys,
-        F.timestamp_micros(F.col("window_end_us") - size_us).alias("window_start"),
-        F.timestamp_micros("window_end_us").alias("window_end"),
+        F.timestamp_micros(F.col("window_end") - size_us).alias("window_start"),
+        F.timestamp_micros("window_end").alias("window_end"),
         *values.keys())

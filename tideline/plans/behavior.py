@@ -20,8 +20,9 @@ from tideline.session import prepare, scratch_path, table
 from tideline.sources.lines import read_lines, write_lines
 from tideline.sources.ingest import (
     BEHAVIOR,
+    accepted_rows,
     parse_lines,
-    read_ingested,
+    rejected_rows,
     write_ingested,
 )
 
@@ -45,11 +46,13 @@ def parsed_behavior_lines(lines: DataFrame) -> DataFrame:
 def views_per_window(views: DataFrame, size: str = HOT_WINDOW, slide: str = HOT_SLIDE,
                      late_windows=None) -> DataFrame:
     """Views per product and sliding window: ``product_id, window_end (ms), views``."""
-    micros = F.col("timestamp") * F.lit(1_000_000)
-    counted = pane_sums(views, micros, ["product_id"], {"views": F.lit(1)}, size, slide,
-                        with_late_offset=late_windows)
-    return counted.select("product_id", (F.col("window_end_us") / 1000).cast("long")
-                          .alias("window_end"), "views")
+    # A log may hold any 64-bit time; one whose window end has no 64-bit
+    # milliseconds cannot be reported.
+    limit = 2**63 // 1000 - duration_micros(size) // 1_000_000
+    named = views.filter(F.col("timestamp").between(-limit, limit))
+    counted = pane_sums(named, F.col("timestamp"), ["product_id"], {"views": F.lit(1)}, size, slide,
+                        with_late_offset=late_windows, ticks=1)
+    return counted.select("product_id", (F.col("window_end") * 1000).alias("window_end"), "views")
 
 
 def rank_windows(counts: DataFrame, n: int = HOT_N) -> DataFrame:
@@ -81,10 +84,10 @@ def run_hot_products(spark: SparkSession, lines_path: str, output_dir: str,
     """
     prepare(spark)
     ingested = os.path.join(output_dir, "ingested")
-    write_ingested(parsed_behavior_lines(spark.read.parquet(lines_path)), ingested)
-    accepted = read_ingested(spark, ingested, "accepted")
+    written = write_ingested(parsed_behavior_lines(spark.read.parquet(lines_path)), ingested)
+    accepted = accepted_rows(written, BEHAVIOR_COLUMNS)
     rankings_path = os.path.join(output_dir, "rankings")
-    rank_windows(views_per_window(typed_views(accepted)), n).write.mode("overwrite") \
+    rank_windows(views_per_window(typed_views(accepted), size, slide), n).write.mode("overwrite") \
         .parquet(rankings_path)
     reports_path = os.path.join(output_dir, "reports")
     top_n_report(spark.read.parquet(rankings_path)).write.mode("overwrite").parquet(reports_path)
@@ -153,34 +156,29 @@ def dedup_behavior(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the raw lines; the quarantine is written beside them."""
-    path = ingest_lines(spark, folder, "ingest_behavior")
-    return read_ingested(spark, path, "accepted").select("line_id", *BEHAVIOR_COLUMNS)
+    return accepted_rows(ingest_lines(spark, folder, "ingest_behavior"), ["line_id", *BEHAVIOR_COLUMNS])
 
 
-def ingest_lines(spark: SparkSession, folder: str, name: str) -> str:
-    """Ingest the raw behaviour lines once; returns the written location.
+def ingest_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Ingest the raw behaviour lines once; returns the written rows.
 
     Later steps read the typed rows or the quarantine from there: a filter on
     the parse outcome over the raw lines would repeat the whole parse inside
     the filter.
     """
-    path = scratch_path(spark, name)
-    write_ingested(parsed_behavior_lines(table(spark, folder, "behavior_lines")), path)
-    return path
+    return write_ingested(parsed_behavior_lines(table(spark, folder, "behavior_lines")), scratch_path(spark, name))
 
 
 def behavior_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines ingestion rejects, each with its reason."""
-    path = ingest_lines(spark, folder, "behavior_rejects")
-    return read_ingested(spark, path, "rejected").select("line_id", "file_name", "value",
-                                                         "reason")
+    return rejected_rows(ingest_lines(spark, folder, "behavior_rejects"), ["line_id", "file_name", "value"])
 
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
     """The typed log and the accepted raw lines as one feed, duplicates kept."""
     log = table(spark, folder, "user_behavior").select(
         F.lit("log").alias("source"), F.col("seq").alias("id"), *BEHAVIOR_COLUMNS)
-    accepted = read_ingested(spark, ingest_lines(spark, folder, "union_all"), "accepted")
+    accepted = accepted_rows(ingest_lines(spark, folder, "union_all"), ["line_id", *BEHAVIOR_COLUMNS])
     lines = accepted.select(F.lit("lines").alias("source"), F.col("line_id").alias("id"),
                             *BEHAVIOR_COLUMNS)
     return log.unionByName(lines)
@@ -272,8 +270,8 @@ def hot_products_stream(spark: SparkSession, folder: str) -> DataFrame:
     ranking reads the typed table.
     """
     prepare(spark)
-    path = ingest_lines(spark, folder, "hot_products_stream")
-    return hot_products_late_aware(read_ingested(spark, path, "accepted"))
+    written = ingest_lines(spark, folder, "hot_products_stream")
+    return hot_products_late_aware(accepted_rows(written, ["line_id", *BEHAVIOR_COLUMNS]))
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,3 +316,19 @@ def hot_categories(spark: SparkSession, folder: str, n: int = HOT_N) -> DataFram
     hourly = hourly_category_views(spark, folder)
     ranked = top_n(hourly, ["window_start"], [F.col("views").desc(), F.col("category_id")], n)
     return ranked.select("window_start", "rank", "category_id", "views")
+
+
+def hourly_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of event time: page views, different visitors, and those never seen before.
+
+    Views are counted per user and hour first.  A user's first hour is the
+    minimum over that smaller table, so no hour or user is gathered in one task.
+    """
+    views = table(spark, folder, "user_behavior").filter(is_view() & F.col("timestamp").isNotNull())
+    hour = F.col("timestamp") - F.pmod("timestamp", F.lit(3600))
+    visits = views.groupBy("user_id", hour.alias("hour_start")).agg(F.count("*").alias("views"))
+    seen = visits.groupBy("hour_start").agg(F.sum("views").alias("views"), F.count("*").alias("visitors"))
+    new = (visits.groupBy("user_id").agg(F.min("hour_start").alias("hour_start"))
+           .groupBy("hour_start").agg(F.count("*").alias("new_visitors")))
+    return seen.join(new, "hour_start", "left").select(
+        "hour_start", "views", "visitors", F.coalesce("new_visitors", F.lit(0)).alias("new_visitors"))

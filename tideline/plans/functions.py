@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tideline.operators import udf
 from tideline.plans.roster import latest_students
 from tideline.session import prepare, scratch_path, table
-from tideline.streaming.io import read_stream
+from tideline.streaming.io import batch_partition_writer, read_stream
 
 
 # ------------------------------------------------------------- scalar maps
@@ -66,20 +66,15 @@ def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
                         "seq long, position int, token string, length int")
 
 
-def map_with_setup(spark: SparkSession, folder: str,
-                   max_lookup_rows: int = 1_000_000) -> DataFrame:
+def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Scores with student names from a roster file loaded once per task.
 
     The latest roster is written to shared storage; each task reads it once
-    before its first batch.  The roster's row count is checked first, since
-    every task holds it whole; a larger roster is joined instead.
+    before its first batch and holds it whole.
     """
     prepare(spark)
     roster = latest_students(spark, folder).select("student_id", "name")
     scores = table(spark, folder, "scores")
-    if roster.count() > max_lookup_rows:
-        joined = scores.join(roster, "student_id", "left")
-        return joined.select(F.coalesce("name", F.lit("")).alias("name"), "subject", "score")
     path = scratch_path(spark, "roster_lookup")
     roster.write.parquet(path)
 
@@ -199,8 +194,8 @@ def custom_sink(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "custom_sink")
     delivered = os.path.join(root, "delivered")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(delivered)
+    # A batch repeated after a stop between its write and its marker replaces its own rows.
+    sink = batch_partition_writer(delivered)
 
     # A glob naming the one table file: the file source takes its folder as
     # the base only for globbed paths.

@@ -12,8 +12,8 @@ from tideline.session import scratch_path, table
 from tideline.sources.ingest import (
     ORDER_DELIVERY,
     ORDER_ITEM,
+    accepted_rows,
     parse_lines,
-    read_ingested,
     write_ingested,
 )
 
@@ -36,15 +36,13 @@ def parsed_deliveries(lines: DataFrame) -> DataFrame:
 def ingest_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Typed order items; rejected lines go to the quarantine beside them."""
     path = scratch_path(spark, "order_items")
-    write_ingested(parsed_items(table(spark, folder, "item_lines")), path)
-    return read_ingested(spark, path, "accepted").select(*ITEM_COLUMNS)
+    return accepted_rows(write_ingested(parsed_items(table(spark, folder, "item_lines")), path), ITEM_COLUMNS)
 
 
 def ingest_order_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Typed delivery records; rejected lines go to the quarantine beside them."""
     path = scratch_path(spark, "order_deliveries")
-    write_ingested(parsed_deliveries(table(spark, folder, "delivery_lines")), path)
-    return read_ingested(spark, path, "accepted").select(*DELIVERY_COLUMNS)
+    return accepted_rows(write_ingested(parsed_deliveries(table(spark, folder, "delivery_lines")), path), DELIVERY_COLUMNS)
 
 
 def tagged_feeds(items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -75,11 +73,10 @@ def run_order_pairing(spark: SparkSession, items_path: str, deliveries_path: str
     """Ingest both feeds (with quarantines) and write the matched pairs."""
     items_out = os.path.join(output_dir, "items")
     deliveries_out = os.path.join(output_dir, "deliveries")
-    write_ingested(parsed_items(spark.read.parquet(items_path)), items_out)
-    write_ingested(parsed_deliveries(spark.read.parquet(deliveries_path)), deliveries_out)
+    items = write_ingested(parsed_items(spark.read.parquet(items_path)), items_out)
+    deliveries = write_ingested(parsed_deliveries(spark.read.parquet(deliveries_path)), deliveries_out)
     pairs_out = os.path.join(output_dir, "pairs")
-    pair_orders(read_ingested(spark, items_out, "accepted").select(*ITEM_COLUMNS),
-                read_ingested(spark, deliveries_out, "accepted").select(*DELIVERY_COLUMNS)) \
+    pair_orders(accepted_rows(items, ITEM_COLUMNS), accepted_rows(deliveries, DELIVERY_COLUMNS)) \
         .write.parquet(pairs_out)
     return {"items": items_out, "deliveries": deliveries_out, "pairs": pairs_out}
 
@@ -95,12 +92,31 @@ def order_pairing(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_feeds(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Ingest both feeds once (quarantines written) and read the typed rows."""
     root = scratch_path(spark, name)
-    write_ingested(parsed_items(table(spark, folder, "item_lines")), os.path.join(root, "items"))
-    write_ingested(parsed_deliveries(table(spark, folder, "delivery_lines")),
-                   os.path.join(root, "deliveries"))
-    return (read_ingested(spark, os.path.join(root, "items"), "accepted").select(*ITEM_COLUMNS),
-            read_ingested(spark, os.path.join(root, "deliveries"), "accepted")
-            .select(*DELIVERY_COLUMNS))
+    items = write_ingested(parsed_items(table(spark, folder, "item_lines")), os.path.join(root, "items"))
+    deliveries = write_ingested(parsed_deliveries(table(spark, folder, "delivery_lines")),
+                                os.path.join(root, "deliveries"))
+    return accepted_rows(items, ITEM_COLUMNS), accepted_rows(deliveries, DELIVERY_COLUMNS)
+
+
+def order_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order of either feed: its items and their price, and its latest delivery.
+
+    Rejected lines of both feeds go to quarantines.  Delivery rows with one
+    ``seq`` are one delivery.  The overview is written as a table and read back.
+    """
+    items, deliveries = ingest_feeds(spark, folder, "order_overview")
+    sold = items.groupBy("order_id").agg(F.count("*").alias("items"), F.sum("price").alias("total_price"))
+    latest = F.max(F.struct("seq", "time_stamp", "address"))
+    sent = (deliveries.groupBy("order_id", "seq").agg(F.max("time_stamp").alias("time_stamp"),
+                                                      F.max("address").alias("address"))
+            .groupBy("order_id").agg(F.count("*").alias("deliveries"), latest.alias("last")))
+    overview = sold.join(sent, "order_id", "full").select(
+        "order_id", F.coalesce("items", F.lit(0)).alias("items"),
+        F.coalesce("total_price", F.lit(0.0)).alias("total_price"),
+        F.coalesce("deliveries", F.lit(0)).alias("deliveries"), "last.time_stamp", "last.address")
+    path = scratch_path(spark, "order_overview")
+    overview.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def unmatched_order_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,15 +171,13 @@ def rejected_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.filter(F.col("outcome") == REJECTED).select(*columns, "reason")
 
 
-def write_ingested(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write accepted and rejected rows in one pass, split by ``outcome``.
+def write_ingested(parsed: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write accepted and rejected rows in one pass; returns all rows as written.
 
     One scan of the raw input feeds both the typed table
-    (``outcome=accepted``) and the quarantine (``outcome=rejected``).
+    (``outcome=accepted``) and the quarantine (``outcome=rejected``).  Either
+    may be missing, as may both for an empty feed; the result then has no such
+    rows.  A filter on ``outcome`` reads only that part.
     """
     parsed.write.mode(mode).partitionBy("outcome").parquet(path)
-
-
-def read_ingested(spark, path: str, outcome: str) -> DataFrame:
-    """Read the accepted or rejected part of a written ingestion."""
-    return spark.read.parquet(f"{path}/outcome={outcome}")
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
