@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 
 def format_utc_millis(millis: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format epoch milliseconds in UTC whatever the session time zone is."""
+    """Format epoch milliseconds in UTC whatever the session time zone is.
+
+    A time beyond what a timestamp can hold is given as its number.
+    """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MILLISECOND", millis, epoch), pattern)
+    text = F.date_format(F.timestamp_add("MILLISECOND", millis, epoch), pattern)
+    limit = 2**63 // 1000 - 1
+    return F.when(millis.between(-limit, limit), text).otherwise(millis.cast("string"))

@@ -121,3 +121,21 @@ def pair_join_waiting(spark: SparkSession, folder: str) -> DataFrame:
     waiting = waiting_rows(rows, ["user_id", "product_id"], "seq", "behavior", "_payload")
     return waiting.select("user_id", "product_id", F.col("behavior").alias("side"),
                           F.col("_payload").alias("seq"))
+
+
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and UTC day, the products bought more than once.
+
+    Only buys that found a cart in the pair join count, each once however often
+    it was replayed.
+    """
+    prepare(spark)
+    rows = (table(spark, folder, "user_behavior")
+            .filter(F.col("behavior").isin("cart", "buy") & F.col("product_id").isNotNull())
+            .select("user_id", "product_id", "seq", "behavior", F.struct("seq", "timestamp").alias("_payload")))
+    pairs = pair_in_order(rows, ["user_id", "product_id"], "seq", "behavior", "_payload")
+    buy = F.when(F.col("later_side") == "buy", F.col("later")).otherwise(F.col("earlier"))
+    bought = pairs.select("user_id", "product_id", buy.alias("_buy")).filter("_buy.timestamp is not null").distinct()
+    day = F.col("_buy.timestamp") - F.pmod("_buy.timestamp", F.lit(86_400))
+    return (bought.groupBy("user_id", day.alias("day_start"), "product_id")
+            .agg(F.count("*").alias("purchases")).filter("purchases >= 2"))

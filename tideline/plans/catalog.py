@@ -27,6 +27,7 @@ QUERIES = {
     "union_all": behavior.union_all,
     "late_data_drop": behavior.late_data_drop,
     "late_rows": behavior.late_rows,
+    "hourly_visitors": behavior.hourly_visitors,
     "session_count": behavior.session_count,
     "text_scan": behavior.text_scan,
     "conversion_funnel": behavior.conversion_funnel,
@@ -39,11 +40,13 @@ QUERIES = {
     "window_cogroup": carts.window_cogroup_query,
     "pair_join": carts.pair_join,
     "pair_join_waiting": carts.pair_join_waiting,
+    "repeat_buyers": carts.repeat_buyers,
     # orders
     "ingest_order_items": orders.ingest_order_items,
     "ingest_order_deliveries": orders.ingest_order_deliveries,
     "order_pairing": orders.order_pairing,
     "unmatched_order_rows": orders.unmatched_order_rows,
+    "order_overview": orders.order_overview,
     # roster
     "load_dimension": roster.load_dimension,
     "broadcast_lookup": roster.broadcast_lookup,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SEP = "\n"
+GROUP_MARK = "="
 
 
 def write_lines(df: DataFrame, path: str, value: str = "value", group: str | None = None,
@@ -26,7 +27,9 @@ def write_lines(df: DataFrame, path: str, value: str = "value", group: str | Non
     if group and order:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartitionByRange(parts, group, order).sortWithinPartitions(group, order)
-    rows = rows.select(F.col(value).alias("value"), *([group] if group else []))
+    # An empty group would be read back as null, so folder names start with a mark.
+    named = [F.concat(F.lit(GROUP_MARK), F.col(group).cast("string")).alias(group)] if group else []
+    rows = rows.select(F.col(value).alias("value"), *named)
     writer = rows.write.mode(mode).option("lineSep", LINE_SEP)
     if group:
         writer = writer.partitionBy(group)
@@ -38,4 +41,5 @@ def read_lines(spark: SparkSession, path: str, group: str | None = None) -> Data
     reader = spark.read.option("lineSep", LINE_SEP)
     if group:
         reader = reader.schema(f"value string, `{group}` string")
+        return reader.text(path).withColumn(group, F.substring(group, 1 + len(GROUP_MARK), 2**31 - 1))
     return reader.text(path)
