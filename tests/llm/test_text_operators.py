@@ -223,6 +223,26 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
     assert len(rows) == 210
 
 
+@pytest.mark.parametrize("text, names, kept", [
+    ("Dr. Helen Miller came. Miller said: MILLER's", "Helen Miller MILLER", "Dr. came said"),
+    ("Dr. Anna Maria Schmidt and the Schmidts", "Anna Maria Schmidt", "and the"),
+    ("Mr. J. Smith met Frau Müller-Lang. Lang left", "J. Smith Müller Lang", "met Frau left"),
+    ("Earlier, Lopez sang. Jennifer Lopez left with Ludwig", "Jennifer Lopez", "Earlier, sang. left Ludwig"),
+    ("Herr Prof. Dr. von der Leyen saw Patrick O'Neill", "Leyen Patrick Neill", "Prof. von der saw"),
+    ("Miss the bus. Mark the date. St. Louis Cardinals", "", "Miss the bus. Mark date. St. Louis Cardinals"),
+])
+def test_names_are_replaced_wherever_they_stand(text, names, kept):
+    # All names are made up for this test.
+    new, found = surrogates.replace_personal(text, b"key")
+    assert not [n for n in names.split() if n in new] and all(k in new for k in kept.split())
+    assert bool(found) == bool(names) and (names or new == text)
+
+
+def test_a_name_keeps_its_surrogate_in_a_text():
+    new, _ = surrogates.replace_personal("Dr. Helen Miller came. Miller said", b"key")
+    assert new.split()[2] == new.split()[4]
+
+
 def test_counts_after_edits_equal_counting_anew(vocabulary):
     def counts(words):
         raw = [w.encode() for w in words]

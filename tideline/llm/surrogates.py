@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -20,12 +21,24 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tideline.llm.jobs import prepare_texts
 from tideline.session import table
 
-#: Given names that are exchanged for another of the same gender and script.
+#: Given names that are exchanged for another of the same gender and script.  Each is in one row only.
 GIVEN_NAMES = tuple(tuple(names.split()) for names in (
-    "James John Robert Michael William David Thomas Daniel Paul Mark Peter Hans Karl Jean Pierre Louis Juan Carlos Luis",
-    "Mary Anna Maria Laura Sarah Emma Julia Linda Susan Karen Helen Claire Marie Sophie Carmen Lucia Elena Petra Ursula",
-    "Иван Алексей Дмитрий Сергей Николай Павел Михаил Андрей Борис Виктор",
-    "Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Вера Людмила",
+    "James John Robert Michael William David Thomas Daniel Paul Mark Peter Hans Karl Jean Pierre Louis Juan Carlos Luis "
+    "Richard Joseph Charles Christopher Matthew Anthony Steven Andrew Kenneth George Joshua Kevin Brian Edward Ronald "
+    "Timothy Jason Jeffrey Ryan Jacob Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory "
+    "Alexander Patrick Henry Walter Adam Nathan Philip Simon Martin Stefan Andreas Jürgen Klaus Wolfgang Dieter Uwe Günter "
+    "Helmut Heinrich Friedrich Matthias Tobias Sebastian Florian Lukas Felix Jacques François Michel Philippe Nicolas "
+    "Julien Antoine Laurent Olivier Étienne José Antonio Manuel Francisco Javier Miguel Pedro Alejandro Fernando Sergio "
+    "Pablo Jorge Diego Rafael Mohammed Ahmed Ali Omar Marco Giovanni Giuseppe Luca",
+    "Mary Anna Maria Laura Sarah Emma Julia Linda Susan Karen Helen Claire Marie Sophie Carmen Lucia Elena Petra Ursula "
+    "Patricia Jennifer Elizabeth Barbara Jessica Margaret Lisa Nancy Betty Sandra Ashley Emily Kimberly Donna Michelle "
+    "Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Brenda Pamela Nicole Samantha "
+    "Katherine Christine Catherine Rachel Janet Heather Diane Olivia Alice Jane Anne Ann Monika Sabine Renate Brigitte "
+    "Claudia Andrea Birgit Heike Katharina Johanna Hannah Lena Greta Nathalie Isabelle Sylvie Françoise Camille Chloé "
+    "Amélie Juliette Hélène Céline María Ana Isabel Cristina Marta Teresa Beatriz Pilar Lucía Sofía Fatima Aisha Giulia "
+    "Francesca Chiara",
+    "Иван Алексей Дмитрий Сергей Николай Павел Михаил Андрей Борис Виктор Александр Владимир Евгений Юрий Олег Игорь",
+    "Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Вера Людмила Екатерина Юлия Галина Нина Марина Ксения",
 ))
 #: Letters that stand in for each other in names; case is kept.
 _NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àâèêëîïôùû", "äöü", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
@@ -33,6 +46,34 @@ _NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àâèêëîï
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+#: Given names that are also ordinary words: alone, they are read as such unless the document has them in a name.
+_WORDS_TOO = {"Mark", "Вера"}
+#: Capitalised words that end a name, as in headings and after a title.
+_NO_NAMES = "|".join("""
+    The An And Or But Nor So In On At Of For From To With By As If Is Was Are Were Be Has Had Have Will Would Can Could Did
+    Does Do Not He She It We They You His Her Its Our Your My Their This That These Those Who What When Where Why How Then
+    There Here After Before While Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February July September
+    October November December President Speaker Chairman Minister Director Secretary Professor Doktor Inc Ltd Corp GmbH
+    University Street Avenue Road World Universe America Der Das Ein Eine Und Im Am Ist Hat War Er Sie Wir Les Une Et Est Il
+    Elle El Los Las Un Una Y Es И В На Он Она Не Но""".split())
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x2000)) if c.isupper()) + "]"
+#: A letter, or an accent that is a character of its own.
+_LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
+_GAP = r"[^\S\r\n]{1,2}"
+_WORD = (rf"(?!(?:{_NO_NAMES})\b){_CAPITAL}(?:{_LETTER}+|(?=['’]{_CAPITAL}))(?:['’]{_CAPITAL}{_LETTER}+)*"
+         rf"(?:[-‐‑]{_CAPITAL}{_LETTER}+)*")
+_INITIALS = rf"(?:{_CAPITAL}\.-?)+|(?![AI]){_CAPITAL}(?={_GAP}{_CAPITAL})"
+_PARTICLES = rf"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|zum|zur|bin|ibn|al|el|y){_GAP}){{0,3}}"
+_REST = rf"(?:{_GAP}{_PARTICLES}(?:{_WORD}|{_INITIALS}))"
+_GIVEN = "|".join(sorted((n for pool in GIVEN_NAMES for n in pool if n not in _WORDS_TOO), key=len, reverse=True))
+_FIRST = "".join(sorted({n[0] for n in (*_TITLES.split("|"), *_GIVEN.split("|"), *_WORDS_TOO)}))
+_NAME = (rf"(?=[{_FIRST}])(?<!\w)(?:"
+         rf"(?:(?:{_TITLES})(?:\.?{_GAP}|\.\r?\n?))+(?P<titled>{_PARTICLES}(?:{_WORD}|{_INITIALS}|{_CAPITAL}(?!\w)){_REST}*)"
+         rf"|(?<!\bSt )(?<!\bSt\. )(?<!\bSaint )(?<!\bSan )(?<!\bSanta )"
+         rf"(?P<name>(?:(?:{_GIVEN})(?!{_LETTER}|\d)(?:[-‐‑]{_CAPITAL}{_LETTER}+)*{_REST}*"
+         rf"|(?:{'|'.join(sorted(_WORDS_TOO))}){_REST}+)))")
+#: What is exchanged in a name: words and initials, but neither particles nor the O of O'Neill.
+_PART = re.compile(rf"(?<![^\W\d_])(?!{_CAPITAL}['’]){_CAPITAL}{_LETTER}*")
 _FOUND = re.compile(
     r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<key>\bAKIA[0-9A-Z]{16}\b)"
@@ -40,8 +81,10 @@ _FOUND = re.compile(
     r"|(?P<address>\b(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}\b(?!\.\d))"
     r"|(?P<card>\b\d(?:[ -]?\d){12,18}\b)"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b)"
-    rf"|\b(?:{_TITLES})\.? (?P<name>[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
-_MAY_HOLD = re.compile(rf"[0-9@=:]|\b(?:{_TITLES})\b")
+    rf"|{_NAME}")
+_NAME_FOUND = re.compile(_NAME)
+#: Texts without any of these hold nothing but names, which are found much faster alone.
+_MAY_HOLD = re.compile(r"[0-9@=:]|AKIA")
 
 
 def permute(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[int]:
@@ -96,26 +139,58 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         new = iter(body + str((_luhn(body) + int(digits[-1]) - _luhn(digits[:-1])) % 10))
         return "".join(next(new) if c.isdigit() else c for c in value)
     if kind == "name":
-        return " ".join(_name(key, part, at) for at, part in enumerate(value.split(" ")))
+        return _PART.sub(lambda part: _name(key, part[0]), value)
     return _exchange(key, kind, value, plain)
 
 
-def _name(key: bytes, name: str, at: int) -> str:
+@lru_cache(maxsize=1 << 14)
+def _name(key: bytes, name: str) -> str:
+    """The surrogate of one word of a name, or of an initial."""
+    shown = name.capitalize()
     for pool in GIVEN_NAMES:
-        if name in pool:
-            return pool[permute(key, "given", [pool.index(name)], [len(pool)])[0]]
+        if shown in pool:
+            new = pool[permute(key, "given", [pool.index(shown)], [len(pool)])[0]]
+            return new.upper() if name.isupper() else new
+    if len(name) == 1:
+        return _exchange(key, "initial", name, _NAME_LETTERS)
     # The last letter often tells the gender, so it stays.
-    changed = _exchange(key, f"name{name[-1]}", name[:-1], _NAME_LETTERS) + name[-1]
+    changed = _exchange(key, f"name{name[-1].lower()}", name[:-1], _NAME_LETTERS) + name[-1]
     return name if any(changed in pool for pool in GIVEN_NAMES) else changed
 
 
+def _mentions(text: str, start: int, stop: int, parts: set[str]) -> Iterator[tuple[int, int, str]]:
+    """Where words of known names stand between two places, also with an s added as in "the Millers"."""
+    for match in _PART.finditer(text, start, stop):
+        word = match[0].lower()
+        if word in parts:
+            yield *match.span(), "name"
+        elif word[-1] == "s" and word[:-1] in parts:
+            yield match.start(), match.end() - 1, "name"
+
+
+def _places(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of all that is replaced, in order."""
+    found = []
+    for match in (_FOUND if _MAY_HOLD.search(text) else _NAME_FOUND).finditer(text):
+        kind = match.lastgroup
+        found.append((*match.span(kind), "name" if kind == "titled" else kind))
+    parts = {part.lower() for start, stop, kind in found if kind == "name"
+             for part in _PART.findall(text[start:stop]) if len(part) > 1}
+    done = 0
+    for start, stop, kind in found:
+        if parts:
+            yield from _mentions(text, done, start, parts)
+        yield start, stop, kind
+        done = stop
+    if parts:
+        yield from _mentions(text, done, len(text), parts)
+
+
 def replace_personal(text: str, key: bytes) -> tuple[str, list[tuple[str, str]]]:
     """The text with surrogates, and the kind and surrogate of each place."""
     out, done, found = [], 0, []
-    for match in _FOUND.finditer(text):
-        kind = match.lastgroup
-        start, stop = match.span(kind)
-        new = surrogate(key, kind, match[kind])
+    for start, stop, kind in _places(text):
+        new = surrogate(key, kind, text[start:stop])
         out += [text[done:start], new]
         done = stop
         found.append((kind, new))
@@ -126,9 +201,11 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``surrogates``, an array of kind and value.
 
     E-mail and network addresses, phone and card numbers, access keys, passwords
-    and names after a title are replaced.  Whoever has ``key`` can tell which
-    surrogate a known value got, so it must be kept secret.  Null and empty
-    texts stay as they are.  A column ``surrogates`` of ``docs`` is replaced.
+    and names are replaced.  A name is found after a title or by a given name of
+    ``GIVEN_NAMES``, and ends with its line; then each of its words is replaced
+    in the whole document.  Whoever has ``key`` can tell which surrogate a known
+    value got, so it must be kept secret.  Null and empty texts stay as they are.
+    A column ``surrogates`` of ``docs`` is replaced.
     """
     rest = docs.drop("surrogates")
     names = rest.columns
@@ -139,7 +216,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
             texts, found = [], []
             for text in batch.column("text").to_pylist():
                 own: list = []
-                if text and _MAY_HOLD.search(text):
+                if text:
                     text, own = replace_personal(text, key)
                 texts.append(text)
                 found.append([{"kind": k, "value": v} for k, v in own])
