@@ -243,6 +243,29 @@ def test_a_name_keeps_its_surrogate_in_a_text():
     assert new.split()[2] == new.split()[4]
 
 
+@pytest.mark.parametrize("value, kind", [
+    ("+14155550123", "phone"), ("+1 (415) 555-0123", "phone"), ("415-555-0123", "phone"), ("06 12 34 56 78", "phone"),
+    ("06.12.34.56.78", "phone"), ("+33 6 12 34 56 78", "phone"), ("+33 (0)6 12 34 56 78", "phone"),
+    ("+4915112345678", "phone"), ("0475 12 34 56", "phone"), ("612 34 56 78", "phone"), ("044 668 18 00", "phone"),
+    ("123-45-6789", "social"), ("2001:db8::8a2e:370:7334", "address"), ("fe80::1", "address"),
+    ("2001:0db8:85a3:0000:0000:8a2e:0370:7334", "address"), ("10.1.2.3", "address"),
+])
+def test_each_form_of_a_number_is_replaced_whole(value, kind):
+    # All numbers and addresses are made up for this test.
+    new, found = surrogates.replace_personal(f"so {value}, or", b"key")
+    assert [k for k, _ in found] == [kind] and new == f"so {found[0][1]}, or" and found[0][1] != value
+
+
+@pytest.mark.parametrize("text", ["on 01-02-2024 at 12:30:45", "x[1::2] and std::add(a::b)", "01 02 03 04 05 06", "10 + 12345678"])
+def test_other_numbers_stay(text):
+    assert surrogates.replace_personal(text, b"key") == (text, [])
+
+
+def test_spellings_of_an_address_share_a_surrogate():
+    # The address is made up for this test.
+    assert len({surrogates.surrogate(b"key", "address", a) for a in ("2001:db8::1", "2001:0DB8:0:0:0:0:0:1")}) == 1
+
+
 def test_counts_after_edits_equal_counting_anew(vocabulary):
     def counts(words):
         raw = [w.encode() for w in words]

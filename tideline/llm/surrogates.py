@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -74,13 +75,28 @@ _NAME = (rf"(?=[{_FIRST}])(?<!\w)(?:"
          rf"|(?:{'|'.join(sorted(_WORDS_TOO))}){_REST}+)))")
 #: What is exchanged in a name: words and initials, but neither particles nor the O of O'Neill.
 _PART = re.compile(rf"(?<![^\W\d_])(?!{_CAPITAL}['’]){_CAPITAL}{_LETTER}*")
+_HEX = "[0-9A-Fa-f]{1,4}"
+#: All eight groups, or a short form with a digit that begins as addresses in use do, unlike ``x[1::2]`` and ``a::b``.
+_ADDRESS_6 = (rf"(?={_HEX}:)(?<![\w:.])(?:(?:{_HEX}:){{7}}{_HEX}"
+              rf"|(?=[A-Fa-f:]*\d)(?:[23][0-9A-Fa-f]|[Ff][C-Fc-f])[0-9A-Fa-f]{{2}}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?!\w)")
+_PHONE = "|".join((
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    # Any other international number, of 8 to 15 digits when compact.
+    r"\+\d{8,15}(?!\d)",
+    r"\+\d(?:[ ()./-]{0,2}\d){7,12}(?!\d)",
+    # National numbers of nine digits or more with groups of two, but no longer rows of such groups.
+    r"(?<!\b\d\d[ .-])(?=\d(?:[ .-]?\d){8})(?:0[1-9]\d{0,2}|[6-9]\d\d(?=(?P<pair>[ .-])\d\d(?P=pair)\d\d(?P=pair)))"
+    r"(?P<gap>[ .-])\d{2,3}(?:(?P=gap)\d\d){2,3}(?!\d|(?P=gap)\d\d\b)",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b"))
 _FOUND = re.compile(
     r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<key>\bAKIA[0-9A-Z]{16}\b)"
     r"|\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?(?P<secret>[^\s,;]+)"
-    r"|(?P<address>\b(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}\b(?!\.\d))"
+    r"|(?P<address>\b(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}\b(?!\.\d)|"
+    rf"{_ADDRESS_6})"
+    r"|(?=\d)(?P<social>(?<![\w-])\d{3}(?P<dash>[ -])\d\d(?P=dash)\d{4}(?![\w-]))"
     r"|(?P<card>\b\d(?:[ -]?\d){12,18}\b)"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b)"
+    rf"|(?=[+(\d])(?P<phone>(?<![\w.])(?:{_PHONE}))"
     rf"|{_NAME}")
 _NAME_FOUND = re.compile(_NAME)
 #: Texts without any of these hold nothing but names, which are found much faster alone.
@@ -130,6 +146,14 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         return _exchange(key, kind + top.lower(), rest, plain) + dot + top
     if kind == "key":
         return value[:4] + _exchange(key, kind, value[4:], plain)
+    if kind == "address" and ":" in value:
+        try:
+            groups = [int(x, 16) for x in IPv6Address(value).exploded.split(":")]
+        except ValueError:  # too many groups
+            return _exchange(key, kind, value, plain)
+        # All spellings of an address have one surrogate; groups of zeros stay.
+        new = iter(permute(key, kind, [x - 1 for x in groups if x], [65535] * (8 - groups.count(0))))
+        return str(IPv6Address(b"".join((next(new) + 1 if x else 0).to_bytes(2) for x in groups)))
     if kind == "address":
         return ".".join(map(str, permute(key, kind, [int(x) for x in value.split(".")], [256] * 4)))
     if kind == "card":
@@ -200,8 +224,8 @@ def replace_personal(text: str, key: bytes) -> tuple[str, list[tuple[str, str]]]
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``surrogates``, an array of kind and value.
 
-    E-mail and network addresses, phone and card numbers, access keys, passwords
-    and names are replaced.  A name is found after a title or by a given name of
+    E-mail and network addresses, phone, card and social security numbers, access
+    keys, passwords and names are replaced.  A name is found after a title or by a given name of
     ``GIVEN_NAMES``, and ends with its line; then each of its words is replaced
     in the whole document.  Whoever has ``key`` can tell which surrogate a known
     value got, so it must be kept secret.  Null and empty texts stay as they are.
