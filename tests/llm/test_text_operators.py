@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -223,19 +224,19 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
     assert len(rows) == 210
 
 
-@pytest.mark.parametrize("text, names, kept", [
-    ("Dr. Helen Miller came. Miller said: MILLER's", "Helen Miller MILLER", "Dr. came said"),
-    ("Dr. Anna Maria Schmidt and the Schmidts", "Anna Maria Schmidt", "and the"),
-    ("Mr. J. Smith met Frau Müller-Lang. Lang left", "J. Smith Müller Lang", "met Frau left"),
-    ("Earlier, Lopez sang. Jennifer Lopez left with Ludwig", "Jennifer Lopez", "Earlier, sang. left Ludwig"),
-    ("Herr Prof. Dr. von der Leyen saw Patrick O'Neill", "Leyen Patrick Neill", "Prof. von der saw"),
-    ("Miss the bus. Mark the date. St. Louis Cardinals", "", "Miss the bus. Mark date. St. Louis Cardinals"),
+@pytest.mark.parametrize("text, names", [
+    ("Dr. Helen Miller came. Miller said: MILLER's", "Helen Miller MILLER"),
+    ("Dr. Anna Maria Schmidt and the Schmidts", "Anna Maria Schmidt Schmidts"),
+    ("Mr. J. Smith met Frau Müller-Lang. Lang left", "J Smith Müller Lang"),
+    ("Earlier, Lopez sang. Jennifer Lopez left with Ludwig", "Jennifer Lopez"),
+    ("Herr Prof. Dr. von der Leyen saw Patrick O'Neill", "Leyen Patrick Neill"),
+    ("Miss the bus. Mark the date. St. Louis Cardinals", ""),
 ])
-def test_names_are_replaced_wherever_they_stand(text, names, kept):
+def test_names_are_replaced_wherever_they_stand(text, names):
     # All names are made up for this test.
-    new, found = surrogates.replace_personal(text, b"key")
-    assert not [n for n in names.split() if n in new] and all(k in new for k in kept.split())
-    assert bool(found) == bool(names) and (names or new == text)
+    new, _ = surrogates.replace_personal(text, b"key")
+    words = zip(re.findall(r"\w+", text), re.findall(r"\w+", new), strict=True)
+    assert all((word != other) == (word in names.split()) for word, other in words)
 
 
 def test_a_name_keeps_its_surrogate_in_a_text():
@@ -266,6 +267,15 @@ def test_spellings_of_an_address_share_a_surrogate():
     assert len({surrogates.surrogate(b"key", "address", a) for a in ("2001:db8::1", "2001:0DB8:0:0:0:0:0:1")}) == 1
 
 
+def test_every_name_is_replaced_by_one_of_its_own():
+    # One of these shares its form with the given names Ann and Ana, which stand for given names only.
+    names = [a + b + c for a in "AEIOU" for b in "bcdfghjklmnpqrstvwxyz" for c in "an"]
+    names += [n for pool in surrogates.GIVEN_NAMES for n in pool if n not in names]
+    for key in (b"key", b"other"):
+        new = [surrogates.surrogate(key, "name", n) for n in names]
+        assert len(set(new)) == len(names) and not [n for n, m in zip(names, new, strict=True) if n == m]
+
+
 def test_counts_after_edits_equal_counting_anew(vocabulary):
     def counts(words):
         raw = [w.encode() for w in words]

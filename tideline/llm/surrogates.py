@@ -115,8 +115,25 @@ def permute(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[
     return out
 
 
+def replace(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[int]:
+    """As ``permute``, but no row stays as it is: all rows lie on one keyed circle, and each gets the next."""
+    out = permute(key, kind, values, sizes)
+    for at, size in enumerate(sizes):
+        out[at] = (out[at] + 1) % size
+        if out[at]:
+            break
+    form = f"{kind}:{sizes}".encode()
+    for turn in reversed(range(4)):
+        state = blake2b(form + bytes([turn]), key=key, digest_size=16).digest()
+        for at in range(len(out)) if turn % 2 == 0 else reversed(range(len(out))):
+            mixed = out[at]
+            out[at] = (mixed - int.from_bytes(state[:8])) % sizes[at]
+            state = blake2b(state + mixed.to_bytes(4), digest_size=16).digest()
+    return out
+
+
 def _exchange(key: bytes, kind: str, text: str, alphabets: tuple[str, ...]) -> str:
-    """Permute the characters of ``text`` that are in an alphabet; keep the rest and all case."""
+    """Replace the characters of ``text`` that are in an alphabet; keep the rest and all case."""
     places, values, sizes = [], [], []
     for at, char in enumerate(text):
         for alphabet in alphabets:
@@ -127,7 +144,7 @@ def _exchange(key: bytes, kind: str, text: str, alphabets: tuple[str, ...]) -> s
                 break
     used = [next(a for a in alphabets if text[at].lower() in a) for at in places]
     out = list(text)
-    for at, value, alphabet in zip(places, permute(key, kind, values, sizes), used, strict=True):
+    for at, value, alphabet in zip(places, replace(key, kind, values, sizes), used, strict=True):
         out[at] = alphabet[value].upper() if text[at].isupper() else alphabet[value]
     return "".join(out)
 
@@ -173,13 +190,17 @@ def _name(key: bytes, name: str) -> str:
     shown = name.capitalize()
     for pool in GIVEN_NAMES:
         if shown in pool:
-            new = pool[permute(key, "given", [pool.index(shown)], [len(pool)])[0]]
+            new = pool[replace(key, "given", [pool.index(shown)], [len(pool)])[0]]
             return new.upper() if name.isupper() else new
     if len(name) == 1:
         return _exchange(key, "initial", name, _NAME_LETTERS)
     # The last letter often tells the gender, so it stays.
-    changed = _exchange(key, f"name{name[-1].lower()}", name[:-1], _NAME_LETTERS) + name[-1]
-    return name if any(changed in pool for pool in GIVEN_NAMES) else changed
+    kind, new = f"name{name[-1].lower()}", name
+    while True:
+        new = _exchange(key, kind, new[:-1], _NAME_LETTERS) + name[-1]
+        # Given names stand for given names only, so the circle is followed past them.
+        if not any(new.capitalize() in pool for pool in GIVEN_NAMES):
+            return new
 
 
 def _mentions(text: str, start: int, stop: int, parts: set[str]) -> Iterator[tuple[int, int, str]]:
