@@ -210,6 +210,15 @@ def test_shards_are_even_and_numbered(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_rewritten_shards_keep_documents_with_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None if i % 5 == 0 else i // 3, f"text {i}", 10 + i % 7, 0 if i < 150 else 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size long, old_shard int")
+    path = str(tmp_path / "shards")
+    assert resharding.rewrite_shards(resharding.reshard(docs, 3), path) == [0, 1, 2]
+    written = spark.read.parquet(path).select("doc_id", "text", "size").collect()
+    assert sorted(map(repr, map(tuple, written))) == sorted(repr(r[:3]) for r in rows)
+
+
 def test_surrogates_keep_form_and_stay_distinct(spark):
     # All addresses, numbers and names are made up for this test.
     text = "Mr. John Doe, jo.doe@mail.example.com or +1 (972) 555-0145, 10.1.2.3, card 4111 1111 1111 1111"

@@ -134,17 +134,20 @@ def _window(keys: list[str], *order: Column | str):
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def rewrite_shards(docs: DataFrame, layout: DataFrame, path: str) -> list[int]:
+def rewrite_shards(docs: DataFrame, path: str) -> list[int]:
     """Write the files of the shards that gain or lose documents; returns their numbers.
 
-    ``layout`` has ``doc_id``, ``old_shard`` and ``shard``.  Each shard written
-    is a folder ``shard=<n>`` below ``path``; the files of all others stay valid.
+    ``docs`` has ``old_shard`` and ``shard`` on each row, as ``reshard`` leaves
+    them, so ids may be null or repeated.  Each shard written is a folder
+    ``shard=<n>`` below ``path``; the files of all others stay valid.
     """
-    moved = layout.where("old_shard is distinct from shard")
+    # Documents that tie in size and id could be dealt otherwise when computed again.
+    placed = stored(docs, "placed")
+    moved = placed.where("old_shard is distinct from shard")
     changed = sorted(r[0] for r in moved.select(F.explode(F.array("old_shard", "shard")).alias("s"))
                      .where("s is not null").distinct().collect())
-    kept = layout.where(F.col("shard").isin(changed)).select("doc_id", "shard")
-    docs.join(kept, "doc_id").write.partitionBy("shard").parquet(os.path.join(path, ""), mode="errorifexists")
+    kept = placed.where(F.col("shard").isin(changed)).drop("old_shard")
+    kept.write.partitionBy("shard").parquet(os.path.join(path, ""), mode="errorifexists")
     return changed
 
 
