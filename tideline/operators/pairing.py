@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds, block_of
+from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, join_blocks, plan_blocks, with_blocks
 
 
 def _with_offsets(tagged: DataFrame, keys: list[str], order: str, side: str, payload: str,
@@ -28,12 +28,12 @@ def _with_offsets(tagged: DataFrame, keys: list[str], order: str, side: str, pay
     A *reset* is a row whose side repeats the previous row's side (or the
     key's first row); a run starts at each reset.  One pass of windows over
     ``(key, block)`` gives positions, previous rows and the latest reset
-    inside the block; a summary per block, combined over the key's earlier
-    blocks, gives what the block's first rows need from before it.
+    inside the block.  For keys that are cut into blocks, a summary per block,
+    combined over the key's earlier blocks, gives what the block's first rows
+    need from before it.
     """
-    bounds = block_bounds(tagged, F.col(order), rows_per_block)
-    base = tagged.withColumn(
-        BLOCK, block_of(F.col(order), bounds))
+    blocks = plan_blocks(tagged, keys, F.col(order), rows_per_block)
+    base = with_blocks(tagged, keys, F.col(order), blocks)
     w = Window.partitionBy(*keys, BLOCK).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stepped = base.select("*", F.row_number().over(w).alias("_l_n"),
@@ -42,7 +42,12 @@ def _with_offsets(tagged: DataFrame, keys: list[str], order: str, side: str, pay
     rows = stepped.withColumn(
         "_l_reset", F.max(F.when(F.col("_l_prev_side") == F.col(side), F.col("_l_n"))).over(upto))
 
-    summary = rows.groupBy(*keys, BLOCK).agg(
+    if not blocks.needed:
+        return rows.select(*tagged.columns, F.col("_l_n").cast("long").alias("_pos"),
+                           (F.col("_l_n") - F.coalesce("_l_reset", F.lit(1))).alias("_offset"),
+                           F.col("_l_prev").alias("_prev"))
+
+    summary = rows.filter(F.col(BLOCK) > 0).groupBy(*keys, BLOCK).agg(
         F.count(F.lit(1)).alias("_b_n"),
         F.min_by(side, order).alias("_b_first"),
         F.max_by(side, order).alias("_b_last"),
@@ -59,17 +64,16 @@ def _with_offsets(tagged: DataFrame, keys: list[str], order: str, side: str, pay
     block_reset = F.greatest(F.col("_p_n") + F.col("_b_reset"),
                              F.when(first_resets, F.col("_p_n") + 1))
     prefix = before.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_k_blk"),
-        "_p_n", "_p_last_side", "_p_last", first_resets.alias("_p_first_resets"),
+        *keys, BLOCK, "_p_n", "_p_last_side", "_p_last", first_resets.alias("_p_first_resets"),
         F.max(block_reset).over(earlier).alias("_p_run"))
 
-    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(BLOCK) == F.col("_k_blk")]
-    joined = rows.join(prefix, cond, "inner")
+    joined = join_blocks(rows, keys, prefix)
     first = F.col("_l_n") == 1
-    pos = F.col("_p_n") + F.col("_l_n")
+    before_block = F.coalesce("_p_n", F.lit(0))
+    pos = before_block + F.col("_l_n")
     run_start = F.greatest(F.col("_p_run"),
-                           F.when(F.col("_p_first_resets"), F.col("_p_n") + 1),
-                           F.col("_p_n") + F.col("_l_reset"))
+                           F.when(F.coalesce("_p_first_resets", F.lit(True)), before_block + 1),
+                           before_block + F.col("_l_reset"))
     return joined.select(
         *tagged.columns, pos.alias("_pos"), (pos - run_start).alias("_offset"),
         F.when(first, F.col("_p_last")).otherwise(F.col("_l_prev")).alias("_prev"))

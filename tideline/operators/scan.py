@@ -2,26 +2,26 @@
 
 A window ``partitionBy(key).orderBy(seq)`` sends every row of a key to one
 task, so a key holding a third of the data would be sorted and scanned by a
-single task.  ``ordered_scan`` splits each key's rows into *blocks* of
+single task.  ``ordered_scan`` cuts the rows of such keys into *blocks* of
 consecutive order values:
 
-1. rows are tagged with ``block = (order - low) div width``, where ``width``
-   is chosen from one small aggregate (min, max, count) so that a block holds
-   about ``rows_per_block`` rows of the whole table, whatever the key;
-2. running values are computed inside each ``(key, block)`` by a window;
-3. a per-``(key, block)`` summary (count, sums, maxima, last row) is combined
-   across the key's earlier blocks by a window over the summaries, which are
-   ``rows_per_block`` times fewer than the rows;
-4. the two are joined on ``(key, block)``; the join reuses the hash
-   partitioning of step 2, so the only full shuffle is that of step 2.
-
-All running values are exact.  Keys must be non-null.
+1. one aggregate finds the keys with very many rows (a frequent-items sketch)
+   and cut points that leave about equally many rows between them (a quantile
+   sketch), so a few far values do not put all rows in one block;
+2. running values are computed inside each ``(key, block)`` by a window; all
+   other keys are one block, and for them this is the whole work;
+3. for the cut keys, a summary per block (count, sums, maxima, last row) is
+   combined across earlier blocks and joined to the rows; it has one row per
+   block, however many keys and rows there are.
+
+All running values are exact, whatever the sketches find.  Keys must be non-null.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,36 +29,66 @@ ROWS_PER_BLOCK = 1 << 20
 MIN_ROWS_PER_BLOCK = 1 << 12
 BLOCK = "_blk"
 
+#: Most blocks that one key is cut into.
+MOST_BLOCKS = 1000
+#: Most keys that are cut, and keys that the sketch follows to find them.  A key
+#: with more than about one in 7,500 rows is always found.
+MOST_CUT_KEYS = 1000
+FOLLOWED_KEYS = 10_000
+
 
 @dataclass(frozen=True)
-class Bounds:
-    low: int
-    width: int
+class Blocks:
+    """Cut points of the order, and hashes of the keys to cut (None: there is no key)."""
+
+    cuts: tuple[float, ...]
+    cut_keys: tuple[int, ...] | None
 
+    @property
+    def needed(self) -> bool:
+        return bool(self.cuts) and self.cut_keys != ()
 
-def block_bounds(df: DataFrame, block_on: Column, rows_per_block: int = ROWS_PER_BLOCK) -> Bounds:
-    """Choose the block width from the range and count of ``block_on``.
 
-    Blocks hold ``rows_per_block`` rows at most, and fewer on small inputs so
+def plan_blocks(df: DataFrame, keys: list[str], block_on: Column, rows_per_block: int = ROWS_PER_BLOCK) -> Blocks:
+    """Choose which keys are cut into blocks, and where.
+
+    Blocks hold about ``rows_per_block`` rows, and fewer on small inputs so
     that there are at least two blocks per core.
     """
-    row = df.agg(F.min(block_on).alias("lo"), F.max(block_on).alias("hi"),
-                 F.count(block_on).alias("n")).first()
-    if row is None or not row["n"]:
-        return Bounds(0, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    shares = [i / MOST_BLOCKS for i in range(1, MOST_BLOCKS)]
+    aggs = [F.count(F.lit(1)).alias("n"), F.percentile_approx(block_on, shares, 10_000).alias("cuts")]
+    if keys:
+        aggs.append(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_CUT_KEYS),
+                                    F.lit(FOLLOWED_KEYS)).alias("keys"))
+    row = df.agg(*aggs).first()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    target = min(rows_per_block, max(MIN_ROWS_PER_BLOCK, n // (2 * cores)))
-    if rows_per_block < MIN_ROWS_PER_BLOCK:
-        target = rows_per_block
-    width = max(1, -(-((hi - lo + 1) * target) // n))
-    return Bounds(lo, width)
-
-
-def block_of(block_on: Column, bounds: Bounds) -> Column:
-    """The block of each row; a null order value falls in block -1, first."""
-    block = F.floor((block_on - F.lit(bounds.low)) / F.lit(bounds.width)).cast("long")
-    return F.coalesce(block, F.lit(-1).cast("long"))
+    target = min(rows_per_block, max(MIN_ROWS_PER_BLOCK, row["n"] // (2 * cores)))
+    if row["n"] <= target or not row["cuts"]:
+        return Blocks((), None if not keys else ())
+    every = max(1, target * MOST_BLOCKS // row["n"])
+    cuts = tuple(sorted({float(c) for c in row["cuts"][every - 1::every]}))
+    if not keys:
+        return Blocks(cuts, None)
+    return Blocks(cuts, tuple(sorted(k["item"] for k in row["keys"] if k["count"] > target)))
+
+
+def with_blocks(df: DataFrame, keys: list[str], block_on: Column, blocks: Blocks) -> DataFrame:
+    """Add the block of each row: 0 for keys that are not cut, else from 1, nulls first."""
+    if not blocks.needed:
+        return df.withColumn(BLOCK, F.lit(0).cast("long"))
+    bucketizer = Bucketizer(splits=[float("-inf"), *blocks.cuts, float("inf")], inputCol="_at", outputCol="_bucket")
+    placed = bucketizer.transform(df.withColumn("_at", F.coalesce(block_on.cast("double"), F.lit(0.0))))
+    block = F.when(block_on.isNull(), F.lit(1)).otherwise(F.col("_bucket") + 2).cast("long")
+    if blocks.cut_keys is not None:
+        block = F.when(F.xxhash64(*keys).isin(*blocks.cut_keys), block).otherwise(F.lit(0).cast("long"))
+    return placed.withColumn(BLOCK, block).drop("_at", "_bucket")
+
+
+def join_blocks(rows: DataFrame, keys: list[str], prefix: DataFrame) -> DataFrame:
+    """``rows`` with what ``prefix`` says about their block; nulls for keys that are not cut."""
+    named = prefix.withColumnsRenamed({c: f"_k_{c}" for c in [*keys, BLOCK]})
+    cond = [F.col(c) == F.col(f"_k_{c}") for c in [*keys, BLOCK]]
+    return rows.join(named, cond, "left").drop(*[f"_k_{c}" for c in [*keys, BLOCK]])
 
 
 def _combine_sum(before: Column, local: Column) -> Column:
@@ -78,7 +108,6 @@ def ordered_scan(
     previous: dict[str, Column] | None = None,
     strict_maxes: dict[str, Column] | None = None,
     concats: dict[str, tuple[Column, str]] | None = None,
-    bounds: Bounds | None = None,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add running values per key in ``order``.
@@ -96,9 +125,8 @@ def ordered_scan(
     """
     sums, maxes, concats = sums or {}, maxes or {}, concats or {}
     previous, strict_maxes = previous or {}, strict_maxes or {}
-    if bounds is None:
-        bounds = block_bounds(df, block_on, rows_per_block)
-    base = df.withColumn(BLOCK, block_of(block_on, bounds))
+    blocks = plan_blocks(df, keys, block_on, rows_per_block)
+    base = with_blocks(df, keys, block_on, blocks)
     block_key = [*keys, BLOCK]
     w = Window.partitionBy(*block_key).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -112,6 +140,12 @@ def ordered_scan(
     local += [F.max(e).over(strictly_before).alias(f"_l_x_{n}") for n, e in strict_maxes.items()]
     local += [F.collect_list(e).over(upto).alias(f"_l_c_{n}") for n, (e, _) in concats.items()]
     rows = base.select("*", *local)
+    if not blocks.needed:
+        out = [F.col("_l_n").cast("long").alias(count)] if count else []
+        out += [F.col(f"_l_{kind}_{n}").alias(n) for kind, names in (
+            ("s", sums), ("m", maxes), ("p", previous), ("x", strict_maxes)) for n in names]
+        out += [F.array_join(f"_l_c_{n}", sep).alias(n) for n, (_, sep) in concats.items()]
+        return rows.select(*df.columns, BLOCK, *out)
 
     order_struct = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
 
@@ -122,7 +156,7 @@ def ordered_scan(
     # The summary reads the input again with a map-side partial aggregate: a
     # second scan of a few columns and a tiny shuffle cost less than sorting
     # and windowing the full rows a second time.
-    summary = base.groupBy(*block_key).agg(
+    summary = base.filter(F.col(BLOCK) > 0).groupBy(*block_key).agg(
         F.count(F.lit(1)).alias("_b_n"),
         *[F.sum(e).alias(f"_b_s_{n}") for n, e in sums.items()],
         *[F.max(e).alias(f"_b_m_{n}") for n, e in maxes.items()],
@@ -133,7 +167,7 @@ def ordered_scan(
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_k_blk"),
+        *block_key,
         F.coalesce(F.sum("_b_n").over(earlier), F.lit(0)).alias("_p_n"),
         *[F.sum(f"_b_s_{n}").over(earlier).alias(f"_p_s_{n}") for n in sums],
         *[F.max(f"_b_m_{n}").over(earlier).alias(f"_p_m_{n}") for n in maxes],
@@ -141,12 +175,11 @@ def ordered_scan(
         *[F.max(f"_b_x_{n}").over(earlier).alias(f"_p_x_{n}") for n in strict_maxes],
         *[F.collect_list(f"_b_c_{n}").over(earlier).alias(f"_p_c_{n}") for n in concats],
     )
-    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(BLOCK) == F.col("_k_blk")]
-    joined = rows.join(prefix, cond, "inner")
+    joined = join_blocks(rows, keys, prefix)
 
     out = []
     if count:
-        out.append((F.col("_p_n") + F.col("_l_n")).alias(count))
+        out.append((F.coalesce("_p_n", F.lit(0)) + F.col("_l_n")).alias(count))
     out += [_combine_sum(F.col(f"_p_s_{n}"), F.col(f"_l_s_{n}")).alias(n) for n in sums]
     out += [F.greatest(F.col(f"_p_m_{n}"), F.col(f"_l_m_{n}")).alias(n) for n in maxes]
     out += [F.when(F.col("_l_n") == 1, F.col(f"_p_p_{n}")).otherwise(F.col(f"_l_p_{n}")).alias(n)

@@ -12,29 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, block_bounds, block_of
+from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, join_blocks, plan_blocks, with_blocks
 
 
 def session_starts(points: DataFrame, keys: list[str], t: str, gap: int,
                    rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add ``session_start`` to rows of ``keys, t`` (``t`` a long time).
 
-    Times are cut into blocks of consecutive values.  Inside a block, a
-    window finds the starts whose previous time is in the block; the first
-    time of a block looks at the latest time of the key's earlier blocks,
-    taken with the latest start before the block from a small per-block
-    summary.
+    A window finds the starts of each key.  The times of keys with very many
+    are cut into blocks of consecutive values first; there, the first time of
+    a block looks at the latest time of the key's earlier blocks, taken with the
+    latest start before the block from a small per-block summary.
     """
-    bounds = block_bounds(points, F.col(t), rows_per_block)
-    base = points.withColumn(
-        BLOCK, block_of(F.col(t), bounds))
+    blocks = plan_blocks(points, keys, F.col(t), rows_per_block)
+    base = with_blocks(points, keys, F.col(t), blocks)
     w = Window.partitionBy(*keys, BLOCK).orderBy(t)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stepped = base.withColumn("_l_prev", F.lag(t).over(w))
-    rows = stepped.withColumn(
-        "_l_start", F.max(F.when(F.col(t) - F.col("_l_prev") > gap, F.col(t))).over(upto))
+    # The first time of a key that is not cut always starts a session.
+    starts = F.col(t) - F.col("_l_prev") > gap
+    rows = stepped.withColumn("_l_start", F.max(F.when(
+        starts | (F.col("_l_prev").isNull() & (F.col(BLOCK) == 0)), F.col(t))).over(upto))
 
-    summary = rows.groupBy(*keys, BLOCK).agg(
+    if not blocks.needed:
+        return rows.select(*points.columns, F.col("_l_start").alias("session_start"))
+
+    summary = rows.filter(F.col(BLOCK) > 0).groupBy(*keys, BLOCK).agg(
         F.min(t).alias("_b_first"), F.max(t).alias("_b_last"), F.max("_l_start").alias("_b_start"))
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -43,12 +46,11 @@ def session_starts(points: DataFrame, keys: list[str], t: str, gap: int,
     first_starts = F.col("_p_last").isNull() | (F.col("_b_first") - F.col("_p_last") > gap)
     block_start = F.greatest(F.col("_b_start"), F.when(first_starts, F.col("_b_first")))
     prefix = before.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_k_blk"),
+        *keys, BLOCK,
         F.when(first_starts, F.col("_b_first")).alias("_p_first_start"),
         F.max(block_start).over(earlier).alias("_p_run"))
 
-    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(BLOCK) == F.col("_k_blk")]
-    joined = rows.join(prefix, cond, "inner")
+    joined = join_blocks(rows, keys, prefix)
     start = F.greatest(F.col("_p_run"), F.col("_p_first_start"), F.col("_l_start"))
     return joined.select(*points.columns, start.alias("session_start"))
 
