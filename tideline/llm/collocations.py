@@ -1,13 +1,17 @@
 """Phrases whose words occur together more often than their parts suggest.
 
-Counts are exact and follow Toivonen's method.  A sample of the texts proposes
+Frequent phrases are found by Toivonen's method.  A sample of the texts proposes
 words and pairs that may be frequent.  A full pass counts those and their
 negative border, the phrases all of whose parts were proposed.  A frequent
 phrase of the border that the sample missed is a failure: it is proposed too,
 and a further pass counts what this adds to the border, until nothing is missed.
 
-The proposals reach the tasks as a bit set of fixed size.  Phrases that share a
-bit with a proposed one are counted as well, which costs time but changes no
+These passes add up hashes of phrases, which are small to shuffle; two phrases
+that share a hash can only make a rare phrase look frequent.  A last pass counts
+the phrases found, by their words, so the result is exact.
+
+Sets of phrases reach the tasks as bits of a fixed number.  Phrases that share a
+bit with one of the set are counted as well, which costs time but changes no
 count.
 """
 
@@ -38,7 +42,7 @@ BEST = 2000
 #: One in so many texts is in the sample.
 SAMPLED = 5
 #: Bytes of text that a task counts together; a longer piece is counted whole.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 23
 #: 64-bit words of the set of proposed phrases.
 SLOTS = 1 << 20
 
@@ -46,30 +50,33 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BLANK, _END, _WORD = range(3)
 _KINDS = bytes(_BLANK if b in b" \t" else _END if b in b".,;:!?\n\v\f\r" else _WORD for b in range(256))
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-_COUNTS = "lang string, words int, phrase string, hash long, proposed boolean, n long"
 
 
-class Proposed:
-    """A set of phrase hashes as bits; it may hold more than was put in, never less."""
+class PhraseSet:
+    """Phrase hashes as bits; it may hold more than was put in, never less."""
 
     def __init__(self, bits: np.ndarray) -> None:
         self.bits = bits
 
-    def __contains__(self, hashes: np.ndarray) -> bool:
-        return bool(self.holds(hashes).all())
-
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        slots = (hashes >> np.uint64(6)) & np.uint64(len(self.bits) - 1)
-        return (self.bits[slots] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
-
-    def with_phrases(self, phrases: DataFrame) -> Proposed:
-        """This set and the ``hash`` column of ``phrases``; at most one row per slot is collected."""
-        slot = F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit(len(self.bits) - 1))
-        bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-        found = phrases.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        slots = (hashes >> np.uint64(8)) & np.uint64(len(self.bits) - 1)
+        return (self.bits[slots] >> ((hashes >> np.uint64(2)) & np.uint64(63))) & np.uint64(1) == 1
+
+    def joined(self, found: pa.Table, column: str) -> PhraseSet:
         bits = self.bits.copy()
-        bits[found.column("slot").to_numpy()] |= found.column("bits").to_numpy().view(np.uint64)
-        return Proposed(bits)
+        bits[found.column("slot").to_numpy()] |= found.column(column).to_numpy().view(np.uint64)
+        return PhraseSet(bits)
+
+
+def _as_bits(frequent: DataFrame, slots: int) -> pa.Table:
+    """The ``hash`` column as bits, at most one row per slot: of words and pairs, and of all phrases.
+
+    The lowest two bits of a hash are the number of words.
+    """
+    slot = F.shiftrightunsigned("hash", 8).bitwiseAND(F.lit(slots - 1))
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 2) & 63 as int))")
+    short = F.when(F.expr("hash & 3") < LONGEST, bit).otherwise(F.lit(0).cast("long"))
+    return frequent.groupBy(slot.alias("slot")).agg(F.bit_or(short).alias("short"), F.bit_or(bit).alias("all")).toArrow()
 
 
 def phrase_counts(docs: DataFrame, minimum: int = MINIMUM, sampled: int = SAMPLED, slots: int = SLOTS) -> DataFrame:
@@ -82,117 +89,156 @@ def phrase_counts(docs: DataFrame, minimum: int = MINIMUM, sampled: int = SAMPLE
     punctuation mark or line end.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    in_sample = F.pmod(F.xxhash64("text"), F.lit(sampled)) == 0
-    share = _counted(texts.where(in_sample & F.col("text").isNotNull()), None, None)
+    nothing = PhraseSet(np.zeros(slots, np.uint64))
+    in_sample = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(sampled)) == 0)
     lowered = max(2, minimum // (2 * sampled))
-    before = None
-    proposed = Proposed(np.zeros(slots, np.uint64)).with_phrases(share.where((F.col("n") >= lowered) & (F.col("words") > 0)))
-    passes = []
+    sample = _hash_counts(texts.where(in_sample), None, None).where(F.col("n") >= lowered)
+    before, proposed, frequent = None, nothing.joined(_as_bits(sample, slots), "short"), nothing
     while True:
-        counted = _counted(texts, proposed, before).where((F.col("n") >= minimum) | (F.col("words") == 0))
-        passes.append(stored(counted, "phrases"))
-        missed = passes[-1].where(~F.col("proposed") & F.col("words").between(1, LONGEST - 1))
-        if missed.isEmpty():
+        found = _as_bits(_hash_counts(texts, proposed, before).where(F.col("n") >= minimum), slots)
+        frequent = frequent.joined(found, "all")
+        before, proposed = proposed, proposed.joined(found, "short")
+        if (before.bits == proposed.bits).all():
             break
-        before, proposed = proposed, proposed.with_phrases(missed)
-    out = passes[0]
-    for more in passes[1:]:
-        out = out.union(more)
-    return out.select("lang", "words", "phrase", "n")
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, data in _together(batches):
+            yield from _in_parts(Phrases(lang, data).named(shared.value))
+
+    counted = texts.mapInArrow(run, "lang string, words int, phrase string, n long")
+    return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(
+        (F.col("n") >= minimum) | (F.col("words") == 0))
 
 
-def _counted(texts: DataFrame, proposed: Proposed | None, before: Proposed | None) -> DataFrame:
-    """Counts of the border of ``proposed`` that the border of ``before`` did not have.
+def _hash_counts(texts: DataFrame, proposed: PhraseSet | None, before: PhraseSet | None) -> DataFrame:
+    """Counts by hash, of the border of ``proposed`` without what the border of ``before`` had.
 
-    Without ``proposed``, words and pairs are all counted.
+    Without ``proposed``, all words and pairs are counted.
     """
     shared = texts.sparkSession.sparkContext.broadcast((proposed, before))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = defaultdict(list), 0
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                if text:
-                    waiting[lang].append(text)
-                    held += len(text)
-                if held >= TOGETHER:
-                    yield from _flushed(waiting, *shared.value)
-                    waiting, held = defaultdict(list), 0
-        yield from _flushed(waiting, *shared.value)
-
-    rows = texts.mapInArrow(run, _COUNTS)
-    return rows.groupBy("lang", "words", "phrase").agg(
-        F.first("hash").alias("hash"), F.first("proposed").alias("proposed"), F.sum("n").alias("n"))
-
-
-def _flushed(waiting: dict, proposed: Proposed | None, before: Proposed | None) -> Iterator[pa.RecordBatch]:
-    for lang, texts in waiting.items():
-        data = b"\n".join(texts)
-        kinds = data.translate(_KINDS)
-        start = 0
-        while start < len(data):
-            # A long text is cut where a piece ends, which no phrase crosses.
-            stop = len(data) if len(data) - start <= 2 * TOGETHER else kinds.find(_END, start + TOGETHER) + 1 or len(data)
-            for rows in _phrases(lang, data[start:stop], proposed, before):
-                for at in range(0, len(rows), 50_000):
-                    yield rows.slice(at, 50_000)
-            start = stop
-
-
-def _phrases(lang: str, data: bytes, proposed: Proposed | None, before: Proposed | None) -> Iterator[pa.RecordBatch]:
-    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
-    inside = kinds == _WORD
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
-    starts = edges[::2]
-    if not len(starts):
-        return
-    offsets = np.concatenate(([0], np.cumsum(edges[1::2] - starts))).astype(np.int32)
-    letters = np.frombuffer(data.translate(_LOWER), np.uint8)[inside]
-    coded = pc.dictionary_encode(pa.BinaryArray.from_buffers(
-        pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]))
-    words, ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    seed = xxh3_64_intdigest(lang.encode())
-    hashes = np.fromiter((xxh3_64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
-    known = proposed.holds(hashes) if proposed else np.ones(len(words), bool)
-
-    def rows(count: int, phrase: pa.Array, own: np.ndarray, is_known: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.full(len(n), lang, object), pa.string()), pa.array(np.full(len(n), count, np.int32)),
-            phrase.cast(pa.string()), pa.array(own.view(np.int64)), pa.array(is_known), pa.array(n.astype(np.int64)),
-        ], names=["lang", "words", "phrase", "hash", "proposed", "n"])
-
-    if before is None:
-        yield rows(0, pa.array([b""]), np.zeros(1, np.uint64), np.ones(1, bool), np.array([len(ids)]))
-        yield rows(1, words, hashes, known, np.bincount(ids, minlength=len(words)))
-
-    piece = np.cumsum(kinds == _END)[starts]
-    at = np.flatnonzero((piece[1:] == piece[:-1]) & known[ids[:-1]] & known[ids[1:]])
-    if not len(at):
-        return
-    # Pairs of two proposed words, numbered; and which of them are new in this pass.
-    pairs, number, n = np.unique(ids[at] * len(words) + ids[at + 1], return_inverse=True, return_counts=True)
-    first, second = pairs // len(words), pairs % len(words)
-    own = mix(hashes[first] * _PLACES[0] + hashes[second] * _PLACES[1])
-    pair_known = proposed.holds(own) if proposed else np.ones(len(own), bool)
-    word_before = before.holds(hashes) if before else np.zeros(len(words), bool)
-    pair_before = word_before[first] & word_before[second]
-    texts = pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(second)), b" ")
-    new = np.flatnonzero(~pair_before)
-    if len(new):
-        yield rows(2, texts.take(pa.array(new)), own[new], pair_known[new], n[new])
-    if proposed is None:
-        return
-
-    # A triple is in the border if both of its pairs were proposed.
-    follows = np.flatnonzero((at[1:] == at[:-1] + 1) & pair_known[number[:-1]] & pair_known[number[1:]])
-    if before:
-        counted = pair_before & before.holds(own)
-        follows = follows[~(counted[number[follows]] & counted[number[follows + 1]])]
-    if len(follows):
-        triples, n = np.unique(number[follows] * len(words) + ids[at[follows + 1] + 1], return_counts=True)
-        head, last = triples // len(words), triples % len(words)
-        phrase = pc.binary_join_element_wise(texts.take(pa.array(head)), words.take(pa.array(last)), b" ")
-        yield rows(3, phrase, np.zeros(len(n), np.uint64), np.ones(len(n), bool), n)
+        for lang, data in _together(batches):
+            yield from _in_parts(Phrases(lang, data).border(*shared.value))
+
+    return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language, several at a time; a long one is cut where no phrase crosses."""
+    waiting, held = defaultdict(list), 0
+
+    def joined() -> Iterator[tuple[str, bytes]]:
+        for lang, texts in waiting.items():
+            data = b"\n".join(texts)
+            kinds = data.translate(_KINDS) if len(data) > 2 * TOGETHER else b""
+            start = 0
+            while start < len(data):
+                rest = len(data) - start
+                stop = len(data) if rest <= 2 * TOGETHER else kinds.find(_END, start + TOGETHER) + 1 or len(data)
+                yield lang, data[start:stop]
+                start = stop
+
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            if text:
+                waiting[lang].append(text)
+                held += len(text)
+            if held >= TOGETHER:
+                yield from joined()
+                waiting, held = defaultdict(list), 0
+    yield from joined()
+
+
+def _in_parts(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in found:
+        for at in range(0, len(rows), 100_000):
+            yield rows.slice(at, 100_000)
+
+
+class Phrases:
+    """The words of some text as numbers, and the hashes of its words and pairs."""
+
+    def __init__(self, lang: str, data: bytes) -> None:
+        self.lang = lang
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        inside = kinds == _WORD
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
+        starts = edges[::2]
+        offsets = np.concatenate(([0], np.cumsum(edges[1::2] - starts))).astype(np.int32)
+        letters = np.frombuffer(data.translate(_LOWER), np.uint8)[inside]
+        coded = pc.dictionary_encode(pa.BinaryArray.from_buffers(
+            pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]))
+        self.words, self.ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        seed = xxh3_64_intdigest(lang.encode())
+        self.hashes = self._sized(np.fromiter(
+            (xxh3_64_intdigest(w, seed) for w in self.words.to_pylist()), np.uint64, len(self.words)), 1)
+        piece = np.cumsum(kinds == _END, dtype=np.int32)[starts]
+        self.follows = piece[1:] == piece[:-1]
+
+    @staticmethod
+    def _sized(hashes: np.ndarray, words: int) -> np.ndarray:
+        return hashes & ~np.uint64(3) | np.uint64(words)
+
+    def _joined(self, first: np.ndarray, second: np.ndarray, words: int) -> np.ndarray:
+        return self._sized(mix(first * _PLACES[0] + second * _PLACES[1]), words)
+
+    def _pairs(self, among: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Places of pairs of the words ``among``; the different pairs; the number of each place's; counts."""
+        at = np.flatnonzero(self.follows & among[self.ids[:-1]] & among[self.ids[1:]])
+        return at, *np.unique(self.ids[at] * len(self.words) + self.ids[at + 1], return_inverse=True, return_counts=True)
+
+    def border(self, proposed: PhraseSet | None, before: PhraseSet | None) -> Iterator[pa.RecordBatch]:
+        """Hashes and counts of the phrases whose parts are all in ``proposed``, but not all in ``before``."""
+
+        def rows(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
+
+        if before is None:
+            yield rows(self.hashes, np.bincount(self.ids, minlength=len(self.words)))
+        known = proposed.holds(self.hashes) if proposed else np.ones(len(self.words), bool)
+        at, pairs, number, n = self._pairs(known)
+        first, second = pairs // max(1, len(self.words)), pairs % max(1, len(self.words))
+        hashes = self._joined(self.hashes[first], self.hashes[second], 2)
+        old_word = before.holds(self.hashes) if before else np.zeros(len(self.words), bool)
+        old = old_word[first] & old_word[second]
+        yield rows(hashes[~old], n[~old])
+        if proposed is None:
+            return
+        known, old = proposed.holds(hashes), old & before.holds(hashes) if before else old
+        chosen = (at[1:] == at[:-1] + 1) & known[number[:-1]] & known[number[1:]] & ~(old[number[:-1]] & old[number[1:]])
+        triples = self._joined(hashes[number[:-1][chosen]], self.hashes[self.ids[at[1:][chosen] + 1]], 3)
+        yield rows(*np.unique(triples, return_counts=True))
+
+    def named(self, frequent: PhraseSet) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases in ``frequent`` by their words, and of all words as the phrase without any."""
+
+        def rows(words: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array([self.lang] * len(n), pa.string()), pa.array(np.full(len(n), words, np.int32)),
+                phrases.cast(pa.string()), pa.array(n)], names=["lang", "words", "phrase", "n"])
+
+        yield rows(0, pa.array([b""]), np.array([len(self.ids)]))
+        known = frequent.holds(self.hashes)
+        chosen = np.flatnonzero(known)
+        yield rows(1, self.words.take(pa.array(chosen)), np.bincount(self.ids, minlength=len(self.words))[chosen])
+        at, pairs, number, n = self._pairs(known)
+        first, second = pairs // max(1, len(self.words)), pairs % max(1, len(self.words))
+        hashes = self._joined(self.hashes[first], self.hashes[second], 2)
+        known = frequent.holds(hashes)
+        chosen = np.flatnonzero(known)
+        yield rows(2, self._texts(first[chosen], second[chosen]), n[chosen])
+        # Where two frequent pairs overlap, and their triple is frequent too.
+        chosen = np.flatnonzero((at[1:] == at[:-1] + 1) & known[number[:-1]] & known[number[1:]])
+        pair, last = number[chosen], self.ids[at[chosen + 1] + 1]
+        chosen = frequent.holds(self._joined(hashes[pair], self.hashes[last], 3))
+        triples, n = np.unique(pair[chosen] * len(self.words) + last[chosen], return_counts=True)
+        pair, last = triples // max(1, len(self.words)), triples % max(1, len(self.words))
+        yield rows(3, self._texts(first[pair], second[pair], last), n)
+
+    def _texts(self, *words: np.ndarray) -> pa.Array:
+        return pc.binary_join_element_wise(*(self.words.take(pa.array(w)) for w in words), b" ")
 
 
 def collocations(docs: DataFrame, best: int = BEST, minimum: int = MINIMUM, inside: int = INSIDE,
