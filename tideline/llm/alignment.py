@@ -10,6 +10,7 @@ the other groups are shuffled to be counted.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tideline.llm.jobs import prepare_texts, stored
@@ -27,6 +29,8 @@ from tideline.session import table
 
 FIRST = "byte_bpe_50k.json"
 SECOND = "piece_bpe_32k.model"
+#: How byte-level vocabularies split a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that a task encodes at once; a longer text goes alone.
 TOGETHER = 1 << 20
 #: Pairs that hold at least one in so many links; there can be no more of them.
@@ -36,7 +40,11 @@ COUNTED = 4_000_000
 
 
 class ByteLevelTokens:
-    """A byte-level vocabulary in the format of the tokenizers library."""
+    """A byte-level vocabulary in the format of the tokenizers library.
+
+    If its merges stand in the order of their ids, tiktoken gives the same ids
+    and is used, since it takes a third of the time.
+    """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
@@ -54,6 +62,17 @@ class ByteLevelTokens:
         for token, number in self.tokenizer.get_vocab().items():
             known = all(x in letters for x in token)
             self.pieces[number] = bytes(letters[x] for x in token) if known else token.encode()
+        self.ranked = self._ranked(json.loads(self.source))
+
+    def _ranked(self, parts: dict) -> Encoding | None:
+        model, split = parts["model"], parts["pre_tokenizer"]
+        merged = ["".join(x.split(" ") if isinstance(x, str) else x) for x in model["merges"]]
+        numbers = [model["vocab"][x] for x in merged]
+        plain = split == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        if not plain or parts["normalizer"] or model.get("ignore_merges") or numbers != list(range(256, 256 + len(merged))):
+            return None
+        ranks = {self.pieces[k]: k for k in range(256 + len(merged))}
+        return Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __getstate__(self) -> str:
         return self.source
@@ -64,6 +83,8 @@ class ByteLevelTokens:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text with a space before it."""
+        if self.ranked:
+            return [self.ranked.encode_to_numpy(" " + x, disallowed_special=()).astype(np.int64) for x in texts]
         found = self.tokenizer.encode_batch_fast([" " + x for x in texts], add_special_tokens=False)
         return [np.array(x.ids, np.int64) for x in found]
 
@@ -154,7 +175,7 @@ def align(docs: DataFrame, first, second) -> DataFrame:
 class _Aligner:
     def __init__(self, first, second) -> None:
         self.first, self.second = first, second
-        self.first_pieces, self.second_pieces = pa.array(first.pieces, pa.binary()), pa.array(second.pieces, pa.binary())
+        self.pieces = [pa.array(t.pieces, pa.binary()) for t in (first, second)]
         self.sizes = [np.array([len(x) for x in t.pieces], np.int64) for t in (first, second)]
         self.same = same_bytes(first.pieces, second.pieces)
         # Every id as text, with what may follow it.
@@ -166,18 +187,19 @@ class _Aligner:
         texts = [x or "" for x in texts]
         a, b = self.first.encode(texts), self.second.encode(texts)
         for k, text in enumerate(texts):
-            if not (text and self._exact(text, a[k], self.first_pieces) and self._exact(text, b[k], self.second_pieces)):
+            if not (text and self._exact(text, a[k], 0) and self._exact(text, b[k], 1)):
                 a[k] = b[k] = np.empty(0, np.int64)
         n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
         a, b = np.concatenate(a), np.concatenate(b)
         end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        common = np.intersect1d(end_a, end_b, assume_unique=True)
+        ends = np.sort(np.concatenate((end_a, end_b)), kind="stable")
+        twice = np.concatenate((ends[1:] == ends[:-1], [False] * bool(len(ends))))
+        common, ends = ends[twice], ends[~twice]
         group_a, group_b = np.searchsorted(common, end_a), np.searchsorted(common, end_b)
         doc_ends = np.concatenate(([0], end_a))[np.cumsum(n_a)]
         n_groups = np.diff(np.searchsorted(common, doc_ends, "right"), prepend=0)
 
         # Every stretch between two token ends lies in one token of each side: a link.
-        ends = np.union1d(end_a, end_b)
         link_a, link_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
         in_group = np.searchsorted(common, ends)
         alone = np.bincount(in_group, minlength=len(common))[in_group] == 1
@@ -195,9 +217,13 @@ class _Aligner:
             lists(id_a, plain), lists(id_a, ~plain), lists(id_b, ~plain),
         ], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "plain", "odd_a", "odd_b"])
 
-    @staticmethod
-    def _exact(text: str, ids: np.ndarray, pieces: pa.BinaryArray) -> bool:
-        return b"".join(pieces.take(pa.array(ids)).to_pylist()) == b" " + text.encode()
+    def _exact(self, text: str, ids: np.ndarray, side: int) -> bool:
+        """Whether the pieces of ``ids`` are the text after a space."""
+        raw = b" " + text.encode()
+        if int(self.sizes[side][ids].sum()) != len(raw):
+            return False
+        joined = self.pieces[side].take(pa.array(ids)).buffers()[2]
+        return joined.slice(0, len(raw)).equals(pa.py_buffer(raw))
 
     def _written(self, a, b, group_a, group_b, counts) -> list[str]:
         """Digests of the groups of each text: ids of both sides in one sequence, cut by text."""
