@@ -21,16 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tideline.llm.jobs import prepare_texts, stored
+from tideline.llm.jobs import lean, prepare_texts, stored
+from tideline.llm.ranked import RankedVocabulary
 from tideline.session import table
 
 FIRST = "byte_bpe_50k.json"
 SECOND = "piece_bpe_32k.model"
-#: How byte-level vocabularies split a text before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that a task encodes at once; a longer text goes alone.
 TOGETHER = 1 << 20
 #: Pairs that hold at least one in so many links; there can be no more of them.
@@ -64,15 +62,14 @@ class ByteLevelTokens:
             self.pieces[number] = bytes(letters[x] for x in token) if known else token.encode()
         self.ranked = self._ranked(json.loads(self.source))
 
-    def _ranked(self, parts: dict) -> Encoding | None:
+    def _ranked(self, parts: dict) -> RankedVocabulary | None:
         model, split = parts["model"], parts["pre_tokenizer"]
         merged = ["".join(x.split(" ") if isinstance(x, str) else x) for x in model["merges"]]
         numbers = [model["vocab"][x] for x in merged]
         plain = split == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
         if not plain or parts["normalizer"] or model.get("ignore_merges") or numbers != list(range(256, 256 + len(merged))):
             return None
-        ranks = {self.pieces[k]: k for k in range(256 + len(merged))}
-        return Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return RankedVocabulary({self.pieces[k]: k for k in range(256 + len(merged))})
 
     def __getstate__(self) -> str:
         return self.source
@@ -84,7 +81,7 @@ class ByteLevelTokens:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text with a space before it."""
         if self.ranked:
-            return [self.ranked.encode_to_numpy(" " + x, disallowed_special=()).astype(np.int64) for x in texts]
+            return [self.ranked.encode(" " + x).astype(np.int64) for x in texts]
         found = self.tokenizer.encode_batch_fast([" " + x for x in texts], add_special_tokens=False)
         return [np.array(x.ids, np.int64) for x in found]
 
@@ -169,7 +166,7 @@ def align(docs: DataFrame, first, second) -> DataFrame:
             if texts:
                 yield aligner.rows(batch.column("doc_id").slice(start), texts[start:])
 
-    return docs.select("doc_id", "text").mapInArrow(run, _ALIGNED)
+    return docs.select("doc_id", "text").mapInArrow(lean(run), _ALIGNED)
 
 
 class _Aligner:

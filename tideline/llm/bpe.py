@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
-from tideline.llm.jobs import prepare_texts
+from tideline.llm.jobs import lean, prepare_texts
 from tideline.session import table
 
 #: The split pattern of the byte-level vocabularies, with Unicode white space.
@@ -123,7 +123,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> Da
             yield _with_columns(batch, kept, **added)
 
     fields = {"token_ids": ArrayType(IntegerType())} | ({"decoded": BinaryType()} if decoded else {})
-    return rest.withColumn("_words", split_words(F.col("text"))).mapInArrow(run, _with_fields(rest, **fields))
+    return rest.withColumn("_words", split_words(F.col("text"))).mapInArrow(lean(run), _with_fields(rest, **fields))
 
 
 def _encode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.ListArray:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tideline.llm.jobs import prepare_texts, stored
+from tideline.llm.jobs import lean, prepare_texts, stored
 from tideline.llm.shingles import mix
 from tideline.session import table
 
@@ -106,7 +106,7 @@ def phrase_counts(docs: DataFrame, minimum: int = MINIMUM, sampled: int = SAMPLE
         for lang, data in _together(batches):
             yield from _in_parts(Phrases(lang, data).named(shared.value))
 
-    counted = texts.mapInArrow(run, "lang string, words int, phrase string, n long")
+    counted = texts.mapInArrow(lean(run), "lang string, words int, phrase string, n long")
     return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= minimum) | (F.col("words") == 0))
 
@@ -122,7 +122,7 @@ def _hash_counts(texts: DataFrame, proposed: PhraseSet | None, before: PhraseSet
         for lang, data in _together(batches):
             yield from _in_parts(Phrases(lang, data).border(*shared.value))
 
-    return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(lean(run), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

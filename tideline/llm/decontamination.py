@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.jobs import prepare_texts
+from tideline.llm.jobs import lean, prepare_texts
 from tideline.session import table
 
 #: Words in a benchmark window.
@@ -203,7 +203,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 _HITS = "n_words long, spans array<struct<start:int,stop:int>>, items array<long>"
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> DataFrame:
     """``docs`` with the benchmark passages found in each text.
 
     Adds ``n_words``; ``spans``, the merged word ranges ``[start, stop)`` inside
@@ -212,24 +212,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of an item, or the whole item if it is shorter.  Texts and items that are
     null or have no words match nothing.  An item without ``item_id`` adds
     spans but is not named.  Columns of ``docs`` called like the added ones are
-    replaced.
+    replaced.  With ``cut``, the passages are also taken out of ``text``.
     """
     added = ["n_words", "spans", "items"]
     plain = docs.drop(*added)
     found = plain.select("*", F.lit(None).cast("long").alias("n_words"),
                          F.array().cast("array<struct<start:int,stop:int>>").alias("spans"),
                          F.array().cast("array<long>").alias("items"))
-    passes = 0
-    for phrases in benchmark_passes(benchmark):
-        found = found.mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast(phrases)), found.schema)
-        passes += 1
-    if not passes:  # nothing to search for, but words are still counted
-        empty = docs.sparkSession.sparkContext.broadcast(None)
-        found = found.mapInArrow(_finder(empty), found.schema)
+    passes = benchmark_passes(benchmark)
+    phrases = next(passes, None)  # None: nothing to search for, but words are still counted
+    while True:
+        following = next(passes, None)
+        shared = docs.sparkSession.sparkContext.broadcast(phrases)
+        found = found.mapInArrow(lean(_finder(shared, cut and following is None)), found.schema)
+        if following is None:
+            break
+        phrases = following
     return found
 
 
-def _finder(shared):
+def _finder(shared, cut: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
         number = phrases.vocabulary.get if phrases else None
@@ -255,6 +257,9 @@ def _finder(shared):
                 spans.append([{"start": a, "stop": b} for a, b in merged])
                 items.append(sorted({*named, *known}))
             new = {"n_words": counts, "spans": spans, "items": items}
+            if cut:
+                texts = batch.column("text").to_pylist()
+                new["text"] = [_cut(text, found) if found else text for text, found in zip(texts, spans, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name) for f in batch.schema],
                 schema=batch.schema)
@@ -267,20 +272,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The cut takes the words of each span and what stands between them.  Other
     texts, nulls included, stay as they are.
     """
-    cut = F.udf(_cut, "string", useArrow=False)
-    found = contamination(docs, benchmark)
-    return found.withColumn("text", cut("text", "spans")).select(docs.columns)
+    return contamination(docs, benchmark, cut=True).select(docs.columns)
 
 
-def _cut(text: str | None, spans: list) -> str | None:
-    if not spans:
-        return text
+def _cut(text: str, spans: list[dict[str, int]]) -> str:
     raw = text.encode()
     places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_WORDS))]
     out, done = [], 0
-    for start, stop in spans:
-        out.append(raw[done:places[start][0]])
-        done = places[stop - 1][1]
+    for span in spans:
+        out.append(raw[done:places[span["start"]][0]])
+        done = places[span["stop"] - 1][1]
     return b"".join([*out, raw[done:]]).decode()
 
 

@@ -30,7 +30,7 @@ from xxhash import xxh3_128_digest
 
 from tideline.llm.graph import components
 from tideline.llm.shingles import BINS, fast_sketch, mix, shingle_set, similar
-from tideline.llm.jobs import prepare_texts, stored
+from tideline.llm.jobs import lean, prepare_texts, stored
 from tideline.session import table
 
 #: Coordinates in a band.
@@ -58,7 +58,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, held: int = HELD) -> Dat
     be named by others: it stays alone, with a null ``component_id``, and is
     kept.  Rows that repeat a ``doc_id`` count as one document.
     """
-    rows = stored(docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(_sketched, _SKETCH), "sketches")
+    rows = stored(docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(lean(_sketched), _SKETCH), "sketches")
     named = rows.where("id is not null and n_shingles > 0")
     classes = named.groupBy("content").agg(F.min("id").alias("first"))
     firsts = named.join(classes, "content").where("id = first").select("id", "bands", "bins")
@@ -119,7 +119,7 @@ def _groups(firsts: DataFrame, held: int) -> DataFrame:
     shared = banded.join(busy, "band")
     large = shared.where(F.col("n") > held).select(F.col("id").alias("a"), F.col("low").alias("b"))
     small = (shared.where(F.col("n") <= held).select("id", "band").join(firsts.select("id", "bins"), "id")
-             .repartition("band").sortWithinPartitions("band").mapInArrow(_alike, "a long, b long"))
+             .repartition("band").sortWithinPartitions("band").mapInArrow(lean(_alike), "a long, b long"))
     roots = components(large.union(small))
     return roots.select("id", F.col("root").alias("group")).union(
         roots.select(F.col("root").alias("id"), F.col("root").alias("group")).distinct())
@@ -187,7 +187,7 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int, held: int) -> Da
     those it does not link are then held, in blocks, against the whole group.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(groups.select("id"), "id", "left_semi")
-    sets = stored(texts.mapInArrow(_as_sets, "id long, items binary"), "shingles")
+    sets = stored(texts.mapInArrow(lean(_as_sets), "id long, items binary"), "shingles")
     sized = groups.join(groups.groupBy("group").agg(F.count("*").alias("n")), "group")
     large = stored(sized.where(F.col("n") > held)
                    .withColumn("blocks", F.ceil(F.col("n") / held).cast("int"))
@@ -238,4 +238,4 @@ def _confirm(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     keys = ["group", "row", "block"]
     return (members.join(sets, "id").repartition(*keys)
-            .sortWithinPartitions(*keys, F.desc("hold")).mapInArrow(run, "a long, b long"))
+            .sortWithinPartitions(*keys, F.desc("hold")).mapInArrow(lean(run), "a long, b long"))

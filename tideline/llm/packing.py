@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.llm.bpe import VOCABULARY, Vocabulary, encode
+from tideline.llm.bpe import VOCABULARY
+from tideline.llm.ranked import RankedVocabulary
 from tideline.llm.jobs import prepare_texts
 from tideline.session import table
 
@@ -71,6 +72,25 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
     return out
 
 
+class Packer:
+    """Collects the ids of documents and gives them back as packed sequences."""
+
+    def __init__(self, length: int, pad: int, together: int) -> None:
+        self.length, self.pad, self.together = length, pad, together
+        self.pieces: list[tuple[int, int, np.ndarray]] = []
+        self.held = 0
+
+    def add(self, doc: int, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        self.pieces += [(doc, at, ids[at:at + self.length].copy()) for at in range(0, len(ids), self.length)]
+        self.held += len(ids)
+        if self.held >= self.together:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        yield from _sequences(self.pieces, self.length, self.pad)
+        self.pieces, self.held = [], 0
+
+
 def pack(encoded: DataFrame, length: int = LENGTH, pad: int = 0, together: int = TOGETHER) -> DataFrame:
     """Sequences of ``length`` ids from the ``token_ids`` of each ``doc_id``.
 
@@ -79,27 +99,40 @@ def pack(encoded: DataFrame, length: int = LENGTH, pad: int = 0, together: int =
     from.  ``tokens`` holds little-endian 32-bit ids, filled up with ``pad``
     after ``n_tokens``.  ``cu_seqlens`` are cumulative piece lengths from 0, and
     ``position_resets`` the places where positions start again at 0.  Documents
-    without ids are in no sequence.
+    without ids are in no sequence.  An empty table gives none.  A null
+    ``doc_id`` stays null in ``doc_ids``, and rows that repeat one are packed each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: list[tuple[int, int, np.ndarray]] = []
-        held = 0
+        packer = Packer(length, pad, together)
         for batch in batches:
             docs, lists = batch.column("doc_id").to_pylist(), batch.column("token_ids")
             values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
             for row, doc in enumerate(docs):
-                ids = values[offsets[row]:offsets[row + 1]]
-                pieces += [(doc, at, ids[at:at + length].copy()) for at in range(0, len(ids), length)]
-                held += len(ids)
-                if held >= together:
-                    yield from _sequences(pieces, length, pad)
-                    pieces, held = [], 0
-        yield from _sequences(pieces, length, pad)
+                yield from packer.add(doc, values[offsets[row]:offsets[row + 1]])
+        yield from packer.rest()
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, _PACKED)
 
 
+def pack_texts(docs: DataFrame, vocabulary: RankedVocabulary, length: int = LENGTH, pad: int = 0,
+               together: int = TOGETHER) -> DataFrame:
+    """:func:`pack` for the ids of whole texts, encoded and packed in one pass.
+
+    ``docs`` needs ``doc_id`` and ``text``; null and empty texts have no ids.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer(length, pad, together)
+        for batch in batches:
+            for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                yield from packer.add(doc.as_py(), shared.value.encode(text.as_py() or ""))
+        yield from packer.rest()
+
+    return docs.select("doc_id", "text").mapInArrow(run, _PACKED)
+
+
 def _sequences(pieces: list, length: int, pad: int) -> Iterator[pa.RecordBatch]:
     packed = best_fit([len(p[2]) for p in pieces], length)
     for start in range(0, len(packed), 500):
@@ -123,6 +156,5 @@ def _sequences(pieces: list, length: int, pad: int) -> Iterator[pa.RecordBatch]:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table as packed training sequences."""
     prepare_texts(spark)
-    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return pack(encoded.select("doc_id", "token_ids"))
+    vocabulary = RankedVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return pack_texts(table(spark, folder, "documents"), vocabulary)

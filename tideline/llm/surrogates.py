@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tideline.llm.jobs import prepare_texts
+from tideline.llm.jobs import lean, prepare_texts
 from tideline.session import table
 
 #: Given names that are exchanged for another of the same gender and script.  Each is in one row only.
@@ -269,7 +269,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, kind)], names=[*names, "surrogates"])
 
     pair = StructType([StructField("kind", StringType()), StructField("value", StringType())])
-    return rest.mapInArrow(run, StructType([*rest.schema, StructField("surrogates", ArrayType(pair))]))
+    return rest.mapInArrow(lean(run), StructType([*rest.schema, StructField("surrogates", ArrayType(pair))]))
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str, key: bytes = b"tideline") -> DataFrame:

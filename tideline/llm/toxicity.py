@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from tideline.llm.jobs import prepare_texts, stored
+from tideline.llm.jobs import lean, prepare_texts, stored
 from tideline.session import table
 
 #: Words and word beginnings are counted in this many hash buckets, which
@@ -45,7 +45,7 @@ _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 class Remembered(dict):
     """Results of a function of a word; emptied when it gets large."""
 
-    def __init__(self, find, limit: int = 300_000) -> None:
+    def __init__(self, find, limit: int = 100_000) -> None:
         super().__init__()
         self.find, self.limit = find, limit
 
@@ -158,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Toxicit
                                              names=["toxic", "evidence"])
 
     scored = texts.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
-        run, "toxic int, evidence double").toPandas()
+        lean(run), "toxic int, evidence double").toPandas()
     model.slope, model.shift = _scale(np.minimum(scored["evidence"].to_numpy(), 30.0), scored["toxic"].to_numpy())
     return model
 
@@ -183,7 +183,7 @@ def _counts(texts: DataFrame, kinds: int = 1) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(sums[part])], names=["at", "n"])
 
     out = np.zeros(kinds * BUCKETS, np.int64)
-    found = texts.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.mapInArrow(lean(run), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out[found.column("at").to_numpy()] = found.column("n").to_numpy()
     return out.reshape(kinds, BUCKETS)
 
@@ -243,7 +243,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                                              names=[*batch.schema.names, "score", "passages"])
 
     schema = StructType([*rest.schema, *_SCORED])
-    return rest.mapInArrow(run, schema)
+    return rest.mapInArrow(lean(run), schema)
 
 
 def held_out(doc_id: Column) -> Column:
