@@ -43,6 +43,9 @@ BEST = 2000
 SAMPLED = 5
 #: Bytes of text that a task counts together; a longer piece is counted whole.
 TOGETHER = 1 << 23
+#: Bits of a phrase's hash.  Fewer make the shuffle smaller, and more rare phrases
+#: look frequent until they are counted by their words.
+HASH_BITS = 40
 #: 64-bit words of the set of proposed phrases.
 SLOTS = 1 << 20
 
@@ -114,7 +117,7 @@ def phrase_counts(docs: DataFrame, minimum: int = MINIMUM, sampled: int = SAMPLE
 def _hash_counts(texts: DataFrame, proposed: PhraseSet | None, before: PhraseSet | None) -> DataFrame:
     """Counts by hash, of the border of ``proposed`` without what the border of ``before`` had.
 
-    Without ``proposed``, all words and pairs are counted.
+    Without ``proposed``, words and the pairs of repeated words are counted.
     """
     shared = texts.sparkSession.sparkContext.broadcast((proposed, before))
 
@@ -179,7 +182,7 @@ class Phrases:
 
     @staticmethod
     def _sized(hashes: np.ndarray, words: int) -> np.ndarray:
-        return hashes & ~np.uint64(3) | np.uint64(words)
+        return hashes & np.uint64((1 << HASH_BITS) - 4) | np.uint64(words)
 
     def _joined(self, first: np.ndarray, second: np.ndarray, words: int) -> np.ndarray:
         return self._sized(mix(first * _PLACES[0] + second * _PLACES[1]), words)
@@ -195,9 +198,10 @@ class Phrases:
         def rows(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
+        counts = np.bincount(self.ids, minlength=len(self.words))
         if before is None:
-            yield rows(self.hashes, np.bincount(self.ids, minlength=len(self.words)))
-        known = proposed.holds(self.hashes) if proposed else np.ones(len(self.words), bool)
+            yield rows(self.hashes, counts)
+        known = proposed.holds(self.hashes) if proposed else counts > 1
         at, pairs, number, n = self._pairs(known)
         first, second = pairs // max(1, len(self.words)), pairs % max(1, len(self.words))
         hashes = self._joined(self.hashes[first], self.hashes[second], 2)
