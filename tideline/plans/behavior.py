@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.time import has_time
 from tideline.operators.ranking import top_n, top_n_report
 from tideline.operators.scan import ordered_scan
 from tideline.operators.sessions import sessions
@@ -128,18 +129,11 @@ def hourly_category_views(spark: SparkSession, folder: str) -> DataFrame:
     """Page views per category and calendar hour."""
     prepare(spark)
     rows = (table(spark, folder, "user_behavior")
-            .filter(is_view() & F.col("category_id").isNotNull() & F.col("timestamp").isNotNull())
+            .filter(is_view() & F.col("category_id").isNotNull() & has_time("timestamp"))
             .select("category_id", F.timestamp_seconds("timestamp").alias("ts")))
     return tumbling(rows, "ts", "1 hour", ["category_id"], [F.count(F.lit(1)).alias("views")])
 
 
-def product_view_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Views per product over the whole log."""
-    return (table(spark, folder, "user_behavior")
-            .filter(is_view() & F.col("product_id").isNotNull())
-            .groupBy("product_id").agg(F.count(F.lit(1)).alias("views")))
-
-
 def dedup_rows(behavior: DataFrame) -> DataFrame:
     """One row per ``seq``; rows sharing a seq are replays of one event."""
     return behavior.dropDuplicates(["seq"])
@@ -208,7 +202,7 @@ def late_data_drop(spark: SparkSession, folder: str) -> DataFrame:
     minus the delay.
     """
     prepare(spark)
-    rows = table(spark, folder, "user_behavior").filter(F.col("timestamp").isNotNull()) \
+    rows = table(spark, folder, "user_behavior").filter(has_time("timestamp")) \
         .select("seq", "timestamp")
     marked = with_prior_max(rows, "seq", "timestamp")
     start = (F.floor(F.col("timestamp") / LATE_WINDOW_SECONDS) * LATE_WINDOW_SECONDS).cast("long")
@@ -226,7 +220,7 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     earlier time minus the delay; ``high_mark`` is that largest earlier time.
     """
     prepare(spark)
-    rows = table(spark, folder, "user_behavior").filter(F.col("timestamp").isNotNull())
+    rows = table(spark, folder, "user_behavior").filter(has_time("timestamp"))
     marked = with_prior_max(rows, "seq", "timestamp", "high_mark")
     start = (F.floor(F.col("timestamp") / LATE_WINDOW_SECONDS) * LATE_WINDOW_SECONDS).cast("long")
     late = start + LATE_WINDOW_SECONDS <= F.col("high_mark") - WATERMARK_DELAY_SECONDS
@@ -263,21 +257,21 @@ def hot_products_late_aware(accepted: DataFrame, n: int = HOT_N) -> DataFrame:
                                                                           "prior_max")), n)
 
 
-def hot_products_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hot products with the 10 s watermark applied line by line.
+def hot_products_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot products of a finished log, with the 10 s watermark applied line by line.
 
     The lines are ingested once (typed rows and quarantine written), and the
     ranking reads the typed table.
     """
     prepare(spark)
-    written = ingest_lines(spark, folder, "hot_products_stream")
+    written = ingest_lines(spark, folder, "hot_products_by_line")
     return hot_products_late_aware(accepted_rows(written, ["line_id", *BEHAVIOR_COLUMNS]))
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
     """Events per user session; a session ends after 5 s without activity."""
     prepare(spark)
-    rows = table(spark, folder, "user_behavior").filter(F.col("timestamp").isNotNull())
+    rows = table(spark, folder, "user_behavior").filter(has_time("timestamp"))
     out = sessions(rows, ["user_id"], "timestamp", SESSION_GAP_SECONDS)
     return out.select("user_id", F.timestamp_seconds("session_start").alias("session_start"),
                       F.timestamp_seconds(F.col("last") + SESSION_GAP_SECONDS)
@@ -300,7 +294,7 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """
     prepare(spark)
     rows = (table(spark, folder, "user_behavior")
-            .filter(F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()
+            .filter(F.col("product_id").isNotNull() & has_time("timestamp")
                     & F.col("behavior").isin("pv", "cart", "fav", "buy"))
             .select("product_id", "behavior", F.timestamp_seconds("timestamp").alias("ts")))
     counts = tumbling(rows, "ts", "1 hour", ["product_id"], [
@@ -332,3 +326,43 @@ def hourly_visitors(spark: SparkSession, folder: str) -> DataFrame:
            .groupBy("hour_start").agg(F.count("*").alias("new_visitors")))
     return seen.join(new, "hour_start", "left").select(
         "hour_start", "views", "visitors", F.coalesce("new_visitors", F.lit(0)).alias("new_visitors"))
+
+
+NEXT_VIEW_SECONDS = 5
+
+
+def next_viewed(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """For each product, the ``n`` products that its viewers most often turn to next.
+
+    A move is a view that the same user follows within 5 s by a view of another
+    product.  A replayed view stands beside its original and makes no move.
+    """
+    prepare(spark)
+    views = typed_views(table(spark, folder, "user_behavior")).select("user_id", "seq", "product_id", "timestamp")
+    steps = ordered_scan(views, ["user_id"], [F.col("timestamp"), F.col("seq")], F.col("timestamp"),
+                         previous={"before": F.struct("product_id", "timestamp")})
+    moves = steps.where((F.col("timestamp") - F.col("before.timestamp") <= NEXT_VIEW_SECONDS)
+                        & (F.col("product_id") != F.col("before.product_id")))
+    counted = moves.groupBy(F.col("before.product_id").alias("product_id"), F.col("product_id").alias(
+        "next_product_id")).agg(F.count("*").alias("moves"))
+    return top_n(counted, ["product_id"], [F.col("moves").desc(), F.col("next_product_id")], n).select(
+        "product_id", "rank", "next_product_id", "moves")
+
+
+DAY_SECONDS = 86_400
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For the users who first appear on each UTC day, how many are active on each later day.
+
+    Rows are reduced to one per user and day before users are compared with
+    their first day, so a very active user is no larger than others.
+    """
+    rows = table(spark, folder, "user_behavior").where("timestamp is not null")
+    day = F.col("timestamp") - F.pmod("timestamp", F.lit(DAY_SECONDS))
+    days = rows.select("user_id", day.alias("day")).distinct()
+    first = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    active = first.groupBy("cohort_day", ((F.col("day") - F.col("cohort_day")) / DAY_SECONDS).cast("long").alias(
+        "days_later")).agg(F.count("*").alias("active_users"))
+    size = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", "days_later", size.alias("cohort_size"), "active_users")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.time import has_time
 from tideline.operators.joins import (
     interval_pairs,
     session_pairs,
@@ -29,7 +30,7 @@ PAIR_COLUMNS = ["user_id", "cart_seq", "buy_seq", "cart_product_id", "buy_produc
 def _side(spark: SparkSession, folder: str, behavior: str) -> DataFrame:
     prepare(spark)
     return (table(spark, folder, "user_behavior")
-            .filter((F.col("behavior") == behavior) & F.col("timestamp").isNotNull())
+            .filter((F.col("behavior") == behavior) & has_time("timestamp"))
             .select("user_id", "seq", "product_id", F.col("timestamp").alias("t")))
 
 

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 import os
 
-from tideline.plans import behavior, carts, courses, functions, orders, roster, values, words
+from tideline.plans import behavior, carts, courses, functions, orders, roster, streams, values, words
 
 QUERIES = {
     # behaviour log
     "hot_products": behavior.hot_products,
-    "hot_products_stream": behavior.hot_products_stream,
+    "hot_products_stream": streams.hot_products_stream,
+    "hot_products_by_line": behavior.hot_products_by_line,
     "window_count": behavior.window_count,
     "window_top_n": behavior.window_top_n,
     "top_n_report": behavior.top_n_report_query,
     "filter_equals": behavior.filter_equals,
     "hourly_category_views": behavior.hourly_category_views,
     "hot_categories": behavior.hot_categories,
-    "product_view_totals": behavior.product_view_totals,
+    "product_view_totals": streams.product_view_totals,
+    "next_viewed": behavior.next_viewed,
+    "user_retention": behavior.user_retention,
     "dedup_behavior": behavior.dedup_behavior,
     "ingest_behavior": behavior.ingest_behavior,
     "behavior_rejects": behavior.behavior_rejects,
@@ -41,10 +44,12 @@ QUERIES = {
     "pair_join": carts.pair_join,
     "pair_join_waiting": carts.pair_join_waiting,
     "repeat_buyers": carts.repeat_buyers,
+    "abandoned_carts": streams.abandoned_carts,
     # orders
     "ingest_order_items": orders.ingest_order_items,
     "ingest_order_deliveries": orders.ingest_order_deliveries,
-    "order_pairing": orders.order_pairing,
+    "order_pairing": streams.order_pairing,
+    "order_pairing_of_tables": orders.order_pairing_of_tables,
     "unmatched_order_rows": orders.unmatched_order_rows,
     "order_overview": orders.order_overview,
     # roster
@@ -83,12 +88,15 @@ QUERIES = {
     "custom_reduce": functions.custom_reduce,
     "custom_aggregate": functions.custom_aggregate,
     "window_apply": functions.window_apply,
-    "keyed_process": functions.keyed_process,
-    "processing_time_window": functions.processing_time_window,
+    "ordered_process": functions.ordered_process,
+    "keyed_process": streams.keyed_process,
     "custom_sink": functions.custom_sink,
 }
 
 
+#: Queries over finished tables that give what a stream gives after all of its rows.
+BATCH_FORMS = {"hot_products_by_line": "hot_products_stream", "order_pairing_of_tables": "order_pairing"}
+
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
@@ -102,5 +110,5 @@ def reference_sql() -> dict[str, str]:
         if name.endswith(".sql"):
             with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
                 out[name[:-4]] = fh.read()
-    return out
+    return out | {name: out[stream] for name, stream in BATCH_FORMS.items()}
 

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.time import has_time
 from tideline.operators import udf
 from tideline.plans.roster import latest_students
 from tideline.session import prepare, scratch_path, table
@@ -134,7 +135,7 @@ def _window_summary(rows):
 def window_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and 10 s window, a function of the window's bounds and all its rows."""
     prepare(spark)
-    rows = (table(spark, folder, "user_behavior").filter(F.col("timestamp").isNotNull())
+    rows = (table(spark, folder, "user_behavior").filter(has_time("timestamp"))
             .select("user_id", "product_id", F.timestamp_seconds("timestamp").alias("ts")))
     return udf.window_apply(rows, "ts", "10 seconds", ["user_id"], ["product_id"],
                             _window_summary)
@@ -157,7 +158,7 @@ def _count_window_process(size: int):
     return process
 
 
-def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
+def ordered_process(spark: SparkSession, folder: str) -> DataFrame:
     """Per-key stateful logic over ordered rows: the mean of every three values."""
     prepare(spark)
     values = table(spark, folder, "keyed_values").filter(F.col("value").isNotNull())
@@ -165,20 +166,6 @@ def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
                              "key long, group_no long, avg double")
 
 
-def processing_time_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per behaviour in 1 s windows of the wall-clock time they are read.
-
-    Each row is stamped with the current time when processed, so the result
-    depends on when it runs; on a stream each micro-batch gets its own time.
-    """
-    prepare(spark)
-    rows = table(spark, folder, "user_behavior").withColumn("arrival", F.current_timestamp())
-    return (rows.groupBy(F.window("arrival", "1 second").alias("w"), "behavior")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select("behavior", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "rows"))
-
-
 # Files per micro-batch when a table is delivered through a sink, so that a
 # large table arrives as several bounded batches.
 SINK_FILES_PER_BATCH = 256

@@ -81,11 +81,11 @@ def run_order_pairing(spark: SparkSession, items_path: str, deliveries_path: str
     return {"items": items_out, "deliveries": deliveries_out, "pairs": pairs_out}
 
 
-def order_pairing(spark: SparkSession, folder: str) -> DataFrame:
-    """Items matched one to one with their delivery records in arrival order."""
+def order_pairing_of_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of finished feeds matched one to one with their delivery records in arrival order."""
     out = run_order_pairing(spark, os.path.join(folder, "item_lines.parquet"),
                             os.path.join(folder, "delivery_lines.parquet"),
-                            scratch_path(spark, "order_pairing"))
+                            scratch_path(spark, "order_pairing_of_tables"))
     return spark.read.parquet(out["pairs"])
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.session import prepare
+from pyspark.sql.streaming import StreamingQueryListener
+
+from tideline.session import SESSION_CONF, prepare
 from tideline.sources.dimension import latest_by_key
 
 
@@ -21,12 +24,53 @@ def read_stream(spark: SparkSession, path: str, schema: str,
     return reader.parquet(path)
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Start ``writer`` with ``checkpoint``, process all available input, and wait."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+class Progress(StreamingQueryListener):
+    """Adds up what the micro-batches of one run report, however many there are."""
+
+    def __init__(self) -> None:
+        self.observed: dict[str, int] = {}
+        self.late_rows = 0
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        for name, metrics in event.progress.observedMetrics.items():
+            self.observed[name] = self.observed.get(name, 0) + metrics["rows"]
+        self.late_rows += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+
+def run_available(writer, checkpoint: str, spark: SparkSession | None = None) -> Progress:
+    """Start ``writer`` with ``checkpoint``, process all available input, and wait.
+
+    With ``spark``, the run uses the state store that timers need, and the totals of
+    its progress are returned: rows per ``observe`` and rows dropped as late.
+    """
+    progress = Progress()
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key) if spark else None
+    if spark:
+        spark.streams.addListener(progress)
+        spark.conf.set(key, SESSION_CONF[key])
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+        if spark:
+            progress.ended.wait(60)  # reports arrive a little later than the run ends
+    finally:
+        if spark:
+            spark.conf.set(key, before)
+            spark.streams.removeListener(progress)
+    return progress
 
 
 def batch_partition_writer(path: str, fmt: str = "parquet"):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tideline.functions.text import full_match
+from tideline.functions.time import has_time
 from tideline.operators.ordered import running_count
 from tideline.operators.ranking import top_n
 from tideline.operators.sessions import session_starts
@@ -36,8 +37,10 @@ from tideline.streaming.io import (
     read_stream,
     run_available,
 )
+from tideline.sources.dimension import latest_by_key
 from tideline.sources.ingest import BEHAVIOR, ORDER_DELIVERY, ORDER_ITEM, parse_lines
 from tideline.streaming import state as st
+from tideline.streaming.keyed import AbandonedCarts, AnsweredCorrections, process_keyed
 
 WORD_LINES = "seq long, feed string, value string"
 BEHAVIOR_LINES = "line_id long, file_name string, value string"
@@ -264,7 +267,8 @@ def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_d
     folders (one partition per batch, so a replayed batch replaces its own
     rows); the word counts are kept in the state store and written as
     per-batch updates.  Row counts of every stage are observed as a side
-    result and returned per stage, summed over the micro-batches of this run.
+    result and returned per stage, summed over the micro-batches of this run;
+    for the counts, these are the words that each micro-batch changed.
     """
     feeds = [read_stream(spark, p, WORD_LINES) for p in feed_paths]
     merged = feeds[0]
@@ -272,7 +276,6 @@ def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_d
         merged = merged.unionByName(feed)
     merged = merged.observe("merged", F.count(F.lit(1)).alias("rows"))
     filtered = keep_matching(merged, pattern).observe("filtered", F.count(F.lit(1)).alias("rows"))
-    stage_rows = {"merged": 0, "filtered": 0, "counts": 0}
 
     def stages(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -285,27 +288,13 @@ def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_d
             batch.unpersist()
 
     tagged = merged.withColumn("_kept", full_match(F.col("value"), pattern))
-    query = (tagged.writeStream.foreachBatch(stages)
-             .option("checkpointLocation", os.path.join(checkpoint, "stages"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics
-        if "merged" in metrics:
-            stage_rows["merged"] += metrics["merged"]["rows"]
-
-    counts = count_words(tokenize(filtered))
-    updates = (counts.writeStream.outputMode("update")
-               .foreachBatch(batch_partition_writer(os.path.join(output_dir, "counts")))
-               .option("checkpointLocation", os.path.join(checkpoint, "counts"))
-               .trigger(availableNow=True).start())
-    updates.awaitTermination()
-    for progress in updates.recentProgress:
-        metrics = progress.observedMetrics
-        if "filtered" in metrics:
-            stage_rows["filtered"] += metrics["filtered"]["rows"]
-        stage_rows["counts"] += progress.sink.numOutputRows if progress.sink else 0
-    return stage_rows
+    staged = run_available(tagged.writeStream.foreachBatch(stages), os.path.join(checkpoint, "stages"), spark)
+    counts = count_words(tokenize(filtered)).observe("counts", F.count(F.lit(1)).alias("rows"))
+    counted = run_available(
+        counts.writeStream.outputMode("update").foreachBatch(batch_partition_writer(os.path.join(output_dir, "counts"))),
+        os.path.join(checkpoint, "counts"), spark)
+    return {"merged": staged.observed.get("merged", 0), "filtered": counted.observed.get("filtered", 0),
+            "counts": counted.observed.get("counts", 0)}
 
 
 # ------------------------------------------------------------- late data
@@ -325,15 +314,8 @@ def run_late_data_report(spark: SparkSession, input_path: str, output_path: str,
             .withWatermark("event_time", delay))
     counts = rows.groupBy(F.window("event_time", size).alias("w")).agg(
         F.count(F.lit(1)).alias("kept")).select(F.col("w.start").alias("window_start"), "kept")
-    query = (counts.writeStream.format("parquet").outputMode("append")
-             .option("path", output_path).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators:
-            dropped += op.numRowsDroppedByWatermark
-    return dropped
+    return run_available(counts.writeStream.format("parquet").outputMode("append").option("path", output_path),
+                         checkpoint, spark).late_rows
 
 
 # ------------------------------------------------------------- stream-stream joins
@@ -531,6 +513,60 @@ def run_hot_products_per_line(spark: SparkSession, lines_path: str, output_dir:
     run_available(lines.writeStream.foreachBatch(process), checkpoint)
 
 
+def read_hot_products(spark: SparkSession, output_dir: str, n: int = 3) -> DataFrame:
+    """The rankings written by :func:`run_hot_products_per_line`, and those of windows still open.
+
+    Once no more lines will come, these are the final rankings of all windows.
+    """
+    closed = spark.read.schema("window_end long, rank int, product_id long, views long").option(
+        "recursiveFileLookup", "true").parquet(os.path.join(output_dir, "rankings"))
+    still_open = latest_snapshot(spark, os.path.join(output_dir, "state", "open"))
+    return closed if still_open is None else closed.unionByName(rank_windows(still_open, n))
+
+
+# ------------------------------------------------------------- keyed logic with timers
+
+def run_abandoned_carts(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                        patience_seconds: int = 3600, delay: str = "10 seconds", max_files: int | None = None) -> None:
+    """Report carts that their user did not buy in time, and withdraw reports that a late buy settles.
+
+    Timers report a cart once its time is over, even if its user does nothing more.
+    Rows of every behaviour move event time on.  :func:`read_abandoned_carts` reads the
+    report.
+    """
+    rows = read_stream(spark, input_path, BEHAVIOR_ROWS, max_files).withColumn(
+        "event_time", F.when(has_time("timestamp"), F.timestamp_seconds("timestamp")))
+    wanted = F.col("behavior").isin("cart", "buy") & F.col("product_id").isNotNull()
+    changes = process_keyed({"log": rows}, ["user_id", "product_id"], "event_time", AbandonedCarts(patience_seconds),
+                            wanted, delay)
+    run_available(changes.writeStream.outputMode("update").foreachBatch(batch_partition_writer(output_path)),
+                  checkpoint, spark)
+
+
+def read_abandoned_carts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The carts reported and not withdrawn."""
+    latest = latest_by_key(spark.read.schema(AbandonedCarts.output_schema).option("recursiveFileLookup", "true")
+                           .parquet(output_path), "cart_seq", "change", ["user_id", "product_id", "cart_time", "reported"])
+    return latest.where("reported").drop("reported")
+
+
+def run_answered_corrections(spark: SparkSession, input_path: str, output_path: str, checkpoint: str,
+                             within: int = 1000, max_files: int | None = None) -> None:
+    """Give each negative value the key's next other value, at most ``within`` places of ``seq`` later.
+
+    The two kinds are separate inputs that share the state of their key.  A
+    correction without an answer is written when its timer fires.
+    """
+    def values(wanted) -> DataFrame:
+        rows = read_stream(spark, input_path, KEYED_VALUES, max_files).where(wanted)
+        return rows.select("key", "seq", F.timestamp_millis("seq").alias("event_time"))
+
+    answers = process_keyed({"corrections": values(F.col("value") < 0), "readings": values(F.col("value") >= 0)},
+                            ["key"], "event_time", AnsweredCorrections(within))
+    run_available(answers.writeStream.outputMode("update").foreachBatch(batch_partition_writer(output_path)),
+                  checkpoint, spark)
+
+
 # ------------------------------------------------------------- numbered batches
 
 def run_numbered_batches(spark: SparkSession, input_path: str, output_dir: str,
@@ -762,7 +798,8 @@ def run_session_join(spark: SparkSession, input_path: str, output_dir: str, chec
             if new_mark is None:
                 closed = F.lit(False)
             else:
-                closed = F.col("_last") + gap_seconds <= F.lit(new_mark - delay_seconds)
+                # A row exactly one gap later still belongs to the session.
+                closed = F.col("_last") + gap_seconds < F.lit(new_mark - delay_seconds)
             done = tagged.filter(closed)
             carts = done.filter(F.col("behavior") == "cart").select(
                 "user_id", "session_start", F.col("seq").alias("cart_seq"),
