@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline.operators.ordered import count_triggers
 from tideline.operators.udf import keyed_process
 from tideline.operators.windows import sliding
-from tideline.plans import behavior, orders
+from tideline.plans import behavior, carts, functions, orders, streams
 from tideline.sources.lines import read_lines, write_lines
 
 GOOD, BAD = "1,2,3,pv,100", "x,2,3,pv,100"
@@ -24,7 +24,7 @@ def test_behavior_feed_with_one_outcome(spark, tmp_path, values):
     assert behavior.ingest_behavior(spark, folder).count() == good
     assert behavior.behavior_rejects(spark, folder).count() == len(values) - good
     assert behavior.hot_products(spark, folder).count() == (12 if good else 0)
-    assert behavior.hot_products_stream(spark, folder).count() == (12 if good else 0)
+    assert streams.hot_products_stream(spark, folder).count() == (12 if good else 0)
 
 
 def test_order_feeds_with_an_empty_side(spark, tmp_path):
@@ -33,7 +33,7 @@ def test_order_feeds_with_an_empty_side(spark, tmp_path):
     spark.createDataFrame([(1, "5,noon,Main St"), (2, "5,one,Side St"), (2, "5,one,Side St")], feed).write.parquet(
         os.path.join(tmp_path, "delivery_lines.parquet"))
     folder = str(tmp_path)
-    assert orders.order_pairing(spark, folder).count() == 0
+    assert streams.order_pairing(spark, folder).count() == 0
     assert [tuple(r) for r in orders.unmatched_order_rows(spark, folder).collect()] == [(5, "delivery", 2)]
     assert [tuple(r) for r in orders.order_overview(spark, folder).collect()] == [(5, 0, 0.0, 2, "one", "Side St")]
 
@@ -74,3 +74,31 @@ def test_empty_file_name_comes_back(spark, tmp_path):
     path = os.path.join(tmp_path, "text")
     write_lines(spark.createDataFrame(rows, "file_name string, value string"), path, group="file_name")
     assert {(r.file_name, r.value) for r in read_lines(spark, path, group="file_name").collect()} == set(rows)
+
+
+def test_one_impossible_time_stops_no_query(spark, tmp_path):
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, timestamp long"
+    rows = [(1, 1, 1, 1, "pv", 100), (2, 1, 1, 1, "cart", 101), (3, 1, 1, 1, "buy", 102)]
+    # A time in microseconds, as a faulty sender might write it.
+    bad = [(4, 1, 1, 1, b, 1_764_000_000_000_000) for b in ("pv", "cart", "buy")]
+    found = []
+    for name, data in (("good", rows), ("bad", rows + bad)):
+        folder = os.path.join(tmp_path, name)
+        spark.createDataFrame(data, schema).write.parquet(os.path.join(folder, "user_behavior.parquet"))
+        found.append([sorted(map(str, query(spark, folder).collect())) for query in (
+            behavior.hourly_category_views, behavior.late_data_drop, behavior.session_count, carts.window_left_join,
+            carts.window_cogroup_query, functions.window_apply, behavior.conversion_funnel, streams.abandoned_carts)])
+    assert found[0] == found[1] and all(found[0][:-1])
+
+
+def test_next_views_and_returning_users(spark, tmp_path):
+    schema = "seq long, user_id long, product_id long, category_id long, behavior string, timestamp long"
+    day = 86_400
+    rows = [(1, 1, 10, 1, "pv", 0), (2, 1, 10, 1, "pv", 1), (3, 1, 20, 1, "pv", 2), (3, 1, 20, 1, "pv", 2),
+            (4, 1, 30, 1, "pv", 8), (5, 2, 10, 1, "pv", day), (6, 2, 30, 1, "pv", day + 5), (7, 2, 20, 1, "buy", 3 * day),
+            (8, 1, None, 1, None, 3 * day), (9, 3, 10, 1, "pv", None)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(tmp_path, "user_behavior.parquet"))
+    moves = behavior.next_viewed(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, moves)) == [(10, 1, 20, 1), (10, 2, 30, 1)]
+    days = behavior.user_retention(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, days)) == [(0, 0, 1, 1), (0, 3, 1, 1), (day, 0, 1, 1), (day, 2, 1, 1)]

@@ -15,7 +15,7 @@ from tideline.operators.ordered import (
     running_sum,
 )
 from tideline.operators.pairing import pair_in_order, waiting_rows
-from tideline.operators.scan import ordered_scan
+from tideline.operators.scan import BLOCK, ordered_scan, plan_blocks, with_blocks
 
 KEYED = [(1, 1, 3), (2, 1, 5), (3, 1, 7), (4, 2, 4), (5, 2, 2), (6, 2, 5)]
 
@@ -123,3 +123,18 @@ def test_scan_keeps_rows_with_null_order(spark):
                  ordered_scan(df, ["k"], [F.col("seq")], F.col("seq"), count="n",
                               rows_per_block=1).collect())
     assert got == [(False, 2), (False, 3), (True, 1)]
+
+
+def test_far_values_leave_blocks_balanced(spark):
+    rows = spark.range(20_000).select(F.lit(1).alias("k"), F.when(F.col("id") == 0, 2**62).otherwise(F.col("id")).alias("t"))
+    blocks = plan_blocks(rows, [], F.col("t"), rows_per_block=2000)
+    sizes = [r["count"] for r in with_blocks(rows, [], F.col("t"), blocks).groupBy(BLOCK).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 2500
+
+
+def test_only_keys_with_many_rows_are_cut(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("t"))
+    placed = with_blocks(rows, ["k"], F.col("t"), plan_blocks(rows, ["k"], F.col("t"), rows_per_block=1000))
+    blocks = {r.k == 0: r.n for r in placed.groupBy(F.when(F.col("k") == 0, 0).otherwise(1).alias("k")).agg(
+        F.count_distinct(BLOCK).alias("n")).collect()}
+    assert blocks == {True: 10, False: 1}

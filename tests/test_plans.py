@@ -10,7 +10,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 PAIRS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
-PYTHON_QUERIES = {"udf_map", "udtf_flat_map", "map_with_setup", "keyed_process", "custom_sink"}
+PYTHON_QUERIES = {"udf_map", "udtf_flat_map", "map_with_setup", "ordered_process", "custom_sink"}
 PLAN_QUERIES = sorted(n for n in QUERIES if n not in PYTHON_QUERIES)
 
 
@@ -29,8 +29,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     df = QUERIES["filter_equals"](spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan
-    counts = QUERIES["product_view_totals"](spark, os.path.join(data_root, "sf0.001"))
-    assert "ReadSchema: struct<product_id:bigint,behavior:string>" in _plan(counts)
+    counts = QUERIES["next_viewed"](spark, os.path.join(data_root, "sf0.001"))
+    assert "ReadSchema: struct<seq:bigint,user_id:bigint,product_id:bigint,behavior:string,timestamp:bigint>" in _plan(counts)
 
 
 def test_top_n_limits_each_task_before_the_shuffle(spark, data_root):

@@ -41,7 +41,7 @@ def test_order_pairing_resumes_without_loss_or_repeat(spark, tmp_path):
                        ["seq", "order_id", "time_stamp", "address"])
     want = sorted(tuple(r) for r in pair_orders(it, dl).collect())
     assert got == want
-    assert [r[1] for r in got] == [1, 3, 4, 9] or len(got) == len(want)
+    assert [r[1] for r in got] == [r[1] for r in want] != []
     rejected = spark.read.parquet(os.path.join(root, "out", "quarantine")).count()
     assert rejected == 2
 
@@ -128,7 +128,7 @@ def test_filtered_word_count_stream_sends_stages_to_their_sinks(spark, tmp_path)
                      root + "/b", 0)
     rows = jobs.run_filtered_word_count(spark, [root + "/a/*", root + "/b/*"], root + "/out",
                                         root + "/ckpt")
-    assert rows["merged"] == 4 and rows["filtered"] == 2
+    assert rows == {"merged": 4, "filtered": 2, "counts": 2}
     assert spark.read.parquet(root + "/out/merged").count() == 4
     assert spark.read.parquet(root + "/out/filtered").count() == 2
     counts = sorted(tuple(r) for r in jobs.latest_values(spark, root + "/out/counts", ["word"])
@@ -571,3 +571,83 @@ def test_session_join_stream_equals_batch_for_closed_sessions(spark, tmp_path):
     got = sorted((r.cart_seq, r.buy_seq, int(r.session_start.timestamp()))
                  for r in spark.read.parquet(root + "/out/pairs").collect())
     assert got == want and got
+
+
+LOG = "seq long, user_id long, product_id long, category_id long, behavior string, timestamp long"
+
+
+def _carts_left(log, patience=3600):
+    """Unsettled carts whose time is over, row by row."""
+    now = max(r[5] for r in log) - 10
+    buys = {(r[1], r[2], r[5]) for r in log if r[4] == "buy"}
+    return sorted({(r[0], r[1], r[2], r[5]) for r in log if r[4] == "cart" and r[5] + patience <= now and not any(
+        (u, p) == (r[1], r[2]) and r[5] <= t <= r[5] + patience for u, p, t in buys)})
+
+
+def test_abandoned_carts_do_not_depend_on_arrival_order(spark, tmp_path):
+    import random
+
+    rnd = random.Random(5)
+    log = [(i, rnd.randint(1, 3), rnd.randint(1, 3), 1, rnd.choice(["cart", "buy", "pv"]), rnd.randint(0, 20_000))
+           for i in range(90)]
+    log += [(90, 9, 9, 1, "cart", 5000), (90, 9, 9, 1, "cart", 5000), (91, 8, 8, 1, "cart", 0), (92, 8, 8, 1, "buy", 3600)]
+    for order in range(2):
+        rnd.shuffle(log)
+        root = f"{tmp_path}/{order}"
+        for i in range(3):  # stopped and resumed after each third
+            _write_increment(spark, log[i::3], LOG, root + "/in", i)
+            jobs.run_abandoned_carts(spark, root + "/in/*", root + "/out", root + "/ckpt")
+        found = jobs.read_abandoned_carts(spark, root + "/out").select("cart_seq", "user_id", "product_id", "cart_time")
+        assert sorted(map(tuple, found.collect())) == _carts_left(log)
+
+
+def test_late_buy_withdraws_a_reported_cart(spark, tmp_path):
+    root = str(tmp_path)
+    steps = [([(1, 1, 1, 1, "cart", 0), (2, 5, 5, 1, "pv", 3610)], [1]), ([(3, 1, 1, 1, "buy", 3600)], []),
+             ([(4, 1, 1, 1, "cart", 1)], []), ([(5, 1, 2, 1, "cart", 5)], []), ([(6, 5, 5, 1, "fav", 3615)], [5])]
+    for i, (rows, reported) in enumerate(steps):
+        _write_increment(spark, rows, LOG, root + "/in", i)
+        jobs.run_abandoned_carts(spark, root + "/in/*", root + "/out", root + "/ckpt")
+        assert [r.cart_seq for r in jobs.read_abandoned_carts(spark, root + "/out").collect()] == reported
+
+
+def test_two_inputs_share_state_and_a_timer_over_a_restart(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "seq long, key long, value long"
+    for i, rows in enumerate([[(1, 1, -5), (2, 2, -1), (3, 3, 7)], [(9, 1, 4), (10, 3, -2), (11, 1, 6)], [(30, 4, 0)]]):
+        _write_increment(spark, rows, schema, root + "/in", i)
+        jobs.run_answered_corrections(spark, root + "/in/*", root + "/out", root + "/ckpt", within=10)
+    found = spark.read.parquet(root + "/out").select("key", "correction_seq", "reading_seq").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 9), (2, 2, None), (3, 10, None)]
+
+
+def test_stage_counts_cover_more_batches_than_spark_remembers(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "seq long, feed string, value string"
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        for i in range(4):
+            _write_increment(spark, [(i, "feed_a", "had,x")], schema, root + "/in", i)
+        rows = jobs.run_filtered_word_count(spark, [root + "/in/*"], root + "/out", root + "/ckpt", max_files=1)
+    finally:
+        spark.conf.set(key, before)
+    assert rows == {"merged": 4, "filtered": 4, "counts": 8}
+
+
+def test_replayed_batch_reaches_the_sink_once(spark, tmp_path):
+    from tideline.operators.udf import deliver_batches
+    from tideline.streaming.io import batch_partition_writer
+
+    out, calls = str(tmp_path / "out"), []
+
+    def sink(batch, batch_id):
+        batch_partition_writer(out)(batch, batch_id)
+        calls.append(batch_id)
+
+    deliver = deliver_batches(sink, str(tmp_path / "ledger"))
+    for batch_id in (0, 1, 1):
+        deliver(spark.range(3), batch_id)
+    sink(spark.range(3), 1)  # a stop between the write and its marker repeats the write
+    assert calls == [0, 1, 1] and spark.read.parquet(out).count() == 6

@@ -260,7 +260,7 @@ def run_hot_products(spark: SparkSession, lines_path: str, output_dir: str, chec
 # ------------------------------------------------------------- multi-sink word count
 
 def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_dir: str,
-                            checkpoint: str, pattern: str = ".*had.*") -> dict:
+                            checkpoint: str, pattern: str = ".*had.*", max_files: int | None = None) -> dict:
     """Merge the feeds into one stream, keep matching lines and count their words.
 
     The merged and filtered stages of each micro-batch go to their own
@@ -270,7 +270,7 @@ def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_d
     result and returned per stage, summed over the micro-batches of this run;
     for the counts, these are the words that each micro-batch changed.
     """
-    feeds = [read_stream(spark, p, WORD_LINES) for p in feed_paths]
+    feeds = [read_stream(spark, p, WORD_LINES, max_files) for p in feed_paths]
     merged = feeds[0]
     for feed in feeds[1:]:
         merged = merged.unionByName(feed)
