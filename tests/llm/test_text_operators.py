@@ -310,3 +310,35 @@ def test_digest_of_no_items_is_that_of_nothing(spark):
 
     row = spark.range(1).select(F.sha2(F.concat_ws(",", F.array().cast("array<string>")), 256).alias("x")).first()
     assert row.x == hashlib.sha256(b"").hexdigest()
+
+
+@pytest.mark.parametrize("text", ["ISBN 978-3-16-148410-0", "pages 100-200 300-4000", "2019 2020 2021 2022"])
+def test_other_rows_of_digits_are_no_cards(text):
+    assert surrogates.replace_personal(text, b"key") == (text, [])
+
+
+def test_tokens_and_whole_mail_names_are_replaced():
+    # Invented credentials.
+    token, bearer = "ghp_" + "a1B2" * 9, "abcDEF123.456-ghiJKL"
+    new, found = surrogates.replace_personal(f"mail jürgen@example.de, {token}, Bearer {bearer}", b"key")
+    assert [kind for kind, _ in found] == ["email", "key", "bearer"]
+    assert not any(x in new for x in ("jü", "rgen", token, bearer))
+
+
+def test_a_phone_number_has_one_surrogate_with_and_without_its_country():
+    one, other = (surrogates.surrogate(b"key", "phone", n) for n in ("+1 415-555-0123", "415-555-0123"))
+    assert one == "+1 " + other and "555-0123" not in one
+
+
+def test_runs_without_a_key_differ(monkeypatch):
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    assert surrogates.secret_key() != surrogates.secret_key()
+    monkeypatch.setenv("SURROGATE_KEY", "own")
+    assert surrogates.secret_key() == b"own"
+
+
+@pytest.mark.parametrize("text", ["4111 1111 1111 1111 27", "12 4111111111111111", "4111-1111-1111-1111"])
+def test_a_card_is_found_beside_other_numbers(text):
+    new, found = surrogates.replace_personal(text, b"key")
+    assert [kind for kind, _ in found] == ["card"] and "1111" not in new
+    assert new.endswith(" 27") == text.endswith(" 27") and new.startswith("12 ") == text.startswith("12 ")

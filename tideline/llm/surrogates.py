@@ -8,7 +8,9 @@ surrogates in all documents, and different values never share one.
 
 from __future__ import annotations
 
+import os
 import re
+import secrets
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -89,8 +91,9 @@ _PHONE = "|".join((
     r"(?P<gap>[ .-])\d{2,3}(?:(?P=gap)\d\d){2,3}(?!\d|(?P=gap)\d\d\b)",
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b"))
 _FOUND = re.compile(
-    r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?P<key>\bAKIA[0-9A-Z]{16}\b)"
+    r"(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"|(?P<key>\b(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36,})\b)"
+    r"|\b[Bb]earer\s(?P<bearer>[A-Za-z0-9._~+/-]{16,}=*)"
     r"|\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?(?P<secret>[^\s,;]+)"
     r"|(?P<address>\b(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}\b(?!\.\d)|"
     rf"{_ADDRESS_6})"
@@ -99,8 +102,9 @@ _FOUND = re.compile(
     rf"|(?=[+(\d])(?P<phone>(?<![\w.])(?:{_PHONE}))"
     rf"|{_NAME}")
 _NAME_FOUND = re.compile(_NAME)
+_COUNTRY_1 = re.compile(r"\+1[ .-]?(?=(?:\D*\d){10}$)")
 #: Texts without any of these hold nothing but names, which are found much faster alone.
-_MAY_HOLD = re.compile(r"[0-9@=:]|AKIA")
+_MAY_HOLD = re.compile(r"[0-9@=:]|AKIA|gh[oprsu]_|[Bb]earer\s")
 
 
 def permute(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[int]:
@@ -179,6 +183,9 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         body = digits[0] + _exchange(key, kind + digits[0], digits[1:-1], plain)
         new = iter(body + str((_luhn(body) + int(digits[-1]) - _luhn(digits[:-1])) % 10))
         return "".join(next(new) if c.isdigit() else c for c in value)
+    if kind == "phone" and (country := _COUNTRY_1.match(value)):
+        # With or without its country code, a number has one surrogate.
+        return country[0] + _exchange(key, kind, value[country.end():], plain)
     if kind == "name":
         return _PART.sub(lambda part: _name(key, part[0]), value)
     return _exchange(key, kind, value, plain)
@@ -203,6 +210,20 @@ def _name(key: bytes, name: str) -> str:
             return new
 
 
+def _card_within(value: str) -> tuple[int, int] | None:
+    """Where the longest card number lies in a row of digit groups: 13 digits or more with a valid check digit.
+
+    Book numbers, years and ranges mostly hold none.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", value)]
+    spans = sorted(((a, b) for k, (a, _) in enumerate(groups) for _, b in groups[k:]), key=lambda x: x[0] - x[1])
+    for start, stop in spans:
+        digits = re.sub(r"\D", "", value[start:stop])
+        if len(digits) >= 13 and _luhn(digits[:-1]) == int(digits[-1]):
+            return start, stop
+    return None
+
+
 def _mentions(text: str, start: int, stop: int, parts: set[str]) -> Iterator[tuple[int, int, str]]:
     """Where words of known names stand between two places, also with an s added as in "the Millers"."""
     for match in _PART.finditer(text, start, stop):
@@ -218,6 +239,10 @@ def _places(text: str) -> Iterator[tuple[int, int, str]]:
     found = []
     for match in (_FOUND if _MAY_HOLD.search(text) else _NAME_FOUND).finditer(text):
         kind = match.lastgroup
+        if kind == "card":
+            if card := _card_within(match[0]):
+                found.append((match.start() + card[0], match.start() + card[1], kind))
+            continue
         found.append((*match.span(kind), "name" if kind == "titled" else kind))
     parts = {part.lower() for start, stop, kind in found if kind == "name"
              for part in _PART.findall(text[start:stop]) if len(part) > 1}
@@ -248,8 +273,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     E-mail and network addresses, phone, card and social security numbers, access
     keys, passwords and names are replaced.  A name is found after a title or by a given name of
     ``GIVEN_NAMES``, and ends with its line; then each of its words is replaced
-    in the whole document.  Whoever has ``key`` can tell which surrogate a known
-    value got, so it must be kept secret.  Null and empty texts stay as they are.
+    in the whole document.  Whoever has ``key`` can turn surrogates back into
+    the values they stand for, so it must be kept secret.  Null and empty texts stay as they are.
     A column ``surrogates`` of ``docs`` is replaced.
     """
     rest = docs.drop("surrogates")
@@ -272,8 +297,13 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     return rest.mapInArrow(lean(run), StructType([*rest.schema, StructField("surrogates", ArrayType(pair))]))
 
 
-def pseudonymize_documents(spark: SparkSession, folder: str, key: bytes = b"tideline") -> DataFrame:
-    """The documents table without personal data.  Give a secret key for real use."""
+def secret_key() -> bytes:
+    """``$SURROGATE_KEY``; where it is unset, a new random key, so that each run has surrogates of its own."""
+    return os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
+
+
+def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table without personal data, under :func:`secret_key`."""
     prepare_texts(spark)
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymize(docs, key).withColumn("n_replaced", F.size("surrogates"))
+    return pseudonymize(docs, secret_key()).withColumn("n_replaced", F.size("surrogates"))
