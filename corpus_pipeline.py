@@ -38,10 +38,9 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with surrogates for personal data, keyed by ``$SURROGATE_KEY`` where it is set."""
+    """Documents with surrogates for personal data, under ``$SURROGATE_KEY`` or a new random key."""
     prepare_texts(spark)
-    key = os.environ.get("SURROGATE_KEY", "tideline").encode()
-    return _recounted(surrogates.pseudonymize(docs, key).select(docs.columns))
+    return _recounted(surrogates.pseudonymize(docs, surrogates.secret_key()).select(docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
