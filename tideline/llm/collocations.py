@@ -193,10 +193,16 @@ class Phrases:
         return at, *np.unique(self.ids[at] * len(self.words) + self.ids[at + 1], return_inverse=True, return_counts=True)
 
     def border(self, proposed: PhraseSet | None, before: PhraseSet | None) -> Iterator[pa.RecordBatch]:
-        """Hashes and counts of the phrases whose parts are all in ``proposed``, but not all in ``before``."""
+        """Hashes and counts of the phrases whose parts are all in ``proposed``, but not all in ``before``.
+
+        They are in order of the hashes: neighbours then share their high bytes, which
+        the shuffle's compression leaves out.
+        """
 
         def rows(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
+            order = np.argsort(hashes)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(hashes[order].view(np.int64)), pa.array(n[order])], names=["hash", "n"])
 
         counts = np.bincount(self.ids, minlength=len(self.words))
         if before is None:
