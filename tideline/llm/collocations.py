@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tideline.llm.jobs import lean, prepare_texts, stored
+from tideline.llm.jobs import lean, prepare_texts, shuffles_removed, stored
 from tideline.llm.shingles import mix
 from tideline.session import table
 
@@ -257,7 +257,8 @@ def collocations(docs: DataFrame, best: int = BEST, minimum: int = MINIMUM, insi
     of the language) and ``score``.  Exact for counts up to 10**16.  Texts as in
     :func:`phrase_counts`; an empty table gives no rows.
     """
-    counts = stored(phrase_counts(docs, minimum, sampled, slots), "phrase-counts")
+    with shuffles_removed(docs.sparkSession):
+        counts = stored(phrase_counts(docs, minimum, sampled, slots), "phrase-counts")
     found = counts.where("words > 0")
     phrases = found.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
 
