@@ -37,3 +37,9 @@ def test_top_n_limits_each_task_before_the_shuffle(spark, data_root):
     df = QUERIES["window_top_n"](spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_session_join_shuffles_the_table_once(spark, data_root):
+    df = QUERIES["session_join"](spark, os.path.join(data_root, "sf0.01"))
+    df.toArrow()
+    assert "ReusedExchange" in _plan(df)

@@ -10,7 +10,7 @@ from tideline.operators.joins import (
     window_pairs,
 )
 from tideline.operators.ranking import top_n, top_n_report
-from tideline.operators.sessions import sessions
+from tideline.operators.sessions import session_starts, sessions
 from tideline.operators.windows import pane_sums, sliding, tumbling
 from tideline.sources.dimension import latest_by_key
 
@@ -40,6 +40,8 @@ def test_session_and_interval_joins(spark):
     left, right = _sides(spark)
     sess = sorted((r.l_v, r.r_v) for r in session_pairs(left, right, "k", "t", 10).collect())
     assert sess == [(1, 10), (1, 20), (2, 10), (2, 20)]
+    other = right.withColumnRenamed("v", "w")
+    assert sess == sorted((r.l_v, r.r_w) for r in session_pairs(left, other, "k", "t", 10).collect())
     interval = sorted((r.l_v, r.r_v) for r in interval_pairs(left, right, "k", "t", -5, 5).collect())
     assert interval == [(1, 10), (2, 10), (2, 20)]
 
@@ -129,3 +131,18 @@ def test_sessions_match_a_model_across_block_sizes(spark):
     for block in (1, 7, 1000):
         got = {tuple(r) for r in sessions(df, ["u"], "t", 5, rows_per_block=block).collect()}
         assert got == want
+
+
+def test_sessions_of_rows_that_share_times(spark):
+    rows = [(k, i, (i * i * 7919) % 6000 // 3 * 3) for k in (1, 2) for i in range(1200 if k == 1 else 9)]
+    df = spark.createDataFrame(rows, "k long, v long, t long")
+    want = set()
+    for k in (1, 2):
+        start = last = None
+        for t, v in sorted((t, v) for key, v, t in rows if key == k):
+            start = t if last is None or t - last > 4 else start
+            last = t
+            want.add((k, v, t, start))
+    for size in (20, 10_000):
+        got = [tuple(r) for r in session_starts(df, ["k"], "t", 4, rows_per_block=size).collect()]
+        assert len(got) == len(rows) and set(got) == want

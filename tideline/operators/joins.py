@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.sessions import with_sessions
+from tideline.operators.sessions import session_starts
 
 
 def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -75,16 +75,30 @@ def session_pairs(left: DataFrame, right: DataFrame, key: str, t: str, gap: int)
 
     Sessions are formed over both sides together: each row covers
     ``[t, t + gap)`` and touching spans merge.  Adds ``session_start``.
+    Sides that are parts of one table are read once by :func:`session_pairs_within`.
     """
-    tagged = (left.select(key, t).unionByName(right.select(key, t)))
-    starts = with_sessions(tagged.distinct(), [key], t, gap)
-    ls = left.join(starts, [key, t]).select(
-        *[F.col(c).alias(f"l_{c}") for c in left.columns], F.col("session_start").alias("_ls"))
-    rs = right.join(starts, [key, t]).select(
-        *[F.col(c).alias(f"r_{c}") for c in right.columns], F.col("session_start").alias("_rs"))
-    joined = ls.join(rs, [ls[f"l_{key}"] == rs[f"r_{key}"], ls["_ls"] == rs["_rs"]])
-    return joined.select(*[f"l_{c}" for c in left.columns], *[f"r_{c}" for c in right.columns],
-                         F.col("_ls").alias("session_start"))
+    both = left.withColumn("_left", F.lit(True)).unionByName(
+        right.withColumn("_left", F.lit(False)), allowMissingColumns=True)
+    pairs = session_pairs_within(both, "_left", key, t, gap)
+    return pairs.select(*[f"l_{c}" for c in left.columns], *[f"r_{c}" for c in right.columns], "session_start")
+
+
+def session_pairs_within(rows: DataFrame, is_left: str, key: str, t: str, gap: int) -> DataFrame:
+    """:func:`session_pairs` of the rows of one table whose ``is_left`` is true, and those where it is false.
+
+    Every row gets its session once.  Both sides of the join then read the same
+    shuffled rows.
+    """
+    placed = session_starts(rows.filter(F.col(t).isNotNull()), [key], t, gap)
+    columns = [c for c in rows.columns if c != is_left]
+
+    def side(prefix: str, wanted: Column) -> DataFrame:
+        return placed.filter(wanted).select(*[F.col(c).alias(f"{prefix}{c}") for c in columns],
+                                            F.col("session_start").alias(f"_{prefix}start"))
+
+    ls, rs = side("l_", F.col(is_left)), side("r_", ~F.col(is_left))
+    joined = ls.join(rs, [ls[f"l_{key}"] == rs[f"r_{key}"], ls["_l_start"] == rs["_r_start"]])
+    return joined.withColumnRenamed("_l_start", "session_start").drop("_r_start")
 
 
 def window_cogroup(left: DataFrame, right: DataFrame, key: str, t: str, size: int,

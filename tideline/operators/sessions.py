@@ -17,7 +17,7 @@ from tideline.operators.scan import BLOCK, ROWS_PER_BLOCK, join_blocks, plan_blo
 
 def session_starts(points: DataFrame, keys: list[str], t: str, gap: int,
                    rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Add ``session_start`` to rows of ``keys, t`` (``t`` a long time).
+    """Add ``session_start`` to rows that have ``keys`` and ``t`` (a long time, not null).
 
     A window finds the starts of each key.  The times of keys with very many
     are cut into blocks of consecutive values first; there, the first time of
@@ -62,11 +62,3 @@ def sessions(df: DataFrame, keys: list[str], t: str, gap: int,
     starts = session_starts(points, keys, t, gap, rows_per_block)
     return starts.groupBy(*keys, "session_start").agg(
         F.max(t).alias("last"), F.sum("_n").alias("events"))
-
-
-def with_sessions(df: DataFrame, keys: list[str], t: str, gap: int,
-                  rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Tag every row of ``df`` with its ``session_start``."""
-    points = df.select(*keys, t).distinct()
-    starts = session_starts(points, keys, t, gap, rows_per_block)
-    return df.join(starts, [*keys, t], "inner")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideline.functions.time import has_time
 from tideline.operators.joins import (
     interval_pairs,
-    session_pairs,
+    session_pairs_within,
     window_cogroup,
     window_pairs,
 )
@@ -83,8 +83,12 @@ def interval_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_join(spark: SparkSession, folder: str) -> DataFrame:
     """Cart-buy pairs in one activity session (10 s gap) of the user."""
-    pairs = session_pairs(carts(spark, folder), buys(spark, folder), "user_id", "t",
-                          SESSION_GAP_SECONDS)
+    prepare(spark)
+    rows = (table(spark, folder, "user_behavior")
+            .filter(F.col("behavior").isin("cart", "buy") & has_time("timestamp"))
+            .select("user_id", "seq", "product_id", F.col("timestamp").alias("t"),
+                    (F.col("behavior") == "cart").alias("is_cart")))
+    pairs = session_pairs_within(rows, "is_cart", "user_id", "t", SESSION_GAP_SECONDS)
     return pairs.select(*_pair_columns(pairs), F.timestamp_seconds("session_start")
                         .alias("session_start"))
 
