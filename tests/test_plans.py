@@ -10,7 +10,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 PAIRS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
-PYTHON_QUERIES = {"udf_map", "udtf_flat_map", "map_with_setup", "ordered_process", "custom_sink"}
+PYTHON_QUERIES = {"udf_map", "udtf_flat_map", "map_with_setup", "custom_reduce", "custom_aggregate",
+                  "ordered_process", "custom_sink"}
 PLAN_QUERIES = sorted(n for n in QUERIES if n not in PYTHON_QUERIES)
 
 

@@ -34,21 +34,31 @@ def test_keyed_process_carries_state_across_batches(spark):
     assert got == sorted(want)
 
 
+def _mean(df, keys):
+    return udf.aggregate_values(
+        df, keys, ["v"], "n long, s long",
+        lambda index: pd.DataFrame({"n": 0, "s": 0}, index=index),
+        lambda acc, row: pd.DataFrame({"n": acc["n"] + 1, "s": acc["s"] + row["v"]}),
+        lambda a, b: a + b, lambda n, s: s / n, "mean")
+
+
 def test_reduce_and_aggregate_match_builtins(spark):
-    df = spark.createDataFrame([(k, v) for k in range(5) for v in range(k * 3)] + [(9, None)],
-                               "k long, v long").repartition(4)
-    reduced = {r.k: r.total for r in udf.reduce_values(
-        df.filter("v IS NOT NULL"), ["k"], "v", lambda a, b: a + b, "total").collect()}
-    assert reduced == {r.k: r.s for r in df.filter("v IS NOT NULL").groupBy("k")
-                       .agg(F.sum("v").alias("s")).collect()}
-    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("s"))
-    averaged = {r.k: r.mean for r in udf.aggregate_values(
-        df.filter("v IS NOT NULL"), ["k"], F.col("v"), zero,
-        lambda acc, v: F.struct((acc["n"] + 1).alias("n"), (acc["s"] + v).alias("s")),
-        lambda a, b: F.struct((a["n"] + b["n"]).alias("n"), (a["s"] + b["s"]).alias("s")),
-        lambda acc: acc["s"] / acc["n"], "mean").collect()}
-    assert averaged == {r.k: r.m for r in df.filter("v IS NOT NULL").groupBy("k")
-                        .agg(F.avg("v").alias("m")).collect()}
+    big = 2**60 + 1  # a float would round it
+    rows = [(k, v) for k in range(5) for v in range(k * 3)] + [(9, None), (None, 4), (None, 5), (big, big), (big, 1)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(4)
+    known = df.filter("v IS NOT NULL")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        reduced = [(r.k, r.total) for r in udf.reduce_values(df, ["k"], "v", lambda a, b: a + b, "total").collect()]
+        largest = [(r.k, r.top) for r in udf.reduce_values(
+            df, ["k"], "v", lambda a, b: a.where(a > b, b), "top").collect()]
+        averaged = [(r.k, r.mean) for r in _mean(known, ["k"]).collect()]
+        assert _mean(known.limit(0), ["k"]).collect() == []
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for got, want in ((reduced, F.sum("v")), (largest, F.max("v")), (averaged, F.avg("v"))):
+        expected = [tuple(r) for r in known.groupBy("k").agg(want).collect()]
+        assert len(got) == len(expected) and set(got) == set(expected)
 
 
 def test_flat_map_and_setup_map(spark):

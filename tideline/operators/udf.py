@@ -11,8 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def window_apply(df: DataFrame, time_col: str, size: str, keys: list[str], fields: list[str],
@@ -98,41 +101,102 @@ def map_with_setup(df: DataFrame, setup: Callable[[], object],
 
 # ------------------------------------------------------------- reduce / aggregate
 
+#: Accumulators that a task holds before it passes them on.
+HELD_ACCUMULATORS = 200_000
+
+_NULLABLE = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(),
+             pa.int64(): pd.Int64Dtype(), pa.bool_(): pd.BooleanDtype()}
+
+
 def reduce_values(df: DataFrame, keys: list[str], value: str,
-                  fn: Callable[[Column, Column], Column], out: str = "reduced") -> DataFrame:
+                  fn: Callable[[pd.Series, pd.Series], pd.Series], out: str = "reduced") -> DataFrame:
     """Combine each key's values with a caller function of two values.
 
-    ``fn`` must be associative and commutative.  Values are first reduced
-    per key and input partition, then the partial results of a key are
-    reduced; a key with a large share of the rows is thus reduced by as many
-    tasks as there are input partitions holding it.  Null values are
-    skipped; a key with only nulls gives null.
+    ``fn`` gets two Series and combines them element by element; it must be
+    associative and commutative.  Null values are skipped; a key with only
+    nulls has no row.  The result has the type of ``value``.
+    """
+    rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias(out))
+
+    def merge(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({out: fn(a[out], b[out])})
+
+    return _merged_by_key(rows, keys, merge)
+
+
+def aggregate_values(df: DataFrame, keys: list[str], inputs: list[str], accumulator: str,
+                     create: Callable[[pd.Index], pd.DataFrame],
+                     add: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+                     merge: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+                     result: Callable[..., Column], out: str = "result") -> DataFrame:
+    """Aggregate with caller create, add, merge and result steps.
+
+    ``create(index)`` makes an empty accumulator for each entry of the index,
+    with the columns of the schema ``accumulator``.  ``add`` puts one row of
+    ``inputs`` into each accumulator, and ``merge`` joins two accumulators; both
+    work on whole frames, row by row, and ``merge`` must be associative and
+    commutative.  ``result`` turns the accumulator's Columns into one Column.
     """
-    def fold(items: Column) -> Column:
-        return F.aggregate(F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0))),
-                           F.get(items, 0), fn)
+    fields = df.sparkSession.createDataFrame([], accumulator).schema
+    rows = df.select(*keys, *[F.col(c).alias(f"_in_{c}") for c in inputs])
+    schema = StructType([*df.select(*keys).schema, *fields])
+    arrow = to_arrow_schema(schema)
 
-    part = F.spark_partition_id().alias("_part")
-    partial = df.groupBy(*keys, part).agg(fold(F.collect_list(value)).alias("_partial"))
-    return partial.groupBy(*keys).agg(fold(F.collect_list("_partial")).alias(out))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            frame = batch.to_pandas(types_mapper=_NULLABLE.get)
+            values = frame[[f"_in_{c}" for c in inputs]].set_axis(inputs, axis=1)
+            added = add(create(frame.index), values)
+            yield pa.RecordBatch.from_pandas(pd.concat([frame[keys], added], axis=1), arrow, preserve_index=False)
+
+    merged = _merged_by_key(rows.mapInArrow(run, schema), keys, merge)
+    return merged.select(*keys, result(*[F.col(c) for c in fields.names]).alias(out))
 
 
-def aggregate_values(df: DataFrame, keys: list[str], row: Column, zero: Column,
-                     add: Callable[[Column, Column], Column],
-                     merge: Callable[[Column, Column], Column],
-                     result: Callable[[Column], Column], out: str = "result") -> DataFrame:
-    """Aggregate with caller create (``zero``), add, merge and result steps.
+def _merged_by_key(rows: DataFrame, keys: list[str], merge: Callable) -> DataFrame:
+    """One row per key, whose other columns are merged.
 
-    The rows of each key and input partition are added to a fresh
-    accumulator; the accumulators of a key are then merged and finished with
-    ``result``.  No group is larger than one input partition's share of a
-    key, however large the key is overall.
+    Each task first merges its own rows, batch by batch, so that little more than
+    a row per key and task is shuffled, however many rows a key has.  The rows of a
+    key then arrive one after the other and are merged as they come; a task
+    never holds all rows of a key.
     """
-    part = F.spark_partition_id().alias("_part")
-    partial = df.groupBy(*keys, part).agg(
-        F.aggregate(F.collect_list(row), zero, add).alias("_acc"))
-    return partial.groupBy(*keys).agg(
-        F.aggregate(F.collect_list("_acc"), zero, merge, result).alias(out))
+    schema = to_arrow_schema(rows.schema)
+    columns = [c for c in rows.columns if c not in keys]
+
+    def fold(frame: pd.DataFrame) -> pd.DataFrame:
+        """Merge neighbours of the same key until one row of each key is left."""
+        number = frame.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+        order = np.argsort(number, kind="stable")
+        number, frame = number[order], frame.iloc[order].reset_index(drop=True)
+        while len(number) and (number[1:] == number[:-1]).any():
+            first = np.concatenate(([True], number[1:] != number[:-1]))
+            place = np.arange(len(number)) - np.maximum.accumulate(np.where(first, np.arange(len(number)), 0))
+            second = np.flatnonzero(place % 2 == 1)
+            both = merge(frame.loc[second - 1, columns].reset_index(drop=True),
+                         frame.loc[second, columns].reset_index(drop=True))
+            alone = np.setdiff1d(np.flatnonzero(place % 2 == 0), second - 1)
+            merged = pd.concat([frame.loc[second - 1, keys].reset_index(drop=True), both[columns]], axis=1)
+            at = np.concatenate((second - 1, alone))
+            order = np.argsort(at, kind="stable")
+            frame = pd.concat([merged, frame.loc[alone]], ignore_index=True).iloc[order].reset_index(drop=True)
+            number = number[at[order]]
+        return frame
+
+    def merged(batches: Iterator[pa.RecordBatch], hold: int) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            frame = batch.to_pandas(types_mapper=_NULLABLE.get)
+            held = fold(frame if held is None else pd.concat([held, frame], ignore_index=True))
+            if len(held) > hold:  # the last key may go on in the next batch
+                yield pa.RecordBatch.from_pandas(held.iloc[:-1], schema, preserve_index=False)
+                held = held.iloc[-1:]
+        if held is not None and len(held):
+            yield pa.RecordBatch.from_pandas(held, schema, preserve_index=False)
+
+    partial = rows.mapInArrow(lambda batches: merged(batches, HELD_ACCUMULATORS), rows.schema)
+    together = partial.repartition(*keys).sortWithinPartitions(*keys)
+    return together.mapInArrow(lambda batches: merged(batches, 1), rows.schema)
 
 
 # ------------------------------------------------------------- keyed process

@@ -108,19 +108,19 @@ def custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     orders = (table(spark, folder, "video_orders")
               .filter(F.col("title").isNotNull() & F.col("create_time").isNotNull())
               .withColumn("window_start", F.window("create_time", "1 hour").start))
-    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("total"))
 
-    def add(acc, money):
-        return F.struct((acc["n"] + 1).alias("n"), (acc["total"] + money).alias("total"))
+    def create(index: pd.Index) -> pd.DataFrame:
+        return pd.DataFrame({"n": 0, "total": 0}, index=index)
 
-    def merge(a, b):
-        return F.struct((a["n"] + b["n"]).alias("n"), (a["total"] + b["total"]).alias("total"))
+    def add(acc: pd.DataFrame, row: pd.DataFrame) -> pd.DataFrame:
+        known = row["money"].notna()
+        return pd.DataFrame({"n": acc["n"] + known, "total": acc["total"] + row["money"].fillna(0)})
 
-    def result(acc):
-        return acc["total"] / acc["n"]
+    def merge(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return a + b
 
-    return udf.aggregate_values(orders, ["title", "window_start"], F.col("money").cast("long"),
-                                zero, add, merge, result, "avg_money")
+    return udf.aggregate_values(orders, ["title", "window_start"], ["money"], "n long, total long",
+                                create, add, merge, lambda n, total: F.try_divide(total, n), "avg_money")
 
 
 # ------------------------------------------------------------- windows and keyed logic
