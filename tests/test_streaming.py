@@ -134,6 +134,8 @@ def test_filtered_word_count_stream_sends_stages_to_their_sinks(spark, tmp_path)
     counts = sorted(tuple(r) for r in jobs.latest_values(spark, root + "/out/counts", ["word"])
                     .collect())
     assert counts == [("hadoop", 2), ("spark", 2)]
+    one = jobs.run_filtered_word_count(spark, [root + "/[ab]/*"], root + "/one", root + "/ckpt-one", names=["feed_b"])
+    assert one == {"merged": 2, "filtered": 1, "counts": 2}
 
 
 def test_late_data_report_counts_dropped_rows(spark, tmp_path):

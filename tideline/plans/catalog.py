@@ -79,7 +79,8 @@ QUERIES = {
     "count_trigger_sum": words.count_trigger_sum,
     "filter_regex": words.filter_regex,
     "map_prefix": words.map_prefix,
-    "filtered_word_count": words.filtered_word_count,
+    "filtered_word_count": streams.filtered_word_count,
+    "filtered_word_count_of_tables": words.filtered_word_count_of_tables,
     "counted_text_write": words.counted_text_write,
     # caller-supplied functions
     "udf_map": functions.udf_map,
@@ -95,7 +96,8 @@ QUERIES = {
 
 
 #: Queries over finished tables that give what a stream gives after all of its rows.
-BATCH_FORMS = {"hot_products_by_line": "hot_products_stream", "order_pairing_of_tables": "order_pairing"}
+BATCH_FORMS = {"hot_products_by_line": "hot_products_stream", "order_pairing_of_tables": "order_pairing",
+               "filtered_word_count_of_tables": "filtered_word_count"}
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 

@@ -97,10 +97,10 @@ def run_filtered_word_count(spark: SparkSession, lines_path: str, output_dir: st
             "rows": stages}
 
 
-def filtered_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def filtered_word_count_of_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the merged feeds' lines that contain ``had``."""
     out = run_filtered_word_count(spark, os.path.join(folder, "word_lines.parquet"),
-                                  scratch_path(spark, "filtered_word_count"))
+                                  scratch_path(spark, "filtered_word_count_of_tables"))
     return spark.read.parquet(out["counts"])
 
 

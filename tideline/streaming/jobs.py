@@ -260,7 +260,8 @@ def run_hot_products(spark: SparkSession, lines_path: str, output_dir: str, chec
 # ------------------------------------------------------------- multi-sink word count
 
 def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_dir: str,
-                            checkpoint: str, pattern: str = ".*had.*", max_files: int | None = None) -> dict:
+                            checkpoint: str, pattern: str = ".*had.*", max_files: int | None = None,
+                            names: list[str] | None = None) -> dict:
     """Merge the feeds into one stream, keep matching lines and count their words.
 
     The merged and filtered stages of each micro-batch go to their own
@@ -269,11 +270,14 @@ def run_filtered_word_count(spark: SparkSession, feed_paths: list[str], output_d
     per-batch updates.  Row counts of every stage are observed as a side
     result and returned per stage, summed over the micro-batches of this run;
     for the counts, these are the words that each micro-batch changed.
+    Where a path holds several feeds, ``names`` says which to take.
     """
     feeds = [read_stream(spark, p, WORD_LINES, max_files) for p in feed_paths]
     merged = feeds[0]
     for feed in feeds[1:]:
         merged = merged.unionByName(feed)
+    if names is not None:
+        merged = merged.filter(F.col("feed").isin(names))
     merged = merged.observe("merged", F.count(F.lit(1)).alias("rows"))
     filtered = keep_matching(merged, pattern).observe("filtered", F.count(F.lit(1)).alias("rows"))
 
