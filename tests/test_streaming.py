@@ -653,3 +653,35 @@ def test_replayed_batch_reaches_the_sink_once(spark, tmp_path):
         deliver(spark.range(3), batch_id)
     sink(spark.range(3), 1)  # a stop between the write and its marker repeats the write
     assert calls == [0, 1, 1] and spark.read.parquet(out).count() == 6
+
+
+class _Stored:
+    """One group's state, as the state store hands it to a fold."""
+
+    exists, get = False, None
+
+    def update(self, values):
+        self.exists, self.get = True, values
+
+    def remove(self):
+        self.exists, self.get = False, None
+
+
+def test_one_call_folds_many_keys():
+    import pandas as pd
+
+    from tideline.streaming import state as st
+
+    # Made-up carts and buys: every user carts in the first call and buys in the second.
+    users, carts = [str(2**60 + i) for i in range(500)], _Stored()
+    for call, side in enumerate(("cart", "buy")):
+        rows = pd.DataFrame({"user_id": users, "product_id": 7, "behavior": side, "seq": range(call * 500, call * 500 + 500)})
+        found = [tuple(r) for out in st.pair_carts_state((0,), iter([rows]), carts) for r in out.itertuples(index=False)]
+    assert found == [(2**60 + i, 7, i, 500 + i) for i in range(500)] and not carts.exists
+
+    sums, means = _Stored(), _Stored()
+    rows = pd.DataFrame({"key": ["1", None, "2"] * 3, "seq": range(9), "value": range(9)})
+    totals = [out for _ in range(2) for out in st.running_sum_state((0,), iter([rows]), sums)]
+    assert totals[1]["total"].tolist() == [9, 13, 17, 12, 17, 22, 18, 24, 30]
+    (averages,) = st.count_window_state(3)((0,), iter([rows]), means)
+    assert averages["avg"].tolist() == [3.0, 4.0, 5.0]
