@@ -685,3 +685,17 @@ def test_one_call_folds_many_keys():
     assert totals[1]["total"].tolist() == [9, 13, 17, 12, 17, 22, 18, 24, 30]
     (averages,) = st.count_window_state(3)((0,), iter([rows]), means)
     assert averages["avg"].tolist() == [3.0, 4.0, 5.0]
+
+
+def test_keys_of_one_group_keep_their_carts_and_timers(spark, tmp_path, monkeypatch):
+    from tideline.streaming import state
+
+    monkeypatch.setattr(state, "BUNDLES", 1)
+    root = str(tmp_path)
+    steps = [([(1, 1, 1, 1, "cart", 0), (2, 2, 1, 1, "cart", 50)], []), ([(3, 3, 1, 1, "cart", 60), (4, 9, 9, 1, "pv", 3610)], [1]),
+             ([(5, 2, 1, 1, "buy", 70), (6, 9, 9, 1, "pv", 9000)], [1, 3])]
+    for i, (rows, reported) in enumerate(steps):
+        _write_increment(spark, rows, LOG, root + "/in", i)
+        jobs.run_abandoned_carts(spark, root + "/in/*", root + "/out", root + "/ckpt")
+        found = jobs.read_abandoned_carts(spark, root + "/out").collect()
+        assert sorted(r.cart_seq for r in found) == reported
