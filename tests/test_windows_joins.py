@@ -146,3 +146,10 @@ def test_sessions_of_rows_that_share_times(spark):
     for size in (20, 10_000):
         got = [tuple(r) for r in session_starts(df, ["k"], "t", 4, rows_per_block=size).collect()]
         assert len(got) == len(rows) and set(got) == want
+
+
+def test_sessions_leave_a_bounded_number_of_rows_in_each_task(spark):
+    df = spark.range(20_000).selectExpr("id % 1000 as k", "id * 10 as t")
+    for found in (session_starts(df, ["k"], "t", 4, rows_per_block=500), sessions(df, ["k"], "t", 4, rows_per_block=500)):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 20_000 and max(sizes) < 1500

@@ -39,10 +39,14 @@ FOLLOWED_KEYS = 10_000
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cut points of the order, and hashes of the keys to cut (None: there is no key)."""
+    """Cut points of the order, and hashes of the keys to cut (None: there is no key).
+
+    Dealt to ``tasks`` tasks, the rows leave about one block's share in each.
+    """
 
     cuts: tuple[float, ...]
     cut_keys: tuple[int, ...] | None
+    tasks: int = 1
 
     @property
     def needed(self) -> bool:
@@ -65,11 +69,12 @@ def plan_blocks(df: DataFrame, keys: list[str], block_on: Column, rows_per_block
     target = min(rows_per_block, max(MIN_ROWS_PER_BLOCK, row["n"] // (2 * cores)))
     if row["n"] <= target or not row["cuts"]:
         return Blocks((), None if not keys else ())
+    tasks = -(-row["n"] // target)
     every = max(1, target * MOST_BLOCKS // row["n"])
     cuts = tuple(sorted({float(c) for c in row["cuts"][every - 1::every]}))
     if not keys:
-        return Blocks(cuts, None)
-    return Blocks(cuts, tuple(sorted(k["item"] for k in row["keys"] if k["count"] > target)))
+        return Blocks(cuts, None, tasks)
+    return Blocks(cuts, tuple(sorted(k["item"] for k in row["keys"] if k["count"] > target)), tasks)
 
 
 def with_blocks(df: DataFrame, keys: list[str], block_on: Column, blocks: Blocks) -> DataFrame:
