@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -192,6 +193,33 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 145 and scored[900] == scored[901] < 0.5
 
 
+def test_words_are_weighed_once_and_clean_texts_not_searched(monkeypatch):
+    calls = []
+    features, search = toxicity.features, toxicity.maximal_passages
+    monkeypatch.setattr(toxicity, "features", lambda word: calls.append("word") or features(word))
+    monkeypatch.setattr(toxicity, "maximal_passages", lambda weights: calls.append("search") or search(weights))
+    weights = np.full(toxicity.BUCKETS, -0.05, np.float32)
+    weights[features("vile")[0]] = 4.0
+    model = toxicity.ToxicityModel(weights)
+    many = " ".join(f"{k:x}" for k in range(150_000))
+    assert model.evidence(many) == model.evidence(many) == (0.0, [])
+    assert calls.count("word") == 150_000 and "search" not in calls
+    spent, found = model.evidence("so (Vile) and vile!")
+    assert "search" in calls and [(a, b) for a, b, _ in found] == [(1, 4)] and spent > 3
+
+
+def test_features_of_a_text_count_once(spark):
+    texts = ["Élan élan, élans étoile étoiles", "étoile", "...", "", None]
+    names = [{"=élan", "élan", "=élans", "élans", "=étoile", "étoi", "étoil", "étoile", "=étoiles"},
+             {"=étoile", "étoi", "étoil", "étoile"}]
+    expected = np.zeros(toxicity.BUCKETS, int)
+    for found in names:
+        expected[[crc32(name.encode()) % toxicity.BUCKETS for name in found]] += 1
+    docs = spark.createDataFrame([(text, 1) for text in texts], "text string, kind int")
+    clean, toxic = toxicity._counts(docs, 2)
+    assert not clean.any() and (toxic == expected).all()
+
+
 def test_transfers_move_the_fewest_bytes():
     flow = resharding.transfers([10, 0, 5], [4, 6, 5])
     assert flow == [[4, 6, 0], [0, 0, 0], [0, 0, 5]]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from struct import Struct
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +31,7 @@ BUCKETS = 1 << 19
 LABELLED = 40_000
 #: Weight of the corpus prior, as a share of the labelled words.
 PRIOR = 0.01
-#: Letters of the word beginnings that count as features beside whole words.
+#: Letters of the word beginnings that count as features beside whole words, ascending.
 BEGINNINGS = (4, 5, 6)
 #: A text is called toxic from this score.
 THRESHOLD = 0.7
@@ -40,12 +40,15 @@ _PASSAGE = StructType([StructField("start", IntegerType()), StructField("stop",
                        StructField("weight", DoubleType())])
 _SCORED = StructType([StructField("score", DoubleType()), StructField("passages", ArrayType(_PASSAGE))])
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+#: Whole words are hashed with this sign before them, which sets them apart from beginnings.
+_WHOLE = crc32(b"=")
+_PACKS = [Struct(f"={n}i").pack for n in range(len(BEGINNINGS) + 2)]
 
 
 class Remembered(dict):
     """Results of a function of a word; emptied when it gets large."""
 
-    def __init__(self, find, limit: int = 100_000) -> None:
+    def __init__(self, find, limit: int = 250_000) -> None:
         super().__init__()
         self.find, self.limit = find, limit
 
@@ -61,8 +64,18 @@ def features(word: str) -> tuple[int, ...]:
     plain = word.strip(_EDGES).lower()
     if not plain:
         return ()
-    names = ["=" + plain, *(plain[:n] for n in BEGINNINGS if len(plain) >= n)]
-    return tuple(crc32(x.encode()) % BUCKETS for x in names)
+    found = [crc32(plain.encode(), _WHOLE) % BUCKETS]
+    for n in BEGINNINGS:
+        if n > len(plain):
+            break
+        found.append(crc32(plain[:n].encode()) % BUCKETS)
+    return tuple(found)
+
+
+def packed_features(word: str) -> bytes:
+    """The buckets of ``features`` as 32-bit integers, small to keep and quick to join."""
+    found = features(word)
+    return _PACKS[len(found)](*found)
 
 
 def maximal_passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
@@ -112,7 +125,7 @@ class ToxicityModel:
         return out
 
     def _weigh(self, word: str) -> float:
-        return float(max((self.weights[f] for f in features(word)), default=0.0))
+        return max(map(self.weights.item, features(word)), default=0.0)
 
     def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Nats by which the passages exceed chance, and the significant ones.
@@ -124,6 +137,9 @@ class ToxicityModel:
         if not len(weights):
             return 0.0, []
         chance = math.log(len(weights))
+        # No passage outweighs all positive words together, give or take rounding.
+        if self.decay * np.maximum(weights, 0).sum() < chance + 2.99:
+            return 0.0, []
         significant = [p for p in maximal_passages(weights) if self.decay * p[2] > chance + 3]
         return sum(self.decay * p[2] - chance for p in significant), significant
 
@@ -170,13 +186,14 @@ def _counts(texts: DataFrame, kinds: int = 1) -> np.ndarray:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(kinds * BUCKETS, np.int64)
-        known = Remembered(features)
+        sums = np.zeros((kinds, BUCKETS), np.int64)
+        known = Remembered(packed_features)
         for batch in batches:
             for text, kind in zip(batch.column("text").to_pylist(), batch.column("kind").to_pylist(), strict=True):
-                found = set(chain.from_iterable(map(known.__getitem__, set((text or "").split()))))
-                if found:
-                    sums[np.fromiter(found, np.int64, len(found)) + kind * BUCKETS] += 1
+                found = b"".join(map(known.__getitem__, set((text or "").split())))
+                # A bucket that is named several times in one addition grows by one only.
+                sums[kind][np.frombuffer(found, np.int32)] += 1
+        sums = sums.reshape(-1)
         at = np.flatnonzero(sums)
         for start in range(0, len(at), 100_000):
             part = at[start:start + 100_000]
