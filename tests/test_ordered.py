@@ -36,6 +36,22 @@ def test_reference_examples(spark, block):
     assert avgs == [(1, 1, 5.0), (2, 1, 3.6666666666666665)]
 
 
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_listings_skip_missing_values(spark, block):
+    rows = [(1, 1, None), (2, 1, 3), (3, 1, None), (4, 1, None), (5, 1, 5), (6, None, 7), (7, None, 8)]
+    df = spark.createDataFrame(rows, "seq long, key long, value long")
+    got = running_concat(df, ["key"], "seq", "value", prefix="", rows_per_block=block).orderBy("seq").collect()
+    assert [r.contains for r in got] == ["", "3", "3", "3", "3 and 5", "7", "7 and 8"]
+
+
+def test_listings_of_one_key_are_written_by_several_tasks(spark):
+    df = spark.range(1000).select(F.col("id").alias("seq"), F.lit(1).alias("key"), F.col("id").alias("value"))
+    listed = running_concat(df, ["key"], "seq", "value", prefix="", rows_per_block=100)
+    rows = listed.withColumn("task", F.spark_partition_id()).orderBy("seq").collect()
+    assert all(r.contains == " and ".join(map(str, range(r.seq + 1))) for r in rows)
+    assert len({r.task for r in rows}) > 1
+
+
 def test_batches_and_triggers(spark):
     df = spark.createDataFrame([(1, "Spark", 3), (2, "Hadoop", 5), (3, "Hadoop", 7),
                                 (4, "Spark", 4), (5, "Hive", 1)], "seq long, name string, v long")
