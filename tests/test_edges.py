@@ -1,6 +1,7 @@
 """Inputs at the edge of what the jobs accept: feeds with one outcome or none, far times, large keys."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,24 @@ def test_times_far_from_the_rest(spark, tmp_path):
     assert sorted(r[0] for r in starts.collect()) == [253402300790, 253402300795]
 
 
+def test_ranking_of_a_log_with_odd_rows(spark, tmp_path):
+    far = 1_700_000_000_000_000
+    rows = [(1, 7, "pv", 100), (1, 7, "pv", 100), (2, 8, "pv", 100), (3, 9, "pv", 3_599), (4, 6, "pv", 3_600),
+            (5, 6, "pv", 7_300), (6, 5, "pv", -1), (7, 5, "pv", far), (8, 4, "PV", 100), (9, 4, None, 100),
+            (10, None, "pv", 100), (11, 4, "pv", None), (12, 4, "pv", 2**63 - 1), (13, 3, "pv", 1_000)]
+    spark.createDataFrame(rows, "seq long, product_id long, behavior string, timestamp long").write.parquet(
+        os.path.join(tmp_path, "user_behavior.parquet"))
+    views = Counter((t // 300 * 300 + k * 300, p) for _, p, b, t in rows if b == "pv" and None not in (p, t) and t <= far
+                    for k in range(1, 13))
+    expected = [(end * 1000, rank, p, n) for end in {end for end, _ in views} for rank, (n, p) in enumerate(
+        sorted(((n, p) for (e, p), n in views.items() if e == end), key=lambda x: (-x[0], x[1]))[:3], 1)]
+    folder = str(tmp_path)
+    assert sorted(tuple(r) for r in behavior.window_top_n(spark, folder).collect()) == sorted(expected)
+    reports = {r.window_end: r.report for r in behavior.top_n_report_query(spark, folder).collect()}
+    assert sorted(reports) == sorted({end for end, *_ in expected})
+    assert all(reports[end].count(f"No.{rank} 商品ID：{p} 浏览量：{n}\n") == 1 for end, rank, p, n in expected)
+
+
 def test_neighbouring_64_bit_keys_keep_their_own_state(spark):
     rows = [(2**60 + k % 2, k, 0.5) for k in range(6)]
     df = spark.createDataFrame(rows, "key long, seq long, x double")

@@ -40,6 +40,12 @@ def test_top_n_limits_each_task_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan
 
 
+def test_ranking_adds_up_views_once(spark, data_root):
+    # Views are added up per pane, in each task and then over all; their windows need no further aggregate.
+    plan = _plan(QUERIES["window_top_n"](spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("HashAggregate") == 2
+
+
 def test_session_join_shuffles_the_table_once(spark, data_root):
     df = QUERIES["session_join"](spark, os.path.join(data_root, "sf0.01"))
     df.toArrow()

@@ -76,6 +76,21 @@ def test_pane_sums_skip_closed_windows(spark):
     assert got == [(5, 1), (10, 1)]
 
 
+def test_pane_sums_as_stretches_of_equal_windows(spark):
+    rows = [("a", 1, 0), ("a", 2, 0), ("a", 7, 0), ("a", 40, 0), ("a", 41, 2), ("a", 42, 3), ("b", -3, 0), (None, 8, 1)]
+    df = spark.createDataFrame(rows, "k string, t long, skip int")
+
+    def sums(**form):
+        return pane_sums(df, F.col("t"), ["k"], {"n": F.lit(1)}, "15 seconds", "5 seconds",
+                         with_late_offset=F.col("skip"), ticks=1, **form)
+
+    stretches = [(r.k, r.window_end, r.last_end, r.n) for r in sums(stretches=True).collect()]
+    assert sorted(x[1:] for x in stretches if x[0] == "a") == [
+        (5, 5, 2), (10, 15, 3), (20, 20, 1), (45, 50, 1), (55, 55, 2)]
+    each = sorted((str(k), end, n) for k, first, last, n in stretches for end in range(first, last + 1, 5))
+    assert each == sorted((str(r.k), r.window_end, r.n) for r in sums().collect())
+
+
 def test_top_n_ties_and_report(spark):
     rows = [("a", 1), ("a", 2), ("b", 3), ("c", 7)]
     df = spark.createDataFrame(rows, "item string, s long")

window_top_n: carry view counts from window to window

Symptom: window_top_n spent most of its CPU time between the counts per 5 minutes and the ranking, and a task held up to 772 MB there.
Evidence: one stage took 39 of 44 JVM CPU seconds on 4.2 million rows; it copied 3 million pane counts to 12 windows each and added them up again in two hash aggregates, though most windows hold a single pane of a product.
Fix: pane_sums can give stretches of windows with the same sum, from a running total over the panes in order; window_top_n writes them out per window, with no further aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 452 s, shuffle 0.61 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 2475 -> 1536 s, shuffle 3.36 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1007 -> 604 MB; with hot keys, at 1 GB of input CPU 605 -> 380 s, shuffle 0.52 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -11,7 +11,7 @@ shrinks the data), and only those partial results are fanned out to the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
@@ -34,7 +34,8 @@ def tumbling(df: DataFrame, time_col: str, size: str, keys: list[str],
 
 
 def pane_sums(df: DataFrame, time: Column, keys: list[str], values: dict[str, Column],
-              size: str, slide: str, with_late_offset: Column | None = None, ticks: int = 1_000_000) -> DataFrame:
+              size: str, slide: str, with_late_offset: Column | None = None, ticks: int = 1_000_000,
+              stretches: bool = False) -> DataFrame:
     """Additive sliding aggregates computed from slide-long panes.
 
     ``values`` maps output names to per-row numbers that are summed (use
@@ -46,6 +47,10 @@ def pane_sums(df: DataFrame, time: Column, keys: list[str], values: dict[str, Co
     ``with_late_offset`` optionally gives, per row, how many of the row's
     windows (those closing first) must not count it; the pane aggregate is
     then also keyed by that number so late rows still combine map-side.
+
+    With ``stretches``, successive windows of a key that hold the same panes
+    share one row, from ``window_end`` to ``last_end``.  Sums are then carried
+    from window to window, so ``values`` must be whole numbers and never null.
     """
     size_us, slide_us = (duration_micros(d) * ticks // 1_000_000 for d in (size, slide))
     if size_us % slide_us:
@@ -66,6 +71,8 @@ def pane_sums(df: DataFrame, time: Column, keys: list[str], values: dict[str, Co
         # small partitions and leave the fan-out to a few tasks.
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         panes = panes.repartition(parts, *keys)
+    if stretches:
+        return _stretches(panes.filter(F.col("_skip") < per), keys, list(values), size_us, slide_us)
     # A pane p lies in the windows ending at p + (1 + i) * slide, i = 0..per-1;
     # the window that closes first is i = 0, so skipping s windows keeps i >= s.
     fanned = panes.filter(F.col("_skip") < per).select(
@@ -77,6 +84,26 @@ def pane_sums(df: DataFrame, time: Column, keys: list[str], values: dict[str, Co
             .agg(*[F.sum(n).alias(n) for n in values]))
 
 
+def _stretches(panes: DataFrame, keys: list[str], values: list[str], size: int, slide: int) -> DataFrame:
+    """The sums of each key's windows, one row for successive windows with the same panes.
+
+    A pane adds its values at the first window that counts it and takes them
+    back after the last, so a running total over these steps gives each sum.
+    """
+    first = F.col("_pane") + (1 + F.col("_skip")) * F.lit(slide).cast("long")
+    steps = panes.select(*keys, F.inline(F.array(
+        F.struct(first.alias("window_end"), F.lit(1).alias("_panes"), *values),
+        F.struct((F.col("_pane") + size + slide).alias("window_end"), F.lit(-1).alias("_panes"),
+                 *[(-F.col(n)).alias(n) for n in values]))))
+    in_order = Window.partitionBy(*keys).orderBy("window_end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = steps.select(*keys, "window_end",
+                          (F.lead("window_end").over(in_order) - slide).alias("last_end"),
+                          *[F.sum(n).over(so_far).alias(n) for n in ["_panes", *values]])
+    # Of several steps at one window, only the last has the whole total.
+    return totals.filter((F.col("_panes") > 0) & (F.col("last_end") >= F.col("window_end"))).drop("_panes")
+
+
 def sliding(df: DataFrame, time_col: str, size: str, slide: str, keys: list[str],
             values: dict[str, Column]) -> DataFrame:
     """Additive sliding aggregates over a timestamp column.

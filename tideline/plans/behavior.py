@@ -45,15 +45,26 @@ def parsed_behavior_lines(lines: DataFrame) -> DataFrame:
 
 
 def views_per_window(views: DataFrame, size: str = HOT_WINDOW, slide: str = HOT_SLIDE,
-                     late_windows=None) -> DataFrame:
-    """Views per product and sliding window: ``product_id, window_end (ms), views``."""
+                     late_windows=None, stretches: bool = False) -> DataFrame:
+    """Views per product and sliding window: ``product_id, window_end (ms), views``.
+
+    With ``stretches``, successive windows that count the same views of a
+    product share one row, which also has their ``last_end``.
+    """
     # A log may hold any 64-bit time; one whose window end has no 64-bit
     # milliseconds cannot be reported.
     limit = 2**63 // 1000 - duration_micros(size) // 1_000_000
     named = views.filter(F.col("timestamp").between(-limit, limit))
     counted = pane_sums(named, F.col("timestamp"), ["product_id"], {"views": F.lit(1)}, size, slide,
-                        with_late_offset=late_windows, ticks=1)
-    return counted.select("product_id", (F.col("window_end") * 1000).alias("window_end"), "views")
+                        with_late_offset=late_windows, ticks=1, stretches=stretches)
+    ends = ["window_end", "last_end"] if stretches else ["window_end"]
+    return counted.select("product_id", *[(F.col(end) * 1000).alias(end) for end in ends], "views")
+
+
+def each_window(stretches: DataFrame, slide: str = HOT_SLIDE) -> DataFrame:
+    """Views per product and window from those per stretch of windows."""
+    ends = F.sequence("window_end", "last_end", F.lit(duration_micros(slide) // 1000))
+    return stretches.select("product_id", F.explode(ends).alias("window_end"), "views")
 
 
 def rank_windows(counts: DataFrame, n: int = HOT_N) -> DataFrame:
@@ -104,15 +115,15 @@ def hot_products(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- typed log
 
-def window_count(spark: SparkSession, folder: str) -> DataFrame:
+def window_count(spark: SparkSession, folder: str, stretches: bool = False) -> DataFrame:
     """Page views per product and 1 h window sliding every 5 min."""
     prepare(spark)
-    return views_per_window(typed_views(table(spark, folder, "user_behavior")))
+    return views_per_window(typed_views(table(spark, folder, "user_behavior")), stretches=stretches)
 
 
 def window_top_n(spark: SparkSession, folder: str) -> DataFrame:
     """Top three products per sliding window, from the typed log."""
-    return rank_windows(window_count(spark, folder))
+    return rank_windows(each_window(window_count(spark, folder, stretches=True)))
 
 
 def top_n_report_query(spark: SparkSession, folder: str) -> DataFrame:
