@@ -46,6 +46,12 @@ def test_ranking_adds_up_views_once(spark, data_root):
     assert plan.count("HashAggregate") == 2
 
 
+def test_products_are_ranked_before_stretches_become_windows(spark, data_root):
+    plan = _plan(QUERIES["top_n_report"](spark, os.path.join(data_root, "sf0.001")))
+    # Plans are printed from the last step to the first.
+    assert "WindowGroupLimit [window_end" in plan.partition("Generate explode(sequence(")[2]
+
+
 def test_session_join_shuffles_the_table_once(spark, data_root):
     df = QUERIES["session_join"](spark, os.path.join(data_root, "sf0.01"))
     df.toArrow()

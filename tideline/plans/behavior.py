top_n_report: rank products before writing counts out per window

Symptom: top_n_report sorted a row for each product and window, 33 million on a log of 4.2 million rows, to keep three products a window.
Evidence: the stage that writes out and sorts these rows took 23 of 28 JVM CPU seconds.
Fix: products counted over the same stretch of windows are ranked once for all of these windows; only the first three of a stretch are written out per window and ranked again. window_top_n, which the report reads, works this way too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 450 s, shuffle 0.61 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 2555 -> 1403 s, shuffle 3.36 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1007 -> 604 MB; with hot keys, at 1 GB of input CPU 615 -> 400 s, shuffle 0.52 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -73,6 +73,17 @@ def rank_windows(counts: DataFrame, n: int = HOT_N) -> DataFrame:
     return ranked.select("window_end", "rank", "product_id", "views")
 
 
+def rank_stretches(stretches: DataFrame, n: int = HOT_N, slide: str = HOT_SLIDE) -> DataFrame:
+    """The ranking of ``rank_windows``, from views per stretch of windows.
+
+    Products whose stretches begin and end together have the same order in each
+    of these windows.  Only the top ``n`` of them can be in the top ``n`` of a
+    window, so the others are left out before stretches become windows.
+    """
+    best = top_n(stretches, ["window_end", "last_end"], [F.col("views").desc(), F.col("product_id")], n)
+    return rank_windows(each_window(best, slide), n)
+
+
 def typed_views(behavior: DataFrame) -> DataFrame:
     """Page views with a product and a time."""
     return behavior.filter(is_view() & F.col("product_id").isNotNull()
@@ -123,7 +134,7 @@ def window_count(spark: SparkSession, folder: str, stretches: bool = False) -> D
 
 def window_top_n(spark: SparkSession, folder: str) -> DataFrame:
     """Top three products per sliding window, from the typed log."""
-    return rank_windows(each_window(window_count(spark, folder, stretches=True)))
+    return rank_stretches(window_count(spark, folder, stretches=True))
 
 
 def top_n_report_query(spark: SparkSession, folder: str) -> DataFrame:
